@@ -1,0 +1,154 @@
+"""Tables kept as committed snapshots of Parquet folders.
+
+A table lives under one root folder:
+
+* ``data/<write id>/`` holds the Parquet files of each write, optionally
+  split into ``_part=<date>`` folders;
+* ``log/<snapshot id>/`` holds one JSON line naming the folders (parts) that
+  make up the table at that snapshot, plus the run that made it.
+
+A snapshot becomes visible only when its log folder has ``_SUCCESS``, which
+Spark writes as the last step of the job that writes the log line. A run
+that stops before that leaves the table as it was. Writers never change or
+delete existing folders, so a reader always sees one whole snapshot. Old
+snapshots and folders of stopped runs stay in place until the operator
+expires them. One writer per table at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import datetime as dt
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART_COLUMN = "_part"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclasses.dataclass(frozen=True)
+class Part:
+    """One folder (or file) of table data.
+
+    ``dated`` parts hold rows of one partition date (``day``; None for rows
+    without a date); other parts may hold any rows.
+    """
+
+    path: str
+    dated: bool = False
+    day: dt.date | None = None
+
+    def to_json(self) -> dict:
+        return {"path": self.path, "dated": self.dated, "day": self.day.isoformat() if self.day else None}
+
+    @staticmethod
+    def from_json(obj: dict) -> "Part":
+        day = dt.date.fromisoformat(obj["day"]) if obj.get("day") else None
+        return Part(obj["path"], bool(obj.get("dated")), day)
+
+
+@dataclasses.dataclass(frozen=True)
+class Snapshot:
+    id: str
+    parts: tuple[Part, ...]
+    run: str | None = None
+    base: str | None = None
+
+
+def _new_id() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+class SnapshotTable:
+    """A table of ``schema`` rows under ``root``, read and written by snapshot.
+
+    ``seed`` names existing Parquet data that is the table's content before
+    its first commit; it is read, never written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, seed: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.seed = seed
+
+    # -- file system -------------------------------------------------------
+    def _jpath(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        return self._jpath(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _glob(self, pattern: str) -> list[str]:
+        found = self._fs().globStatus(self._jpath(pattern))
+        return sorted(str(s.getPath().toString()) for s in (found or []))
+
+    # -- snapshots ---------------------------------------------------------
+    def seed_snapshot(self) -> Snapshot:
+        parts = (Part(self.seed),) if self.seed else ()
+        return Snapshot("seed", parts)
+
+    def snapshot_ids(self) -> list[str]:
+        done = self._glob(f"{self.root}/log/*/_SUCCESS")
+        return sorted(p.rsplit("/", 2)[-2] for p in done)
+
+    def snapshot(self, snapshot_id: str) -> Snapshot:
+        if snapshot_id == "seed":
+            return self.seed_snapshot()
+        text = self.spark.read.text(f"{self.root}/log/{snapshot_id}").first()[0]
+        meta = json.loads(text)
+        parts = tuple(Part.from_json(p) for p in meta["parts"])
+        return Snapshot(snapshot_id, parts, meta.get("run"), meta.get("base"))
+
+    def latest(self) -> Snapshot:
+        ids = self.snapshot_ids()
+        return self.snapshot(ids[-1]) if ids else self.seed_snapshot()
+
+    def read_parts(self, parts, extra: T.StructType | None = None) -> DataFrame:
+        schema = T.StructType(self.schema.fields + (extra.fields if extra else []))
+        paths = [p.path for p in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, snapshot: Snapshot | None = None, extra: T.StructType | None = None) -> DataFrame:
+        """Rows of ``snapshot`` (default: the latest). ``extra`` names
+        columns stored beside the table's own, such as a merge's action."""
+        return self.read_parts((snapshot or self.latest()).parts, extra)
+
+    # -- writing -----------------------------------------------------------
+    def write(self, df: DataFrame, partition: "F.Column | None" = None, extra=()) -> list[Part]:
+        """Write ``df`` to a new data folder and return its parts (uncommitted).
+
+        With ``partition`` (a DATE expression) rows are split by its value and
+        each date becomes a dated part. ``extra`` columns are stored after the
+        table's own.
+        """
+        folder = f"{self.root}/data/{_new_id()}"
+        cols = [F.col(f.name) for f in self.schema.fields] + [F.col(c) for c in extra]
+        if partition is None:
+            df.select(*cols).write.parquet(folder)
+            return [Part(folder)] if self._glob(f"{folder}/*.parquet") else []
+        df.select(*cols, partition.alias(PART_COLUMN)).write.partitionBy(PART_COLUMN).parquet(folder)
+        parts = []
+        for leaf in self._glob(f"{folder}/{PART_COLUMN}=*"):
+            value = leaf.rsplit("=", 1)[-1]
+            day = None if value == NULL_PARTITION else dt.date.fromisoformat(value)
+            parts.append(Part(leaf, True, day))
+        return parts
+
+    def commit(self, parts, run: str | None = None, base: str | None = None) -> Snapshot:
+        """Publish ``parts`` as the table's new content in one step."""
+        snapshot = Snapshot(_new_id(), tuple(parts), run, base)
+        line = json.dumps(
+            {"parts": [p.to_json() for p in snapshot.parts], "run": run, "base": base}
+        )
+        self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(
+            f"{self.root}/log/{snapshot.id}"
+        )
+        return snapshot
