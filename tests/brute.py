@@ -90,61 +90,80 @@ def _reject(token):
 
 
 def _doc(body, error):
+    """(status, fault, data): status and fault set when decided before data."""
     if error is not None or body is None:
-        return "error", None
+        return "error", "fetch", None
     try:
         doc = json.loads(body, parse_constant=_reject)
     except ValueError:
-        return "error", None
+        return "error", "parse", None
     if isinstance(doc, list):
-        return "no_data", None
+        return "no_data", None, None
     if not isinstance(doc, dict):
-        return "error", None
+        return "error", "shape", None
     data = doc.get("data")
     if not data:
-        return "no_data", None
-    return None, data
+        return "no_data", None, None
+    return None, None, data
 
 
 def ticket(body, error):
-    """(status, records) with records as lists of {name: raw value}."""
-    status, data = _doc(body, error)
+    """Outcome of a ticket response: status, fault, records (list of
+    {name: raw value}) when formed, missing names when records exist."""
+    out = {"status": None, "fault": None, "records": None, "missing": None}
+    status, fault, data = _doc(body, error)
     if status:
-        return status, []
+        out.update(status=status, fault=fault)
+        return out
     if not isinstance(data, list):
-        return "error", []
+        out.update(status="error", fault="shape")
+        return out
     e = data[0]
     if e is None or e == [] or e == {}:
-        return "skipped", []
+        out.update(status="skipped")
+        return out
     if isinstance(e, list):
         if not all(isinstance(r, dict) for r in e):
-            return "error", []
+            out.update(status="error", fault="shape")
+            return out
         recs = [named(r) for r in e]
     elif isinstance(e, dict):
         vals = list(e.values())
         if not all(isinstance(v, list) for v in vals) or len({len(v) for v in vals}) > 1:
-            return "error", []
+            out.update(status="error", fault="shape")
+            return out
         n = len(vals[0])
         recs = [named({k: v[i] for k, v in e.items()}) for i in range(n)]
     else:
-        return "error", []
+        out.update(status="error", fault="shape")
+        return out
+    out["records"] = recs
     if not recs:
-        return "skipped", []
+        out.update(status="skipped")
+        return out
     present = set().union(*[set(r) for r in recs])
-    if any(c not in present for c in TICKET_NAMES):
-        return "skipped", []
+    out["missing"] = [c for c in TICKET_NAMES if c not in present]
+    if out["missing"]:
+        out.update(status="skipped")
+        return out
     for r in recs:
         for c, kind in TICKET_TYPES.items():
             if c in r and unreadable(r[c], kind):
-                return "error", []
-    return "ok", recs
+                out.update(status="error", fault="value")
+                return out
+    out.update(status="ok")
+    return out
 
 
 def event(body, error):
-    """(status, month_status, [(person, pos, {name: raw value})])."""
-    status, data = _doc(body, error)
+    """Outcome of a person-event response: status, month_status, fault,
+    persons ([(person, [{name: raw value}])] in document order) when well
+    formed."""
+    out = {"status": None, "month_status": None, "fault": None, "persons": None, "raw": None}
+    status, fault, data = _doc(body, error)
     if status:
-        return status, status, []
+        out.update(status=status, month_status=status, fault=fault)
+        return out
     if isinstance(data, dict):
         d = data
     elif isinstance(data, list) and data:
@@ -152,16 +171,31 @@ def event(body, error):
     else:
         d = {}
     if not isinstance(d, dict):
-        return "skipped", "error", []
-    rows = []
+        out.update(status="skipped", month_status="error")
+        return out
+    persons = []
     for person, evs in d.items():
         if not isinstance(evs, list) or not all(isinstance(e, dict) for e in evs):
-            return "error", "error", []
-        for pos, e in enumerate(evs):
-            rec = named(e)
+            out.update(status="error", month_status="error", fault="shape")
+            return out
+        persons.append((person, evs))
+    out["raw"] = persons
+    out["persons"] = [(p, [named(e) for e in evs]) for p, evs in persons]
+    n = 0
+    for person, evs in out["persons"]:
+        for rec in evs:
+            n += 1
             if "data_hora" in rec and unreadable(rec["data_hora"], "ts"):
-                return "error", "error", []
-            rows.append((person, pos, rec))
-    if not rows:
-        return "skipped", "skipped", []
-    return "ok", "ok", rows
+                out.update(status="error", month_status="error", fault="value")
+                return out
+    st = "ok" if n else "skipped"
+    out.update(status=st, month_status=st)
+    return out
+
+
+def ticket_row(rec: dict) -> tuple:
+    return tuple(read(rec.get(c), TICKET_TYPES.get(c, "str")) for c in TICKET_NAMES)
+
+
+def event_values(rec: dict) -> tuple:
+    return tuple(read(rec.get(c), "ts" if c == "data_hora" else "str") for c in EVENT_FIELDS)
