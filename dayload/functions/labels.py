@@ -51,31 +51,3 @@ def label_to_name_py(label: str) -> str:
     text = re.sub("[^a-z0-9]+", "_", text)
     return text.strip("_")
 
-
-# Field labels as the report API sends them: the 30 ticket-report labels and
-# the person-event labels. Labels outside this list still map by the rule;
-# the list only spares the regular expressions for the common ones.
-API_LABELS = [
-    "Tipo de Atendimento", "Canal", "Protocolo", "Fila", "Nome Fila", "Filas",
-    "Total de Filas", "Primeira mensagem do cliente", "Fim Atendimento",
-    "Tempo Atendimento", "ID Contato", "Origem", "Entrada", "Primeiro agente",
-    "Nome primeiro agente", "Agentes", "Total Agentes",
-    "Início do atendimento humano", "Fim do atendimento humano",
-    "Total de mensagens do cliente", "Total de mensagens do agente",
-    "Total de mensagens do bot", "Total de mensagens", "Tempo no bot", "Tempo Fila",
-    "Tempo de resposta (primeiro agente)", "Tempo atendimento humano", "Tabulação",
-    "Substatus", "Nota",
-    "Data/Hora", "Evento", "Duração", "Motivo", "Pessoa",
-]
-
-
-def _known_labels() -> Column:
-    pairs = []
-    for label in API_LABELS:
-        pairs += [F.lit(label), F.lit(label_to_name_py(label))]
-    return F.create_map(*pairs)
-
-
-def field_name(label: Column) -> Column:
-    """``label_to_name`` with a lookup for the labels the API is known to send."""
-    return F.coalesce(F.try_element_at(_known_labels(), label), label_to_name(label))

@@ -34,6 +34,8 @@ from dayload.sinks.snapshots import SnapshotTable
 from dayload.sources.payloads import read_events, read_payloads, read_tickets
 
 DEFAULT_AS_OF = dt.date(2025, 10, 30)
+# Payload files a stream picks up in the tables folder.
+PAYLOAD_FILES = "report_payloads*.parquet"
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -420,3 +422,47 @@ def ticket_upsert_counts(spark: SparkSession, tables_dir: str, as_of: dt.date =
         [(result.n_staged, result.n_insert, result.n_update, result.n_unchanged, result.n_retain, result.n_affected, result.n_final)],
         ddl,
     )
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def payload_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the response stream into a raw payload table, once per request_id."""
+    from dayload.streaming.ingest import ingest_payloads
+
+    workspace = new_workspace(spark, "payload_stream_ingest")
+    ingest_payloads(spark, tables_dir, f"{workspace}/raw", f"{workspace}/checkpoint", PAYLOAD_FILES)
+    return spark.read.parquet(f"{workspace}/raw")
+
+
+def event_stream_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the event table current from the response stream; return the current table."""
+    from dayload.streaming.ingest import current_events, stream_event_versions
+
+    configure(spark)
+    workspace = new_workspace(spark, "event_stream_reload")
+    stream_event_versions(spark, tables_dir, f"{workspace}/versions", f"{workspace}/checkpoint", PAYLOAD_FILES)
+    return current_events(spark.read.parquet(f"{workspace}/versions"))
+
+
+def ticket_stream_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep typed ticket rows current from the response stream; return the current rows."""
+    from dayload.streaming.ingest import current_tickets, stream_ticket_versions
+
+    configure(spark)
+    workspace = new_workspace(spark, "ticket_stream_stage")
+    stream_ticket_versions(spark, tables_dir, f"{workspace}/versions", f"{workspace}/checkpoint", PAYLOAD_FILES)
+    return current_tickets(spark.read.parquet(f"{workspace}/versions"))
+
+
+def ticket_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge ticket responses into the ticket table as they arrive; return the table."""
+    from dayload.streaming.upsert import stream_ticket_upsert
+
+    configure(spark)
+    workspace = new_workspace(spark, "ticket_stream_upsert")
+    tickets = _ticket_table(spark, tables_dir, workspace)
+    stream_ticket_upsert(
+        spark, tables_dir, tickets, f"{workspace}/applied", f"{workspace}/checkpoint", PAYLOAD_FILES
+    )
+    return tickets.read()

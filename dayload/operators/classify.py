@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayload.functions import jsonkind as J
-from dayload.functions.labels import field_name
+from dayload.functions.labels import label_to_name
 from dayload.functions.values import is_unreadable, read_value
 from dayload.operators.partitioning import settle
 from dayload.schemas import EVENT_FIELDS, TICKET_COLUMNS
@@ -49,7 +49,7 @@ def _record(m: Column) -> Column:
 
 def _named(keys: Column, values: Column) -> Column:
     return F.struct(
-        F.reverse(F.transform(keys, field_name)).alias("k"),
+        F.reverse(F.transform(keys, label_to_name)).alias("k"),
         F.reverse(values).alias("v"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayload.functions.labels import field_name
+from dayload.functions.labels import label_to_name
 from dayload.functions.values import blank_to_null, read_timestamp
 from dayload.operators.classify import OK, field
 from dayload.schemas import EVENT_FIELDS, TICKET_NAMES
@@ -73,7 +73,7 @@ def event_field_order(classified: DataFrame, *carry: str) -> DataFrame:
         F.transform(
             F.map_values(doc),
             lambda evs: F.flatten(
-                F.transform(evs, lambda ev: F.concat(F.transform(F.map_keys(ev), field_name), tail))
+                F.transform(evs, lambda ev: F.concat(F.transform(F.map_keys(ev), label_to_name), tail))
             ),
         )
     )

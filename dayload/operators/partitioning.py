@@ -12,6 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     as one task. When the scan already has enough partitions, as with a large
     table of many files, the plan is left as it is and no shuffle is added.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
