@@ -21,3 +21,12 @@ def latest_requests(payloads: DataFrame) -> DataFrame:
         F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")
     )
     return payloads.join(winners.select("request_id"), "request_id", "left_semi")
+
+
+# Reference SQL (DuckDB dialect): the same rows as ``latest_requests``.
+LATEST_REQUESTS_SQL = """
+SELECT request_id, account_id, report_id, day, requested_at, http_status, body, error
+FROM report_payloads
+QUALIFY row_number() OVER (PARTITION BY account_id, report_id, day
+                           ORDER BY requested_at DESC, request_id DESC) = 1
+"""

@@ -189,3 +189,52 @@ def change_set(target: DataFrame, source: DataFrame, keys: Sequence[str], values
     diff = pairs.select(*keys, changed.alias("changed"), (F.col("n_t") * F.col("n_s")).alias("n"))
     diff = diff.filter(F.size("changed") > 0)
     return diff.select(*keys, "changed", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).drop("col")
+
+
+# Reference SQL (DuckDB dialect) over ``tickets`` (target) and
+# ``ticket_staging`` (source), built from the ticket column list.
+
+def _ticket_sql():
+    from dayload.schemas import TICKET_NAMES, TICKET_VALUES
+
+    cols = ", ".join(TICKET_NAMES)
+    t_vals = ", ".join(f"t.{v}" for v in TICKET_VALUES)
+    s_vals = ", ".join(f"s.{v}" for v in TICKET_VALUES)
+    match = "s.protocolo = t.protocolo AND s.fila = t.fila"
+    differs = f"row({s_vals}) IS DISTINCT FROM row({t_vals})"
+    merge = f"""
+WITH t AS (SELECT *, row_number() OVER () AS tid FROM tickets),
+d AS (
+  SELECT t.tid, count(s.protocolo) AS n_match,
+         count(s.protocolo) FILTER (WHERE {differs}) AS n_diff,
+         any_value(row({", ".join(f"s.{c}" for c in TICKET_NAMES)})) FILTER (WHERE {differs}) AS upd
+  FROM t LEFT JOIN ticket_staging s ON {match}
+  GROUP BY t.tid
+),
+merged AS (
+  SELECT {", ".join(f"CASE WHEN d.n_diff = 1 THEN struct_extract(d.upd, {i + 1}) ELSE t.{c} END AS {c}" for i, c in enumerate(TICKET_NAMES))},
+         CASE WHEN d.n_match = 0 THEN 'retain' WHEN d.n_diff = 0 THEN 'unchanged'
+              WHEN d.n_diff = 1 THEN 'update' ELSE 'conflict' END AS action
+  FROM t JOIN d USING (tid)
+  UNION ALL
+  SELECT {cols}, 'insert' AS action FROM ticket_staging s
+  WHERE NOT EXISTS (SELECT 1 FROM tickets t WHERE {match})
+)
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM merged WHERE action = 'conflict')
+"""
+    inserts = f"""
+SELECT {cols} FROM ticket_staging s
+WHERE NOT EXISTS (SELECT 1 FROM tickets t WHERE {match})
+"""
+    changed = "list_filter([" + ", ".join(
+        f"CASE WHEN s.{v} IS DISTINCT FROM t.{v} THEN '{v}' END" for v in TICKET_VALUES
+    ) + "], lambda x: x IS NOT NULL)"
+    change_set = f"""
+SELECT t.protocolo, t.fila, {changed} AS changed
+FROM tickets t JOIN ticket_staging s ON {match}
+WHERE {differs}
+"""
+    return merge, inserts, change_set
+
+
+MERGE_SQL, INSERTS_SQL, CHANGE_SET_SQL = _ticket_sql()

@@ -170,3 +170,59 @@ def queue_moves(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_queues"), F.sort_array(F.collect_list("fila")).alias("queues")
     )
     return per.filter(F.col("n_queues") >= 2)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+# Each states the result of the function above it with the same name.
+
+DAY_SUMMARY_SQL = """
+SELECT CAST(data_hora AS DATE) AS day, count(*) AS n_rows, count(DISTINCT pessoa) AS n_people
+FROM person_events GROUP BY 1
+"""
+
+DATE_MISMATCH_SQL = """
+SELECT data_consulta,
+       count(*) FILTER (WHERE data_hora IS NULL) AS n_null,
+       count(*) FILTER (WHERE data_hora IS NOT NULL AND CAST(data_hora AS DATE) <> data_consulta) AS n_other_date
+FROM person_events GROUP BY data_consulta
+HAVING n_null > 0 OR n_other_date > 0
+"""
+
+DEDUP_ROWS_SQL = """
+SELECT data_hora, evento, protocolo, canal, duracao, motivo, pessoa, data_consulta, count(*) AS n_copies
+FROM person_events GROUP BY ALL
+"""
+
+KEY_DUPLICATES_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM tickets WHERE protocolo IS NOT NULL AND fila IS NOT NULL GROUP BY ALL)
+SELECT protocolo, fila, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct
+FROM d GROUP BY protocolo, fila HAVING sum(n) > 1
+"""
+
+NULL_KEY_ROWS_SQL = """
+SELECT (SELECT count(*) FROM tickets WHERE protocolo IS NULL OR fila IS NULL) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets WHERE protocolo IS NULL OR fila IS NULL)) AS n_distinct,
+       (SELECT count(*) FROM tickets) AS n_total
+"""
+
+QUEUE_MOVES_SQL = """
+SELECT protocolo, count(DISTINCT fila) AS n_queues, list_sort(list(DISTINCT fila)) AS queues
+FROM tickets WHERE protocolo IS NOT NULL AND fila IS NOT NULL
+GROUP BY protocolo HAVING count(DISTINCT fila) >= 2
+"""
+
+REQUEST_PLAN_SQL = """
+WITH a AS (SELECT DISTINCT account_id FROM report_payloads),
+     p AS (SELECT 97 AS report_id, d FROM range(DATE '2025-10-23', DATE '2025-10-31', INTERVAL 1 DAY) t(d)
+           UNION ALL SELECT 1, d FROM range(DATE '2025-10-24', DATE '2025-10-31', INTERVAL 1 DAY) t(d))
+SELECT account_id, CAST(report_id AS INTEGER) AS report_id, CAST(d AS DATE) AS day, 'report_json' AS action,
+       strftime(d, '%d/%m/%Y') AS start_date, strftime(d, '%d/%m/%Y') AS end_date
+FROM a, p
+"""
+
+WINDOW_BOUNDS_SQL = """
+SELECT day AS as_of, CAST(day - INTERVAL 6 DAY AS DATE) AS trailing_7_start,
+       CAST(day - INTERVAL 7 DAY AS DATE) AS trailing_8_start,
+       CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(last_day(day) AS DATE) AS month_end
+FROM (SELECT DISTINCT day FROM report_payloads)
+"""

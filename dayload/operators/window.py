@@ -26,3 +26,13 @@ def window_counts(events: DataFrame, start: dt.date, end: dt.date, ts_col: str =
         F.count_if(inside).cast("bigint").alias("n_deleted"),
         F.count_if(~inside).cast("bigint").alias("n_kept"),
     )
+
+
+# Reference SQL (DuckDB dialect): ``window_counts`` over the seven days
+# ending on 2025-10-30.
+WINDOW_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE CAST(data_hora AS DATE) BETWEEN DATE '2025-10-24' AND DATE '2025-10-30') AS n_deleted,
+       count(*) FILTER (WHERE data_hora IS NULL
+                        OR CAST(data_hora AS DATE) NOT BETWEEN DATE '2025-10-24' AND DATE '2025-10-30') AS n_kept
+FROM person_events
+"""
