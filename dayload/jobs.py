@@ -466,3 +466,27 @@ def ticket_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, tickets, f"{workspace}/applied", f"{workspace}/checkpoint", PAYLOAD_FILES
     )
     return tickets.read()
+
+
+# -- replays ---------------------------------------------------------------------
+
+def event_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table after replaying the daily seven-day reload on every past run date."""
+    from dayload.plans.replay import replay_reloads
+
+    workspace = new_workspace(spark, "event_replay")
+    table = _event_table(spark, tables_dir, workspace)
+    rebuilt = replay_reloads(_payloads(spark, tables_dir), table.read())
+    table.commit(table.write(rebuilt, partition=F.to_date("data_hora")), run="event_replay")
+    return table.read()
+
+
+def ticket_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticket table after replaying the daily ticket job on every past run date."""
+    from dayload.plans.replay import replay_upserts
+
+    workspace = new_workspace(spark, "ticket_replay")
+    table = _ticket_table(spark, tables_dir, workspace)
+    rebuilt = replay_upserts(_payloads(spark, tables_dir), table.read())
+    table.commit(table.write(rebuilt), run="ticket_replay")
+    return table.read()

@@ -539,3 +539,64 @@ def ticket_upsert_restart(f):
 def ticket_upsert_counts(f):
     staged, merged = _upsert(f)
     return [] if merged is None else [(len(staged),) + _counts(merged)]
+
+
+def event_replay(f):
+    """Run the rolling reload on every request date in order."""
+    payloads = load(f, "report_payloads")
+    table = [tuple(r[c] for c in EVENT_NAMES) for r in load(f, "person_events")]
+    runs = sorted({r["requested_at"].date() for r in payloads})
+    by_day = collections.defaultdict(list)
+    for r in payloads:
+        if r["report_id"] == 1:
+            by_day[(r["account_id"], r["day"])].append(r)
+    for d in runs:
+        start = d - dt.timedelta(days=6)
+        table = [r for r in table if r[0] is None or not start <= r[0].date() <= d]
+        for (a, x), reqs in by_day.items():
+            if not start <= x <= d:
+                continue
+            seen = [q for q in reqs if q["requested_at"].date() <= d]
+            if not seen:
+                continue
+            q = max(seen, key=lambda q: (q["requested_at"], q["request_id"]))
+            o = outcome(q)
+            if o["status"] == "ok":
+                table += event_rows(o, x)
+    return table
+
+
+def ticket_replay(f):
+    """Run the ticket job on every request date in order."""
+    payloads = load(f, "report_payloads")
+    table = _tickets(f)
+    runs = sorted({r["requested_at"].date() for r in payloads})
+    by_day = collections.defaultdict(list)
+    for r in payloads:
+        if r["report_id"] == 97:
+            by_day[(r["account_id"], r["day"])].append(r)
+    for d in runs:
+        start = d - dt.timedelta(days=7)
+        staged = []
+        for (a, x), reqs in by_day.items():
+            if not start <= x <= d:
+                continue
+            seen = [q for q in reqs if q["requested_at"].date() <= d]
+            if not seen:
+                continue
+            q = max(seen, key=lambda q: (q["requested_at"], q["request_id"]))
+            o = outcome(q)
+            if o["status"] == "ok":
+                staged += [row[1:] for row in _ticket_recs(q, o)]
+        merged = merge(table, staged)
+        if merged is not None:
+            table = [r[:-1] for r in merged]
+    return table
+
+
+def event_stream_reload(f):
+    return event_backfill(f)
+
+
+def ticket_stream_stage(f):
+    return ticket_latest_records(f)
