@@ -54,20 +54,42 @@ def _named(keys: Column, values: Column) -> Column:
     )
 
 
-def _parsed(df: DataFrame) -> DataFrame:
-    """Common first step: fetch outcome, parsed body and the ``data`` value."""
+def _parsed_stages() -> list[dict[str, Column]]:
+    """Common first steps: fetch outcome, parsed body and the ``data`` value."""
     fetch_failed = F.col("error").isNotNull() | F.col("body").isNull()
-    return (
-        df.withColumn("_fetch_failed", fetch_failed)
-        .withColumn("_v", F.when(~F.col("_fetch_failed"), J.parse(F.col("body"))))
-        .withColumn("_doc_kind", J.kind(F.col("_v")))
-        .withColumn(
-            "_data",
-            F.when(F.col("_doc_kind") == "object", J.get(F.col("_v"), "$.data")),
-        )
-        .withColumn("_data_kind", J.kind(F.col("_data")))
-        .withColumn("_data_falsy", J.is_falsy(F.col("_data"), F.col("_data_kind")))
-    )
+    return [
+        {"_fetch_failed": fetch_failed, "_v": F.when(~fetch_failed, J.parse(F.col("body")))},
+        {"_doc_kind": J.kind(F.col("_v"))},
+        {"_data": F.when(F.col("_doc_kind") == "object", J.get(F.col("_v"), "$.data"))},
+        {"_data_kind": J.kind(F.col("_data"))},
+        {"_data_falsy": J.is_falsy(F.col("_data"), F.col("_data_kind"))},
+    ]
+
+
+def _apply(df: DataFrame, stages: list[dict[str, Column]]) -> DataFrame:
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df
+
+
+def _per_context(build):
+    """Build a function's Column expressions once per Spark context.
+
+    The expressions do not depend on the input DataFrame, and building them
+    takes thousands of calls into the JVM, so they are kept and reused.
+    """
+    cache: dict = {}
+
+    def get():
+        from pyspark import SparkContext
+
+        key = id(SparkContext._active_spark_context)
+        if key not in cache:
+            cache.clear()
+            cache[key] = build()
+        return cache[key]
+
+    return get
 
 
 def _head() -> Column:
@@ -109,24 +131,20 @@ def classify_tickets(df: DataFrame) -> DataFrame:
     holds the records: an array of objects, or an object of equal-length
     arrays (one record per position). Later elements are ignored.
     """
+    return _drop_work(_apply(df, _ticket_stages()))
+
+
+@_per_context
+def _ticket_stages() -> list[dict[str, Column]]:
     e = J.get(F.col("_data"), "$[0]")
     flat = F.try_variant_get(F.col("_e"), "$", "array<map<string,string>>")
     cols = F.try_variant_get(F.col("_e"), "$", "map<string,array<string>>")
     lens = F.transform(F.map_values(F.col("_cols")), F.size)
-
-    staged = (
-        _parsed(df)
-        .withColumn("_e", F.when(F.col("_data_kind") == "array", e))
-        .withColumn("_e_kind", J.kind(F.col("_e")))
-        .withColumn(
-            "_e_empty",
-            F.when(F.col("_e_kind") == "null", F.lit(True))
-            .when(F.col("_e_kind") == "array", ~J.has_first(F.col("_e")))
-            .when(F.col("_e_kind") == "object", J.object_size(F.col("_e")) == 0)
-            .otherwise(F.lit(False)),
-        )
-        .withColumn("_flat", F.when(F.col("_e_kind") == "array", flat))
-        .withColumn("_cols", F.when(F.col("_e_kind") == "object", cols))
+    e_empty = (
+        F.when(F.col("_e_kind") == "null", F.lit(True))
+        .when(F.col("_e_kind") == "array", ~J.has_first(F.col("_e")))
+        .when(F.col("_e_kind") == "object", J.object_size(F.col("_e")) == 0)
+        .otherwise(F.lit(False))
     )
     n_col = F.coalesce(F.try_element_at(lens, F.lit(1)), F.lit(0))
     col_records = F.transform(
@@ -147,8 +165,6 @@ def classify_tickets(df: DataFrame) -> DataFrame:
             col_records,
         )
     )
-    staged = staged.withColumn("records", records)
-
     present = F.array_distinct(F.flatten(F.transform(F.col("records"), lambda r: r["k"])))
     required = F.array(*[F.lit(n) for n, _ in TICKET_COLUMNS])
     missing = F.filter(required, lambda c: ~F.array_contains(present, c))
@@ -170,14 +186,6 @@ def classify_tickets(df: DataFrame) -> DataFrame:
             for n, _ in TYPED_TICKET_COLUMNS
         ),
     )
-    staged = (
-        staged.withColumn("missing", F.when(F.size(F.col("records")) > 0, missing))
-        .withColumn("_texts", texts)
-        .withColumn("checked", typed)
-        .withColumn("_bad_values", bad_values)
-        .withColumn("rows", F.transform(F.col("checked"), lambda p: p["row"]))
-    )
-
     status = (
         _head()
         .when(F.col("_data_kind") != "array", F.lit(ERROR))
@@ -195,15 +203,24 @@ def classify_tickets(df: DataFrame) -> DataFrame:
         & (F.size(F.col("missing")) == 0)
         & F.col("_bad_values")
     )
-    out = (
-        staged.withColumn("status", status)
-        .withColumn("fault", _fault(F.col("status"), value_fault))
-        .withColumn(
-            "n_rows",
-            F.when(F.col("status") == OK, F.size(F.col("records"))).otherwise(0).cast("bigint"),
-        )
-    )
-    return _drop_work(out)
+    return _parsed_stages() + [
+        {"_e": F.when(F.col("_data_kind") == "array", e)},
+        {"_e_kind": J.kind(F.col("_e"))},
+        {
+            "_e_empty": e_empty,
+            "_flat": F.when(F.col("_e_kind") == "array", flat),
+            "_cols": F.when(F.col("_e_kind") == "object", cols),
+        },
+        {"records": records},
+        {"missing": F.when(F.size(F.col("records")) > 0, missing), "_texts": texts},
+        {"checked": typed},
+        {"_bad_values": bad_values, "rows": F.transform(F.col("checked"), lambda p: p["row"])},
+        {"status": status},
+        {
+            "fault": _fault(F.col("status"), value_fault),
+            "n_rows": F.when(F.col("status") == OK, F.size(F.col("records"))).otherwise(0).cast("bigint"),
+        },
+    ]
 
 
 def _any(conds) -> Column:
@@ -228,55 +245,45 @@ def classify_events(df: DataFrame) -> DataFrame:
     ``month_status``, ``fault``, ``n_rows`` and ``persons`` (person key to
     list of event record structs, null unless well formed).
     """
+    return _drop_work(_apply(df, _event_stages()))
+
+
+@_per_context
+def _event_stages() -> list[dict[str, Column]]:
     d = (
         F.when(F.col("_data_kind") == "object", F.col("_data"))
         .when(F.col("_data_kind") == "array", J.get(F.col("_data"), "$[0]"))
     )
-    staged = (
-        _parsed(df)
-        .withColumn("_d", d)
-        .withColumn(
-            "_d_object",
-            F.when(F.col("_d").isNull(), F.lit(True)).otherwise(J.is_object(F.col("_d"))),
-        )
-        .withColumn(
-            "_m",
-            F.when(
-                F.col("_d").isNull(), F.create_map().cast(EVENT_MAP)
-            ).when(F.col("_d_object"), F.try_variant_get(F.col("_d"), "$", EVENT_MAP)),
-        )
+    m = F.when(F.col("_d").isNull(), F.create_map().cast(EVENT_MAP)).when(
+        F.col("_d_object"), F.try_variant_get(F.col("_d"), "$", EVENT_MAP)
     )
     well_formed = F.forall(
         F.map_values(F.col("_m")),
         lambda a: a.isNotNull() & F.forall(a, lambda e: e.isNotNull()),
     )
     persons = F.transform_values(F.col("_m"), lambda _p, evs: F.transform(evs, _record))
-    staged = staged.withColumn("persons", F.when(well_formed, persons))
     events = F.flatten(F.map_values(F.col("persons")))
-    staged = (
-        staged.withColumn(
-            "_bad_ts",
-            F.exists(events, lambda ev: is_unreadable(field(ev, "data_hora"), EVENT_FIELDS[0][1])),
-        )
-        .withColumn("_n_events", F.size(events))
-    )
     tail = (
         F.when(F.col("persons").isNull(), F.lit(ERROR))
         .when(F.col("_bad_ts"), F.lit(ERROR))
         .when(F.col("_n_events") == 0, F.lit(SKIPPED))
         .otherwise(F.lit(OK))
     )
-    head = _head()
-    status = head.when(~F.col("_d_object"), F.lit(SKIPPED)).otherwise(tail)
-    month_status = head.when(~F.col("_d_object"), F.lit(ERROR)).otherwise(tail)
+    status = _head().when(~F.col("_d_object"), F.lit(SKIPPED)).otherwise(tail)
+    month_status = _head().when(~F.col("_d_object"), F.lit(ERROR)).otherwise(tail)
     value_fault = F.col("persons").isNotNull() & F.col("_bad_ts")
-    out = (
-        staged.withColumn("status", status)
-        .withColumn("month_status", month_status)
-        .withColumn("fault", _fault(F.col("status"), value_fault))
-        .withColumn(
-            "n_rows",
-            F.when(F.col("status") == OK, F.col("_n_events")).otherwise(0).cast("bigint"),
-        )
-    )
-    return _drop_work(out)
+    return _parsed_stages() + [
+        {"_d": d},
+        {"_d_object": F.when(F.col("_d").isNull(), F.lit(True)).otherwise(J.is_object(F.col("_d")))},
+        {"_m": m},
+        {"persons": F.when(well_formed, persons)},
+        {
+            "_bad_ts": F.exists(events, lambda ev: is_unreadable(field(ev, "data_hora"), EVENT_FIELDS[0][1])),
+            "_n_events": F.size(events),
+        },
+        {"status": status, "month_status": month_status},
+        {
+            "fault": _fault(F.col("status"), value_fault),
+            "n_rows": F.when(F.col("status") == OK, F.col("_n_events")).otherwise(0).cast("bigint"),
+        },
+    ]

@@ -152,11 +152,16 @@ def run_reload(
 
         snapshot = table.commit(new_parts, run=run, base=base.id)
 
+        audit_obs = Observation(f"{rules.name}_audit")
+        audit = audit.observe(audit_obs, F.count_if(F.col("status") == "error").alias("n_failed"))
         if audit_path:
             audit.write.parquet(audit_path)
+        else:
+            audit.write.format("noop").mode("overwrite").save()
+        n_failed = audit_obs.get["n_failed"]
+        if audit_path:
             audit = spark.read.parquet(audit_path)
         report = failed_days(audit)
-        n_failed = audit.filter(F.col("status") == "error").count()
         result = ReloadResult(
             snapshot.id, audit_path, n_old, n_deleted, n_loaded, n_old - n_deleted + n_loaded, n_failed
         )

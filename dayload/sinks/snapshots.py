@@ -4,11 +4,12 @@ A table lives under one root folder:
 
 * ``data/<write id>/`` holds the Parquet files of each write, optionally
   split into ``_part=<date>`` folders;
-* ``log/<snapshot id>/`` holds one JSON line naming the folders (parts) that
-  make up the table at that snapshot, plus the run that made it.
+* ``log/<snapshot id>.json`` names the folders (parts) that make up the table
+  at that snapshot, plus the run that made it.
 
-A snapshot becomes visible only when its log folder has ``_SUCCESS``, which
-Spark writes as the last step of the job that writes the log line. A run
+A snapshot becomes visible only when its manifest is complete: the manifest
+is written in one piece through the Hadoop file system after all its data
+folders are written, and a manifest that does not parse is ignored. A run
 that stops before that leaves the table as it was. Writers never change or
 delete existing folders, so a reader always sees one whole snapshot. Old
 snapshots and folders of stopped runs stay in place until the operator
@@ -93,21 +94,54 @@ class SnapshotTable:
         parts = (Part(self.seed),) if self.seed else ()
         return Snapshot("seed", parts)
 
+    def _read_text(self, path: str) -> str | None:
+        jvm = self.spark._jvm
+        fs = self._fs()
+        stream = fs.open(self._jpath(path))
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        stream = self._fs().create(self._jpath(path), False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def _manifest(self, snapshot_id: str) -> dict | None:
+        try:
+            return json.loads(self._read_text(f"{self.root}/log/{snapshot_id}.json"))
+        except ValueError:
+            return None
+
     def snapshot_ids(self) -> list[str]:
-        done = self._glob(f"{self.root}/log/*/_SUCCESS")
-        return sorted(p.rsplit("/", 2)[-2] for p in done)
+        found = self._glob(f"{self.root}/log/*.json")
+        ids = sorted(p.rsplit("/", 1)[-1][: -len(".json")] for p in found)
+        return [i for i in ids if self._manifest(i) is not None] if ids else []
 
     def snapshot(self, snapshot_id: str) -> Snapshot:
         if snapshot_id == "seed":
             return self.seed_snapshot()
-        text = self.spark.read.text(f"{self.root}/log/{snapshot_id}").first()[0]
-        meta = json.loads(text)
+        meta = self._manifest(snapshot_id)
+        if meta is None:
+            raise ValueError(f"snapshot {snapshot_id} of {self.root} is not committed")
         parts = tuple(Part.from_json(p) for p in meta["parts"])
         return Snapshot(snapshot_id, parts, meta.get("run"), meta.get("base"))
 
     def latest(self) -> Snapshot:
-        ids = self.snapshot_ids()
-        return self.snapshot(ids[-1]) if ids else self.seed_snapshot()
+        found = sorted(p.rsplit("/", 1)[-1][: -len(".json")] for p in self._glob(f"{self.root}/log/*.json"))
+        for snapshot_id in reversed(found):
+            if self._manifest(snapshot_id) is not None:
+                return self.snapshot(snapshot_id)
+        return self.seed_snapshot()
 
     def read_parts(self, parts, extra: T.StructType | None = None) -> DataFrame:
         schema = T.StructType(self.schema.fields + (extra.fields if extra else []))
@@ -134,7 +168,10 @@ class SnapshotTable:
         if partition is None:
             df.select(*cols).write.parquet(folder)
             return [Part(folder)] if self._glob(f"{folder}/*.parquet") else []
-        df.select(*cols, partition.alias(PART_COLUMN)).write.partitionBy(PART_COLUMN).parquet(folder)
+        # Rows of one date meet in few tasks, so each date gets few files;
+        # adaptive execution splits a large date and merges small ones.
+        rows = df.select(*cols, partition.alias(PART_COLUMN)).hint("rebalance", PART_COLUMN)
+        rows.write.partitionBy(PART_COLUMN).parquet(folder)
         parts = []
         for leaf in self._glob(f"{folder}/{PART_COLUMN}=*"):
             value = leaf.rsplit("=", 1)[-1]
@@ -148,7 +185,5 @@ class SnapshotTable:
         line = json.dumps(
             {"parts": [p.to_json() for p in snapshot.parts], "run": run, "base": base}
         )
-        self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(
-            f"{self.root}/log/{snapshot.id}"
-        )
+        self._write_text(f"{self.root}/log/{snapshot.id}.json", line)
         return snapshot
