@@ -490,3 +490,8 @@ def ticket_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuilt = replay_upserts(_payloads(spark, tables_dir), table.read())
     table.commit(table.write(rebuilt), run="ticket_replay")
     return table.read()
+
+
+def event_field_order_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded event days whose column list changed from the account's previous loaded day."""
+    return R.field_order_drift(event_field_order(spark, tables_dir))

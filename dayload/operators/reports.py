@@ -226,3 +226,28 @@ SELECT day AS as_of, CAST(day - INTERVAL 6 DAY AS DATE) AS trailing_7_start,
        CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(last_day(day) AS DATE) AS month_end
 FROM (SELECT DISTINCT day FROM report_payloads)
 """
+
+
+def field_order_drift(field_orders: DataFrame) -> DataFrame:
+    """Days whose loaded column list differs from the account's previous
+    loaded day: names added, names removed, or the same names reordered.
+
+    A load that binds columns by position misaligns on exactly these days.
+    The window holds one row per account and loaded day, so even the
+    largest account's partition stays small.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("account_id").orderBy("day")
+    prev = field_orders.select(
+        "account_id", "day", "fields",
+        F.lag("day").over(w).alias("previous_day"),
+        F.lag("fields").over(w).alias("previous_fields"),
+    )
+    changed = prev.filter(F.col("previous_fields").isNotNull() & (F.col("fields") != F.col("previous_fields")))
+    return changed.select(
+        "account_id", "day", "previous_day",
+        F.array_except("fields", "previous_fields").alias("added"),
+        F.array_except("previous_fields", "fields").alias("removed"),
+        "fields",
+    )

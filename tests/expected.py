@@ -600,3 +600,18 @@ def event_stream_reload(f):
 
 def ticket_stream_stage(f):
     return ticket_latest_records(f)
+
+
+def event_field_order_drift(f):
+    per = collections.defaultdict(list)
+    for a, d, fields in event_field_order(f):
+        per[a].append((d, fields))
+    out = []
+    for a, days_ in per.items():
+        days_.sort()
+        for (pd_, pf), (d, fields) in zip(days_, days_[1:]):
+            if fields != pf:
+                added = [x for x in dict.fromkeys(fields) if x not in pf]
+                removed = [x for x in dict.fromkeys(pf) if x not in fields]
+                out.append((a, d, pd_, added, removed, fields))
+    return out
