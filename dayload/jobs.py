@@ -166,7 +166,7 @@ def event_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_requests(_payloads(spark, tables_dir).filter(F.col("report_id") == 1))
     rows = RL.fresh_rows(R.event_status(latest), RL.ROLLING, "account_id")
     path = new_workspace(spark, "event_backfill") + "/events"
-    rows.write.partitionBy("data_consulta").parquet(path)
+    rows.hint("rebalance", "data_consulta").write.partitionBy("data_consulta").parquet(path)
     return spark.read.parquet(path).select("account_id", *EVENT_NAMES)
 
 

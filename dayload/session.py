@@ -47,3 +47,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers, once per context.
+
+    Steps that run library code inside Python workers (``mapInPandas``) need
+    the package there. Installed packages are used as they are; otherwise the
+    package is zipped into the checkpoint root and added with ``addPyFile``,
+    as ``--py-files`` would.
+    """
+    import io
+    import os
+    import zipfile
+
+    import dayload
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(dayload.__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    path = f"{checkpoint_root(spark)}/_libs/dayload-{uuid.uuid4().hex[:12]}.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))

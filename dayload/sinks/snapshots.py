@@ -187,3 +187,23 @@ class SnapshotTable:
         )
         self._write_text(f"{self.root}/log/{snapshot.id}.json", line)
         return snapshot
+
+    def compact(self, partition: "F.Column", min_parts: int = 2) -> Snapshot:
+        """Rewrite every date held by ``min_parts`` or more parts as one part.
+
+        Each reload adds parts for the dates its fresh rows fall on outside
+        its window (rows without a date, events after midnight); compaction
+        keeps the number of folders a reader lists proportional to the
+        number of dates. Other parts are reused as they are.
+        """
+        current = self.latest()
+        per_day: dict = {}
+        for p in current.parts:
+            if p.dated:
+                per_day.setdefault(p.day, []).append(p)
+        crowded = [p for ps in per_day.values() if len(ps) >= min_parts for p in ps]
+        if not crowded:
+            return current
+        rest = [p for p in current.parts if p not in crowded]
+        rewritten = self.write(self.read_parts(crowded), partition=partition)
+        return self.commit(rest + rewritten, run="compact", base=current.id)

@@ -126,6 +126,9 @@ def fetch_reports(plan: DataFrame, transport, threads_per_task: int = 4, tasks:
     """
     import pandas as pd
 
+    from dayload.session import ship_package
+
+    ship_package(plan.sparkSession)
     names = [f.name for f in PAYLOAD_SCHEMA.fields]
 
     def run(batches):

@@ -89,3 +89,24 @@ def test_upsert_stopped_before_merge_commit(spark, tables, monkeypatch):
     result = UP.run_upsert(spark, payloads, tickets, staging, AS_OF)
     assert bag(tickets.read().collect()) == bag(expected.ticket_upsert(tables))
     assert result.n_staged == staging.read().count()
+
+
+def test_compaction_keeps_rows(spark, tables):
+    from pyspark.sql import functions as F
+
+    workspace = new_workspace(spark, "compact-test")
+    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
+    for as_of in (AS_OF - dt.timedelta(days=3), AS_OF):
+        try:
+            RL.run_reload(spark, payloads, table, as_of, RL.ROLLING)
+        except RL.LoadFailed:
+            pass
+    before = bag(table.read().collect())
+    n_parts = len(table.latest().parts)
+    table.compact(F.to_date("data_hora"))
+    after = table.latest()
+    assert bag(table.read().collect()) == before
+    assert len(after.parts) <= n_parts
+    days = [p.day for p in after.parts if p.dated]
+    assert len(days) == len(set(days))
