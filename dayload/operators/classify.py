@@ -42,14 +42,34 @@ def has_field(rec: Column, name: str) -> Column:
     return F.array_contains(rec["k"], F.lit(name))
 
 
-def _record(m: Column) -> Column:
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    Lambda bodies are evaluated once per element; a column referenced inside
+    one could be replaced by its defining expression and recomputed for every
+    element. Binding the value to a lambda variable of a one-element
+    ``transform`` evaluates it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _label_map(labels: Column) -> Column:
+    """Map from each distinct label of a response to its column name.
+
+    The label rule's regular expressions then run once per distinct label
+    of a response instead of once per field of every record.
+    """
+    return F.map_from_arrays(labels, F.transform(labels, label_to_name))
+
+
+def _record(m: Column, names: Column) -> Column:
     """A string map (one JSON object) as a record struct of names and values."""
-    return _named(F.map_keys(m), F.map_values(m))
+    return _named(F.map_keys(m), F.map_values(m), names)
 
 
-def _named(keys: Column, values: Column) -> Column:
+def _named(keys: Column, values: Column, names: Column) -> Column:
     return F.struct(
-        F.reverse(F.transform(keys, label_to_name)).alias("k"),
+        F.reverse(F.transform(keys, lambda k: F.try_element_at(names, k))).alias("k"),
         F.reverse(values).alias("v"),
     )
 
@@ -124,10 +144,9 @@ def classify_tickets(df: DataFrame) -> DataFrame:
     """Classify ticket-report (flat record) responses.
 
     Adds ``status``, ``fault``, ``n_rows``, ``records`` (the formed records,
-    null unless records could be formed), ``rows`` (each record's 30 ticket
-    columns, typed), ``checked`` (per record, the 30 values as text
-    beside the typed row), ``missing`` (ticket columns no record names;
-    null unless records exist). ``data``'s first element E
+    null unless records could be formed) and ``missing`` (ticket columns no
+    record names; null unless records exist). ``ticket_values`` reads a
+    record's 30 typed columns. ``data``'s first element E
     holds the records: an array of objects, or an object of equal-length
     arrays (one record per position). Later elements are ignored.
     """
@@ -147,43 +166,43 @@ def _ticket_stages() -> list[dict[str, Column]]:
         .otherwise(F.lit(False))
     )
     n_col = F.coalesce(F.try_element_at(lens, F.lit(1)), F.lit(0))
-    col_records = F.transform(
-        F.when(n_col > 0, F.sequence(F.lit(1), n_col)).otherwise(F.array().cast("array<int>")),
-        lambda i: _named(
-            F.map_keys(F.col("_cols")),
-            F.transform(F.map_values(F.col("_cols")), lambda a: F.try_element_at(a, i)),
-        ),
+    def col_records(names):
+        return F.transform(
+            F.when(n_col > 0, F.sequence(F.lit(1), n_col)).otherwise(F.array().cast("array<int>")),
+            lambda i: _named(
+                F.map_keys(F.col("_cols")),
+                F.transform(F.map_values(F.col("_cols")), lambda a: F.try_element_at(a, i)),
+                names,
+            ),
+        )
+
+    labels = F.coalesce(
+        F.array_distinct(F.flatten(F.transform(F.col("_flat"), F.map_keys))),
+        F.map_keys(F.col("_cols")),
+        F.array().cast("array<string>"),
     )
     records = (
         F.when(
             (F.col("_e_kind") == "array") & F.forall(F.col("_flat"), lambda r: r.isNotNull()),
-            F.transform(F.col("_flat"), _record),
+            let(_label_map(F.col("_labels")), lambda names: F.transform(F.col("_flat"), lambda m: _record(m, names))),
         ).when(
             (F.col("_e_kind") == "object")
             & F.forall(F.map_values(F.col("_cols")), lambda a: a.isNotNull())
             & (F.size(F.array_distinct(lens)) <= 1),
-            col_records,
+            let(_label_map(F.col("_labels")), col_records),
         )
     )
-    present = F.array_distinct(F.flatten(F.transform(F.col("records"), lambda r: r["k"])))
+    # A name is present when some record has a label giving it: the
+    # response's distinct labels already tell.
+    present = F.transform(F.col("_labels"), label_to_name)
     required = F.array(*[F.lit(n) for n, _ in TICKET_COLUMNS])
     missing = F.filter(required, lambda c: ~F.array_contains(present, c))
-    # Each record's 30 values are looked up once as text, then read once.
-    texts = F.transform(
-        F.col("records"), lambda r: F.struct(*[field(r, n).alias(n) for n, _ in TICKET_COLUMNS])
-    )
-    typed = F.transform(
-        F.col("_texts"),
-        lambda t: F.struct(
-            t.alias("raw"),
-            F.struct(*[read_value(t[n], ty).alias(n) for n, ty in TICKET_COLUMNS]).alias("row"),
-        ),
-    )
+    # Each record's typed values are looked up once, then checked.
     bad_values = F.exists(
-        F.col("checked"),
-        lambda p: _any(
-            p["raw"][n].isNotNull() & (p["raw"][n] != "") & p["row"][n].isNull()
-            for n, _ in TYPED_TICKET_COLUMNS
+        F.col("records"),
+        lambda r: let(
+            F.struct(*[field(r, n).alias(n) for n, _ in TYPED_TICKET_COLUMNS]),
+            lambda v: _any(is_unreadable(v[n], t) for n, t in TYPED_TICKET_COLUMNS),
         ),
     )
     status = (
@@ -211,10 +230,9 @@ def _ticket_stages() -> list[dict[str, Column]]:
             "_flat": F.when(F.col("_e_kind") == "array", flat),
             "_cols": F.when(F.col("_e_kind") == "object", cols),
         },
+        {"_labels": labels},
         {"records": records},
-        {"missing": F.when(F.size(F.col("records")) > 0, missing), "_texts": texts},
-        {"checked": typed},
-        {"_bad_values": bad_values, "rows": F.transform(F.col("checked"), lambda p: p["row"])},
+        {"missing": F.when(F.size(F.col("records")) > 0, missing), "_bad_values": bad_values},
         {"status": status},
         {
             "fault": _fault(F.col("status"), value_fault),
@@ -261,7 +279,15 @@ def _event_stages() -> list[dict[str, Column]]:
         F.map_values(F.col("_m")),
         lambda a: a.isNotNull() & F.forall(a, lambda e: e.isNotNull()),
     )
-    persons = F.transform_values(F.col("_m"), lambda _p, evs: F.transform(evs, _record))
+    labels = F.array_distinct(
+        F.flatten(F.transform(F.flatten(F.map_values(F.col("_m"))), F.map_keys))
+    )
+    persons = let(
+        _label_map(labels),
+        lambda names: F.transform_values(
+            F.col("_m"), lambda _p, evs: F.transform(evs, lambda m: _record(m, names))
+        ),
+    )
     events = F.flatten(F.map_values(F.col("persons")))
     tail = (
         F.when(F.col("persons").isNull(), F.lit(ERROR))
@@ -278,7 +304,9 @@ def _event_stages() -> list[dict[str, Column]]:
         {"_m": m},
         {"persons": F.when(well_formed, persons)},
         {
-            "_bad_ts": F.exists(events, lambda ev: is_unreadable(field(ev, "data_hora"), EVENT_FIELDS[0][1])),
+            "_bad_ts": F.exists(
+                events, lambda ev: let(field(ev, "data_hora"), lambda v: is_unreadable(v, EVENT_FIELDS[0][1]))
+            ),
             "_n_events": F.size(events),
         },
         {"status": status, "month_status": month_status},
@@ -287,3 +315,8 @@ def _event_stages() -> list[dict[str, Column]]:
             "n_rows": F.when(F.col("status") == OK, F.col("_n_events")).otherwise(0).cast("bigint"),
         },
     ]
+
+
+def ticket_values(rec: Column) -> list[Column]:
+    """The 30 ticket columns of one record struct, typed and in table order."""
+    return [read_value(field(rec, n), t).alias(n) for n, t in TICKET_COLUMNS]

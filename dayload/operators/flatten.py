@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayload.functions.labels import label_to_name
 from dayload.functions.values import blank_to_null, read_timestamp
-from dayload.operators.classify import OK, field
+from dayload.operators.classify import OK, field, ticket_values
 from dayload.schemas import EVENT_FIELDS, TICKET_NAMES
 
 
@@ -18,8 +18,8 @@ def ticket_rows(classified: DataFrame, *carry: str) -> DataFrame:
     30 ticket columns, typed. Absent, null and empty values are null.
     """
     ok = classified.filter(F.col("status") == OK)
-    exploded = ok.select(*carry, F.posexplode("rows").alias("pos", "_row"))
-    return exploded.select(*carry, F.col("pos").cast("int"), *[F.col("_row")[n].alias(n) for n in TICKET_NAMES])
+    exploded = ok.select(*carry, F.posexplode("records").alias("pos", "_rec"))
+    return exploded.select(*carry, F.col("pos").cast("int"), *ticket_values(F.col("_rec")))
 
 
 def event_values(ev: Column) -> list[Column]:

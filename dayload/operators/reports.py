@@ -77,13 +77,20 @@ def cast_errors(classified_tickets: DataFrame) -> DataFrame:
     """Every present, non-empty typed value that does not read as its type,
     in responses whose records name every ticket column."""
     checked = classified_tickets.filter(F.col("missing").isNotNull() & (F.size("missing") == 0))
-    recs = checked.select("request_id", F.posexplode("checked").alias("pos", "p"))
-    typed = [n for n, t in TICKET_COLUMNS if t.simpleString() != "string"]
+    recs = checked.select("request_id", F.posexplode("records").alias("pos", "r"))
+    typed = [(n, t) for n, t in TICKET_COLUMNS if t.simpleString() != "string"]
     cells = F.array(
-        *[F.struct(F.lit(n).alias("column"), F.col("p.raw")[n].alias("value"), F.col("p.row")[n].isNull().alias("bad")) for n in typed]
+        *[
+            F.struct(
+                F.lit(n).alias("column"),
+                field(F.col("r"), n).alias("value"),
+                is_unreadable(field(F.col("r"), n), t).alias("bad"),
+            )
+            for n, t in typed
+        ]
     )
     exploded = recs.select("request_id", F.col("pos").cast("int"), F.explode(cells).alias("c"))
-    bad = exploded.filter(F.col("c.value").isNotNull() & (F.col("c.value") != "") & F.col("c.bad"))
+    bad = exploded.filter(F.col("c.bad"))
     return bad.select("request_id", "pos", F.col("c.column").alias("column"), F.col("c.value").alias("value"))
 
 

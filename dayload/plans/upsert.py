@@ -61,7 +61,7 @@ class UpsertResult:
 
 def classified_window(payloads: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     latest = spread(window_requests(payloads, TICKET_REPORT, start, end))
-    return classify_tickets(latest).select("request_id", "account_id", "day", "status", "n_rows", "rows")
+    return classify_tickets(latest).select("request_id", "account_id", "day", "status", "n_rows", "records")
 
 
 def staging_rows(payloads: DataFrame, as_of: dt.date, classified: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayload.operators.classify import OK, classify_events, classify_tickets
+from dayload.operators.classify import OK, classify_events, classify_tickets, ticket_values
 from dayload.operators.flatten import event_values
 from dayload.schemas import EVENT_NAMES, EVENT_REPORT, PAYLOAD_SCHEMA, TICKET_NAMES, TICKET_REPORT
 
@@ -89,8 +89,8 @@ def ticket_versions(payloads: DataFrame) -> DataFrame:
     per record with the 30 typed ticket columns."""
     classified = _tagged(classify_tickets(payloads.filter(F.col("report_id") == TICKET_REPORT)))
     base = ["account_id", "day", "requested_at", "request_id", "ok"]
-    rows = classified.select(*base, F.posexplode_outer(F.when(F.col("ok"), F.col("rows"))).alias("pos", "r"))
-    return rows.select(*base, F.col("pos").cast("int"), *[F.col("r")[n].alias(n) for n in TICKET_NAMES])
+    rows = classified.select(*base, F.posexplode_outer(F.when(F.col("ok"), F.col("records"))).alias("pos", "r"))
+    return rows.select(*base, F.col("pos").cast("int"), *ticket_values(F.col("r")))
 
 
 def stream_event_versions(spark: SparkSession, source: str, output: str, checkpoint: str, file_pattern: str | None = None) -> None:
