@@ -55,11 +55,66 @@ def _c(name: str) -> str:
     return f"__c_{name}"
 
 
-def _with_compare_columns(df: DataFrame, keys, values, types, compare) -> DataFrame:
-    return df.withColumns(
-        {**{_k(k): compare(F.col(k), types[k]) for k in keys},
-         **{_c(v): compare(F.col(v), types[v]) for v in values}}
+_EXPRESSIONS: dict = {}
+
+
+def _expressions(keys, values, types, compare) -> dict:
+    """The merge's Column expressions, built once per Spark context and
+    column layout: they do not depend on the DataFrames merged."""
+    from pyspark import SparkContext
+
+    cache_key = (
+        id(SparkContext._active_spark_context), tuple(keys), tuple(values), compare,
+        tuple((n, types[n].simpleString()) for n in list(keys) + list(values)),
+    )
+    if cache_key in _EXPRESSIONS:
+        return _EXPRESSIONS[cache_key]
+    names = list(keys) + list(values)
+    entry = F.struct(
+        F.struct(*[F.col(_c(v)).alias(v) for v in values]).alias("c"),
+        F.col("row"),
+        F.col("n"),
     )
+    mine = F.struct(*[F.col(_c(v)).alias(v) for v in values])
+    is_lo = mine.eqNullSafe(F.col("lo.c"))
+    is_hi = mine.eqNullSafe(F.col("hi.c"))
+    same = F.when(is_lo, F.col("lo.n")).when(is_hi, F.col("hi.n")).otherwise(F.lit(0))
+    n_diff = F.col("n_src") - same
+    out = {
+        "compare": {**{_k(k): compare(F.col(k), types[k]) for k in keys},
+                    **{_c(v): compare(F.col(v), types[v]) for v in values}},
+        "matchable": F.expr(" AND ".join(f"`{_k(k)}` IS NOT NULL" for k in keys)),
+        "per_set": [
+            F.count(F.lit(1)).alias("n"),
+            # Rows equal under the comparison may differ in stored text; any
+            # one of them stands for the set.
+            F.min(F.struct(*[F.col(n) for n in names])).alias("row"),
+        ],
+        "per_key": [
+            F.sum("n").alias("n_src"),
+            F.count(F.lit(1)).alias("n_sets"),
+            F.min(entry).alias("lo"),
+            F.max(entry).alias("hi"),
+        ],
+        "decide": {
+            "action": (
+                F.when(F.col("n_src").isNull(), F.lit(RETAIN))
+                .when(F.col("n_sets") >= 3, F.lit(CONFLICT))
+                .when(n_diff == 0, F.lit(UNCHANGED))
+                .when(n_diff == 1, F.lit(UPDATE))
+                .otherwise(F.lit(CONFLICT))
+            ),
+            "_other": F.when(is_lo, F.col("hi.row")).otherwise(F.col("lo.row")),
+        },
+        "target_side": [
+            F.when(F.col("action") == UPDATE, F.col("_other")[n]).otherwise(F.col(n)).alias(n) for n in names
+        ] + [F.col("action")],
+        "inserts": [F.col(n) for n in names] + [F.lit(INSERT).alias("action")],
+    }
+    if len(_EXPRESSIONS) > 16:
+        _EXPRESSIONS.clear()
+    _EXPRESSIONS[cache_key] = out
+    return out
 
 
 def source_summary(source: DataFrame, keys, values, types, compare: Compare = exact) -> DataFrame:
@@ -69,26 +124,10 @@ def source_summary(source: DataFrame, keys, values, types, compare: Compare = ex
     stored (``row``) and the number of source rows holding that value set
     (``n``).
     """
-    names = list(keys) + list(values)
-    src = _with_compare_columns(source, keys, values, types, compare)
-    src = src.filter(F.expr(" AND ".join(f"`{_k(k)}` IS NOT NULL" for k in keys)))
-    per_set = src.groupBy(*[_k(k) for k in keys], *[_c(v) for v in values]).agg(
-        F.count(F.lit(1)).alias("n"),
-        # Rows equal under the comparison may differ in stored text; any one
-        # of them stands for the set.
-        F.min(F.struct(*[F.col(n) for n in names])).alias("row"),
-    )
-    entry = F.struct(
-        F.struct(*[F.col(_c(v)).alias(v) for v in values]).alias("c"),
-        F.col("row"),
-        F.col("n"),
-    )
-    return per_set.groupBy(*[_k(k) for k in keys]).agg(
-        F.sum("n").alias("n_src"),
-        F.count(F.lit(1)).alias("n_sets"),
-        F.min(entry).alias("lo"),
-        F.max(entry).alias("hi"),
-    )
+    e = _expressions(keys, values, types, compare)
+    src = source.withColumns(e["compare"]).filter(e["matchable"])
+    per_set = src.groupBy(*[_k(k) for k in keys], *[_c(v) for v in values]).agg(*e["per_set"])
+    return per_set.groupBy(*[_k(k) for k in keys]).agg(*e["per_key"])
 
 
 def merge_actions(
@@ -101,33 +140,14 @@ def merge_actions(
     """The merged table: target columns plus ``action`` (see module doc)."""
     names = list(keys) + list(values)
     types = {f.name: f.dataType for f in target.schema.fields}
+    e = _expressions(keys, values, types, compare)
     summary = source_summary(source, keys, values, types, compare)
-    tgt = _with_compare_columns(target.select(*names), keys, values, types, compare)
-    joined = tgt.join(summary, [_k(k) for k in keys], "left")
-
-    mine = F.struct(*[F.col(_c(v)).alias(v) for v in values])
-    is_lo = mine.eqNullSafe(F.col("lo.c"))
-    is_hi = mine.eqNullSafe(F.col("hi.c"))
-    same = F.when(is_lo, F.col("lo.n")).when(is_hi, F.col("hi.n")).otherwise(F.lit(0))
-    n_diff = F.col("n_src") - same
-    other = F.when(is_lo, F.col("hi.row")).otherwise(F.col("lo.row"))
-    action = (
-        F.when(F.col("n_src").isNull(), F.lit(RETAIN))
-        .when(F.col("n_sets") >= 3, F.lit(CONFLICT))
-        .when(n_diff == 0, F.lit(UNCHANGED))
-        .when(n_diff == 1, F.lit(UPDATE))
-        .otherwise(F.lit(CONFLICT))
-    )
-    decided = joined.withColumn("action", action).withColumn("_other", other)
-    target_side = decided.select(
-        *[F.when(F.col("action") == UPDATE, F.col("_other")[n]).otherwise(F.col(n)).alias(n) for n in names],
-        "action",
-    )
+    tgt = target.select(*names).withColumns(e["compare"])
+    decided = tgt.join(summary, [_k(k) for k in keys], "left").withColumns(e["decide"])
+    target_side = decided.select(*e["target_side"])
     matched_keys = decided.filter(F.col("n_src").isNotNull()).select(*[_k(k) for k in keys]).distinct()
-    src = _with_compare_columns(source.select(*names), keys, values, types, compare)
-    inserts = src.join(matched_keys, [_k(k) for k in keys], "left_anti").select(
-        *names, F.lit(INSERT).alias("action")
-    )
+    src = source.select(*names).withColumns(e["compare"])
+    inserts = src.join(matched_keys, [_k(k) for k in keys], "left_anti").select(*e["inserts"])
     return target_side.unionByName(inserts)
 
 
