@@ -68,10 +68,17 @@ def event_field_order(classified: DataFrame, *carry: str) -> DataFrame:
     as_object = F.from_json(data, EVENT_DOC)
     as_list = F.try_element_at(F.from_json(data, f"array<{EVENT_DOC}>"), F.lit(1))
     doc = F.coalesce(as_object, as_list)
+    # A person key given twice keeps its first place and its last list, as
+    # a JSON decoder reads it.
+    persons = F.array_distinct(F.map_keys(doc))
+    lists = F.transform(
+        persons,
+        lambda p: F.element_at(F.filter(F.map_entries(doc), lambda e: e["key"] == p), -1)["value"],
+    )
     tail = F.array(F.lit("pessoa"), F.lit("data_consulta"))
     names = F.flatten(
         F.transform(
-            F.map_values(doc),
+            lists,
             lambda evs: F.flatten(
                 F.transform(evs, lambda ev: F.concat(F.transform(F.map_keys(ev), label_to_name), tail))
             ),

@@ -149,3 +149,15 @@ def test_person_key_overrides_event_field(spark):
     df = spark.createDataFrame([(1, 7, 1, dt.date(2024, 1, 24), dt.datetime(2024, 1, 24, 6), 200, b, None)], PAYLOAD_SCHEMA)
     (r,) = event_rows(classify_events(df)).collect()
     assert r.pessoa == "Ana" and r.data_consulta == dt.date(2024, 1, 24) and r.motivo is None
+
+
+def test_repeated_keys_keep_last_value(spark):
+    from dayload.operators.flatten import event_field_order
+
+    b = '{"data": {"Ana": [{"Data/Hora": "24/01/2024 09:15:00", "Evento": "a"}], "Bo": [], "Ana": [{"Evento": "b", "Evento": "c", "Motivo": "m"}]}}'
+    df = spark.createDataFrame([(1, 7, 1, dt.date(2024, 1, 24), dt.datetime(2024, 1, 24, 6), 200, b, None)], PAYLOAD_SCHEMA)
+    classified = classify_events(df)
+    (r,) = event_rows(classified).collect()
+    assert (r.pessoa, r.evento, r.motivo, r.data_hora) == ("Ana", "c", "m", None)
+    (f,) = event_field_order(classified, "request_id").collect()
+    assert f.fields == ["evento", "motivo", "pessoa", "data_consulta"]
