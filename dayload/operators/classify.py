@@ -101,9 +101,9 @@ def _per_context(build):
     cache: dict = {}
 
     def get():
-        from pyspark import SparkContext
+        from dayload.session import context_key
 
-        key = id(SparkContext._active_spark_context)
+        key = context_key()
         if key not in cache:
             cache.clear()
             cache[key] = build()

@@ -61,10 +61,10 @@ _EXPRESSIONS: dict = {}
 def _expressions(keys, values, types, compare) -> dict:
     """The merge's Column expressions, built once per Spark context and
     column layout: they do not depend on the DataFrames merged."""
-    from pyspark import SparkContext
+    from dayload.session import context_key
 
     cache_key = (
-        id(SparkContext._active_spark_context), tuple(keys), tuple(values), compare,
+        context_key(), tuple(keys), tuple(values), compare,
         tuple((n, types[n].simpleString()) for n in list(keys) + list(values)),
     )
     if cache_key in _EXPRESSIONS:

@@ -86,3 +86,11 @@ def ship_package(spark: SparkSession) -> None:
         stream.close()
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def context_key() -> tuple:
+    """Identifies the running Spark context, for caches of Column expressions."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return (id(sc), sc.applicationId if sc is not None else None)
