@@ -23,7 +23,7 @@ def latest_requests(payloads: DataFrame) -> DataFrame:
     return payloads.join(winners.select("request_id"), "request_id", "left_semi")
 
 
-# Reference SQL (DuckDB dialect): the same rows as ``latest_requests``.
+# Equivalent SQL (DuckDB dialect): the same rows as ``latest_requests``.
 LATEST_REQUESTS_SQL = """
 SELECT request_id, account_id, report_id, day, requested_at, http_status, body, error
 FROM report_payloads

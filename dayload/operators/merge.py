@@ -211,7 +211,7 @@ def change_set(target: DataFrame, source: DataFrame, keys: Sequence[str], values
     return diff.select(*keys, "changed", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).drop("col")
 
 
-# Reference SQL (DuckDB dialect) over ``tickets`` (target) and
+# Equivalent SQL (DuckDB dialect) over ``tickets`` (target) and
 # ``ticket_staging`` (source), built from the ticket column list.
 
 def _ticket_sql():

@@ -179,7 +179,7 @@ def queue_moves(tickets: DataFrame) -> DataFrame:
     return per.filter(F.col("n_queues") >= 2)
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names.
+# Equivalent SQL (DuckDB dialect) over tables registered under their names.
 # Each states the result of the function above it with the same name.
 
 DAY_SUMMARY_SQL = """

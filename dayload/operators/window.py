@@ -28,7 +28,7 @@ def window_counts(events: DataFrame, start: dt.date, end: dt.date, ts_col: str =
     )
 
 
-# Reference SQL (DuckDB dialect): ``window_counts`` over the seven days
+# Equivalent SQL (DuckDB dialect): ``window_counts`` over the seven days
 # ending on 2025-10-30.
 WINDOW_COUNTS_SQL = """
 SELECT count(*) FILTER (WHERE CAST(data_hora AS DATE) BETWEEN DATE '2025-10-24' AND DATE '2025-10-30') AS n_deleted,

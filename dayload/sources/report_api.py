@@ -9,7 +9,7 @@ are recorded, not raised, so one bad day never stops the others.
 
 Fetching has effects outside Spark, so ``fetch_to_log`` writes the rows to
 the payload log at once and returns them read back: later steps never
-trigger a second round of requests.
+trigger a second set of requests.
 """
 
 from __future__ import annotations
