@@ -139,11 +139,13 @@ def run_reload(
         n_deleted = _count(table.read_parts(dropped)) if dropped else 0
         new_parts = list(kept)
         if mixed:
-            mixed_rows = table.read_parts(mixed)
-            kept_obs = Observation(f"{rules.name}_kept")
+            # Parts not split by date are filtered and rewritten split by
+            # date; both counts are observed during that one write.
+            all_obs, kept_obs = Observation(f"{rules.name}_mixed"), Observation(f"{rules.name}_kept")
+            mixed_rows = table.read_parts(mixed).observe(all_obs, F.count(F.lit(1)).alias("n"))
             kept_rows = delete_window(mixed_rows, start, end).observe(kept_obs, F.count(F.lit(1)).alias("n"))
             new_parts += table.write(kept_rows, partition=event_date(F.col("data_hora")))
-            n_deleted += _count(mixed_rows) - kept_obs.get["n"]
+            n_deleted += all_obs.get["n"] - kept_obs.get["n"]
 
         fresh_obs = Observation(f"{rules.name}_fresh")
         fresh = fresh_rows(classified, rules).observe(fresh_obs, F.count(F.lit(1)).alias("n"))
