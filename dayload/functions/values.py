@@ -26,7 +26,7 @@ def read_timestamp(text: Column) -> Column:
     """TIMESTAMP_NTZ from ``dd/MM/yyyy HH:mm:ss``; null if not a real time."""
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     made = F.call_function(
         "try_make_timestamp_ntz",
