@@ -27,7 +27,7 @@ from dayload.operators.latest import latest_requests
 from dayload.operators.window import delete_window, window_counts
 from dayload.plans import reload as RL
 from dayload.plans import upsert as UP
-from dayload.schemas import EVENT_NAMES, EVENT_SCHEMA, TICKET_KEYS, TICKET_NAMES, TICKET_SCHEMA, TICKET_VALUES
+from dayload.schemas import EVENT_NAMES, EVENT_SCHEMA, TICKET_KEYS, TICKET_SCHEMA, TICKET_VALUES
 from dayload.session import configure, new_workspace
 from dayload.sinks.positional import append_by_position
 from dayload.sinks.snapshots import SnapshotTable

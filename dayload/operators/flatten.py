@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dayload.functions.labels import label_to_name
 from dayload.functions.values import blank_to_null, read_timestamp
 from dayload.operators.classify import OK, field, ticket_values
-from dayload.schemas import EVENT_FIELDS, TICKET_NAMES
+from dayload.schemas import EVENT_FIELDS
 
 
 def ticket_rows(classified: DataFrame, *carry: str) -> DataFrame:

@@ -24,17 +24,15 @@ some run conflicts, the earliest such run is dropped and the fold repeated.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayload.functions.windows import event_date
-from dayload.operators.classify import OK, classify_events, classify_tickets
+from dayload.operators.classify import classify_events, classify_tickets
 from dayload.operators.flatten import event_rows, ticket_rows
 from dayload.operators.partitioning import spread
-from dayload.schemas import EVENT_NAMES, EVENT_REPORT, TICKET_NAMES, TICKET_REPORT, TICKET_SCHEMA, TICKET_VALUES
+from dayload.schemas import EVENT_NAMES, EVENT_REPORT, TICKET_NAMES, TICKET_REPORT, TICKET_SCHEMA
 
 RUN_WINDOW = {EVENT_REPORT: 7, TICKET_REPORT: 8}
 

@@ -1,7 +1,6 @@
 """Every job against its row-by-row model, on small tables and odd rows."""
 
 import collections
-import datetime as dt
 
 import pytest
 

@@ -2,13 +2,11 @@
 
 import collections
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import expected
 from dayload.operators.merge import case_and_trailing_space_insensitive, change_set, merge_actions, merge_counts
-from dayload.schemas import TICKET_NAMES
 
 DDL = "protocolo string, fila string, nota int"
 
