@@ -81,3 +81,19 @@ def test_fetch_to_log_records_every_outcome(spark, tmp_path):
         (1, "2024-01-03"): (404, None, "HTTPError: 404 Not Found"),
     }
     assert len({r.request_id for r in rows}) == 3
+
+
+def test_report_api_format_reads_one_partition_per_request(spark, tmp_path):
+    from dayload.session import new_workspace
+    from dayload.sources.report_source import load_to_log
+
+    folder = tmp_path / "recorded"
+    path = folder / "97" / "9"
+    os.makedirs(path)
+    (path / "2024-01-02.json").write_text(json.dumps({"status": 200, "body": '{"data": []}'}))
+    rows = load_to_log(
+        spark, new_workspace(spark, "source-test"),
+        accounts="9", reports="97,1", start="2024-01-01", end="2024-01-02", recorded=str(folder),
+    ).collect()
+    got = sorted((r.report_id, r.day.isoformat(), r.http_status) for r in rows)
+    assert got == [(1, "2024-01-01", 404), (1, "2024-01-02", 404), (97, "2024-01-01", 404), (97, "2024-01-02", 200)]
