@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dayload.operators.classify import OK, classify_events, classify_tickets, ticket_values
 from dayload.operators.flatten import event_values
+from dayload.operators.latest import request_order
 from dayload.schemas import EVENT_NAMES, EVENT_REPORT, PAYLOAD_SCHEMA, TICKET_NAMES, TICKET_REPORT
 
 VERSION_KEY = ["account_id", "day"]
@@ -107,9 +108,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
     The latest response is found on the narrow order columns and its rows
     are kept with a semi-join on request_id.
     """
-    winners = versions.groupBy(*VERSION_KEY).agg(
-        F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")
-    )
+    winners = versions.groupBy(*VERSION_KEY).agg(F.max_by("request_id", request_order()).alias("request_id"))
     rows = versions.filter(F.col("pos").isNotNull())
     return rows.join(winners.select("request_id"), "request_id", "left_semi")
 
