@@ -64,9 +64,12 @@ def event_field_order(classified: DataFrame, *carry: str) -> DataFrame:
     body is read again as ordered maps, since VARIANT keeps keys sorted.
     """
     ok = classified.filter(F.col("status") == OK)
-    data = F.from_json(F.col("body"), "map<string,string>")["data"]
+    top = F.from_json(F.col("body"), "map<string,string>")
+    # The last "data" entry wins if the document repeats the key.
+    data = F.element_at(F.filter(F.map_entries(top), lambda e: e["key"] == "data"), -1)["value"]
     as_object = F.from_json(data, EVENT_DOC)
-    as_list = F.try_element_at(F.from_json(data, f"array<{EVENT_DOC}>"), F.lit(1))
+    # Only the first element of a list counts; later ones may have any shape.
+    as_list = F.from_json(F.get_json_object(data, "$[0]"), EVENT_DOC)
     doc = F.coalesce(as_object, as_list)
     # A person key given twice keeps its first place and its last list, as
     # a JSON decoder reads it.

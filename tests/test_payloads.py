@@ -161,3 +161,15 @@ def test_repeated_keys_keep_last_value(spark):
     assert (r.pessoa, r.evento, r.motivo, r.data_hora) == ("Ana", "c", "m", None)
     (f,) = event_field_order(classified, "request_id").collect()
     assert f.fields == ["evento", "motivo", "pessoa", "data_consulta"]
+
+
+def test_field_order_reads_only_the_first_list_element(spark):
+    from dayload.operators.flatten import event_field_order
+
+    b = '{"data": [{"Ana": [{"Evento": "a", "Data/Hora": ""}]}, "not an object", 5], "data": [{"Bo": [{"Motivo": "m"}]}, 1]}'
+    df = spark.createDataFrame([(1, 7, 1, dt.date(2024, 1, 24), dt.datetime(2024, 1, 24, 6), 200, b, None)], PAYLOAD_SCHEMA)
+    classified = classify_events(df)
+    (r,) = event_rows(classified).collect()
+    assert (r.pessoa, r.motivo) == ("Bo", "m")
+    (f,) = event_field_order(classified, "request_id").collect()
+    assert f.fields == ["motivo", "pessoa", "data_consulta"]
