@@ -105,10 +105,6 @@ def fresh_rows(classified: DataFrame, rules: ReloadRules, *carry: str) -> DataFr
     return rows.select(*carry, *EVENT_NAMES)
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
 def run_reload(
     spark: SparkSession,
     payloads: DataFrame,
@@ -135,8 +131,9 @@ def run_reload(
         kept = [p for p in base.parts if p.dated and (p.day is None or not start <= p.day <= end)]
         mixed = [p for p in base.parts if not p.dated]
 
-        n_old = _count(table.read_parts(base.parts))
-        n_deleted = _count(table.read_parts(dropped)) if dropped else 0
+        # Row counts of Parquet parts come from their footers.
+        n_old = table.read_parts(base.parts).count()
+        n_deleted = table.read_parts(dropped).count() if dropped else 0
         new_parts = list(kept)
         if mixed:
             # Parts not split by date are filtered and rewritten split by
