@@ -110,3 +110,30 @@ def test_compaction_keeps_rows(spark, tables):
     assert len(after.parts) <= n_parts
     days = [p.day for p in after.parts if p.dated]
     assert len(days) == len(set(days))
+
+
+def test_month_reload_stopped_then_retried(spark, tables, monkeypatch):
+    workspace = new_workspace(spark, "restart-test")
+    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
+
+    real_write = SnapshotTable.write
+    calls = []
+
+    def stop_after_first_write(self, *args, **kwargs):
+        if calls:
+            raise Stop()
+        calls.append(1)
+        return real_write(self, *args, **kwargs)
+
+    monkeypatch.setattr(SnapshotTable, "write", stop_after_first_write)
+    with pytest.raises(Stop):
+        RL.run_reload(spark, payloads, table, AS_OF, RL.MONTH)
+    assert table.latest().id == "seed"
+    monkeypatch.setattr(SnapshotTable, "write", real_write)
+    for _ in range(2):
+        try:
+            RL.run_reload(spark, payloads, table, AS_OF, RL.MONTH)
+        except RL.LoadFailed:
+            pass
+    assert bag(table.read().collect()) == bag(expected.month_reload(tables))
