@@ -254,7 +254,30 @@ SELECT t.protocolo, t.fila, {changed} AS changed
 FROM tickets t JOIN ticket_staging s ON {match}
 WHERE {differs}
 """
-    return merge, inserts, change_set
+    counts = f"""
+WITH m AS ({merge})
+SELECT count(*) FILTER (WHERE action = 'insert') AS n_insert,
+       count(*) FILTER (WHERE action = 'update') AS n_update,
+       count(*) FILTER (WHERE action = 'unchanged') AS n_unchanged,
+       count(*) FILTER (WHERE action = 'retain') AS n_retain,
+       count(*) FILTER (WHERE action IN ('insert', 'update')) AS n_affected,
+       count(*) AS n_final
+FROM m HAVING count(*) > 0
+"""
+    conflicts = f"""
+WITH t AS (SELECT *, row_number() OVER () AS tid FROM tickets),
+d AS (
+  SELECT t.tid, t.protocolo, t.fila, count(*) FILTER (WHERE {differs}) AS n_diff
+  FROM t JOIN ticket_staging s ON {match}
+  GROUP BY t.tid, t.protocolo, t.fila
+),
+k AS (SELECT DISTINCT protocolo, fila FROM d WHERE n_diff >= 2)
+SELECT k.protocolo, k.fila,
+       (SELECT count(*) FROM tickets x WHERE x.protocolo = k.protocolo AND x.fila = k.fila) AS n_target,
+       (SELECT count(*) FROM ticket_staging x WHERE x.protocolo = k.protocolo AND x.fila = k.fila) AS n_source
+FROM k
+"""
+    return merge, inserts, change_set, counts, conflicts
 
 
-MERGE_SQL, INSERTS_SQL, CHANGE_SET_SQL = _ticket_sql()
+MERGE_SQL, INSERTS_SQL, CHANGE_SET_SQL, MERGE_COUNTS_SQL, MERGE_CONFLICTS_SQL = _ticket_sql()
