@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayload.llm import textbytes as tb
@@ -221,39 +221,48 @@ def _hits(texts: pa.Array, before: list[dict | None], known: Phrases) -> Iterato
             }
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", pass_chars: int = PASS_CHARS,
-) -> DataFrame:
-    """Search every whole document for the phrases of all benchmark items.
+def contamination(
+    text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", pass_chars: int = PASS_CHARS
+) -> Column:
+    """What every whole text has of the phrases of all benchmark items.
 
-    Words are runs of ASCII letters and digits and of any other non-ASCII
+    Words are runs of ASCII letters and digits and of any non-ASCII
     characters, with A-Z in lower case. A phrase is ``WINDOW`` words in a row
-    of an item, or all words of a shorter one. Returns one row per input row:
-    the id; ``n_words``; ``n_hit``, the words inside any occurrence; ``spans``,
-    the merged spans to remove as ``start`` and ``end`` in code points;
-    ``items``, the names of the items found, in order; and ``contaminated``,
-    true from one hit word in twenty. Null and empty texts have no words.
-    Items without text hold no phrase; those without a name count for hits
-    only. Repeated rows and items change nothing for the others; other input
-    columns are left out.
+    of an item, or all words of a shorter one. The struct has ``n_words``;
+    ``n_hit``, the words inside any occurrence; ``starts`` and ``ends``, the
+    merged spans of these in code points; and ``items``, the names of the items
+    found, in order. Null and empty texts have no words. Items without text
+    hold no phrase; those without a name count for hits only.
 
     Phrases go to the workers in passes of about ``pass_chars`` characters, so
     the benchmark may be larger than a worker's memory.
     """
-    benchmark = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    benchmark = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = total // pass_chars + 1
-    found = docs.select(F.col(id_col), F.col(text_col).alias("_text"), F.lit(None).cast(RESULT).alias("_found"))
+    found = F.lit(None).cast(RESULT)
     for k in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else benchmark
-        rows = part.collect()
-        found = found.withColumn("_found", _search(phrases([r["text"] for r in rows], [r["item"] for r in rows])))
-    spans = F.arrays_zip(F.col("_found.starts").alias("start"), F.col("_found.ends").alias("end"))
-    n_hit, n_words = F.col("_found.n_hit"), F.col("_found.n_words")
+        rows = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
+        found = _search(phrases([row["text"] for row in rows], [row["item"] for row in rows]))(text, found)
+    return found
+
+
+def contaminated(found: Column) -> Column:
+    """True if at least one word in twenty is inside an occurrence."""
+    return (found["n_hit"] > 0) & (20 * found["n_hit"] >= found["n_words"])
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Search every whole document for the phrases of a benchmark, as ``contamination`` does.
+
+    Returns one row per input row: the id, ``n_words``, ``n_hit``, ``spans``
+    (``start`` and ``end`` of what to remove), ``items`` and ``contaminated``.
+    Repeated rows are judged alike; other input columns are left out.
+    """
+    found = docs.select(F.col(id_col), contamination(F.col(text_col), benchmark, **options).alias("_f"))
+    spans = F.arrays_zip(F.col("_f.starts").alias("start"), F.col("_f.ends").alias("end"))
     return found.select(
-        id_col, n_words.alias("n_words"), n_hit.alias("n_hit"), spans.alias("spans"), F.col("_found.items").alias("items"),
-        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"),
+        id_col, "_f.n_words", "_f.n_hit", spans.alias("spans"), "_f.items", contaminated(F.col("_f")).alias("contaminated")
     )
 
 
@@ -265,4 +274,4 @@ def _search(known: Phrases):
     def searched(texts: pa.Array, before: pa.Array) -> pa.Array:
         return pa.array(_hits(texts, before.to_pylist(), known), kind)
 
-    return searched("_text", "_found")
+    return searched

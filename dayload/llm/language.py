@@ -129,7 +129,8 @@ def predict(text: Column | str, model: Centroids) -> Column:
             best = np.argmax(cosines, axis=1)
             languages += [model.languages[k] for k in best]
             scores.append(np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(np.float64))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64())], ["language", "score"])
+        columns = [pa.array(languages, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["language", "score"])
 
     text = F.col(text) if isinstance(text, str) else text
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
@@ -138,19 +139,19 @@ def predict(text: Column | str, model: Centroids) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), nearest(text)).otherwise(undetermined)
 
 
+def accepted(found: Column, model: Centroids) -> Column:
+    """False for undetermined texts and for those further from every centroid than the model allows."""
+    return (found["language"] != UNDETERMINED) & (found["score"] >= model.reject_below)
+
+
 def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``lang_pred``, ``score`` and ``accepted`` of every row.
 
-    ``accepted`` is false for undetermined texts and for those further from
-    every centroid than the model allows. Repeated rows are judged alike;
-    other input columns are left out.
+    Repeated rows are judged alike; other input columns are left out.
     """
     found = docs.select(F.col(id_col), predict(F.col(text_col), model).alias("_p"))
     return found.select(
-        id_col,
-        F.col("_p.language").alias("lang_pred"),
-        F.col("_p.score").alias("score"),
-        ((F.col("_p.language") != UNDETERMINED) & (F.col("_p.score") >= model.reject_below)).alias("accepted"),
+        id_col, F.col("_p.language").alias("lang_pred"), "_p.score", accepted(F.col("_p"), model).alias("accepted")
     )
 
 
