@@ -25,6 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     links = links.where(edges["a"].isNotNull() & edges["b"].isNotNull() & (F.col("node") != F.col("other"))).distinct()
+    links = written(links, "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))

@@ -19,9 +19,9 @@ from dayload.llm.components import components
 from dayload.llm.tables import written
 
 #: Shingles are counted in so many hash buckets, which tell the frequent ones from the rare.
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BUCKETS = 1 << 18
 #: Groups of shingles whose sizes bound the overlap of two documents.
-BINS = 32
+BINS = 128
 #: Rows whose shingles are held at once.
 ROWS = 1 << 11
 
@@ -103,7 +103,7 @@ def _signatures(text: Column, rule: Rule, counts: np.ndarray) -> Column:
             sizes = np.where(n > 0, n - (rule.percent * n + 99) // 100 + 1, 0)
             at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes[at].view(np.int64)))
-            group = np.repeat(np.arange(len(n)), n) * BINS + (hashes >> np.uint64(59)).astype(np.int64)
+            group = np.repeat(np.arange(len(n)), n) * BINS + (hashes >> np.uint64(57)).astype(np.int64)
             bins = pa.array(np.bincount(group, minlength=len(n) * BINS), pa.int32())
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(n, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()), prefix,
@@ -174,9 +174,9 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
     an id, is linked with nothing; rows that share an id count as one
     document. Other input columns are left out.
 
-    Pairs are tried in two steps. First each document meets, for every shingle
-    it shares, the document in which that shingle stands first; most large
-    groups are joined by that. Then all pairs that share a shingle and are not
+    Pairs are tried in two steps. First each document meets, for every rare
+    shingle it shares, the document that has the fewest rare shingles of its
+    own; most large groups are joined by that. Then all pairs that share a shingle and are not
     yet in one group are tried.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -190,17 +190,19 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
     same = written(usable.select("doc", "key").join(leaders, "key").select("doc", "leader"), "equal-sets")
     sets = usable.join(same.where("doc = leader").select("doc").distinct(), "doc", "left_semi")
 
-    index = sets.select("doc", "n", F.posexplode("prefix").alias("place", "token"))
+    index = sets.select("doc", "n", F.size("prefix").alias("size"), F.posexplode("prefix").alias("place", "token"))
     common = index.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1").select("token")
-    index = written(index.join(common, "token", "left_semi"), "prefix-index")
-    pivots = index.groupBy("token").agg(F.min(F.struct("place", "doc", "n")).alias("p")).select("token", "p.*")
+    index = index.join(common, "token", "left_semi")
+    # The original of a group of edited copies has the fewest shingles of its own.
+    own = index.groupBy("doc", "size").agg(F.count("*").alias("shared")).select("doc", (F.col("size") - F.col("shared")).alias("own"))
+    index = written(index.drop("size").join(own, "doc"), "prefix-index")
+    pivots = index.groupBy("token").agg(F.min(F.struct("own", "doc", "place", "n")).alias("p")).select("token", "p.*")
     met = index.alias("x").join(pivots.alias("y"), "token").where((F.col("x.doc") != F.col("y.doc")) & _possible(rule, "x", "y"))
     met = written(met.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct(), "first-pairs")
-    links = written(_verified(met, sets, docs, rule), "first-links")
-    grouped = components(links)
+    grouped = written(components(_verified(met, sets, docs, rule)), "groups")
 
     index = index.join(grouped.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    pivot_group = index.groupBy("token").agg(F.min(F.struct("place", "doc", "component")).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"))
+    pivot_group = index.groupBy("token").agg(F.min(F.struct("own", "doc", "component")).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_tokens = pivot_group.where("low < high").select("token", F.col("p.component").alias("main"))
     index = written(index.join(open_tokens, "token"), "open-index")
     x, y = index.where("component != main").alias("x"), index.alias("y")
