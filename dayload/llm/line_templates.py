@@ -24,34 +24,43 @@ MIN_CONSTANT, SIMILARITY = 5, 0.75
 FIELD = "<*>"
 
 
+# Words that hold a digit. Looked for at the start of words only, so that long words are read once.
+_NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+
+
 def _constant_enough(constant: Column, size: Column) -> Column:
     return (constant >= MIN_CONSTANT) & (constant >= SIMILARITY * size)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line of enough tokens: its document, place, tokens with numbers as fields, leaf and a hash."""
-    text = F.col(text_col)
-    # The generator gives tokens, not lines, so that each line is split once whatever is made of its tokens.
-    tokens = F.transform(F.split(text, "\n"), lambda line: F.array_remove(F.split(line, r"\s+"), ""))
-    lines = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(tokens).alias("place", "raw"))
-    lines = lines.where(F.size("raw") >= MIN_TOKENS)
-    masked = F.transform("raw", lambda token: F.when(token.rlike("[0-9]"), FIELD).otherwise(token))
-    lines = lines.withColumn("masked", F.when(F.exists("raw", lambda token: token.rlike("[0-9]")), masked))
-    constant = F.size(F.filter("masked", lambda token: token != FIELD))
-    lines = lines.withColumn(
-        "tokens", F.when(_constant_enough(constant, F.size("masked")), F.col("masked")).otherwise(F.col("raw"))
-    )
-    leaf = F.xxhash64(F.size("tokens"), *(F.get("tokens", k) for k in range(DEPTH)))
-    return lines.select("doc", "text_hash", "place", "tokens", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"))
+    """Every line of enough tokens: its document, place, text with numbers as fields, leaf and a hash.
+
+    Lines stay strings here, which is much faster than arrays of tokens.
+    """
+    text, line = F.col(text_col), F.col("line")
+    # Hashed before the lines are made; a generator's rows would otherwise each carry and hash the whole text.
+    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
+    lines = texts.select("doc", "text_hash", F.posexplode("lines").alias("place", "line"))
+    uneven = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.contains("\t") | line.contains("\r")
+    lines = lines.withColumn("line", F.when(uneven, F.trim(F.regexp_replace("line", r"\s+", " "))).otherwise(line))
+    size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    lines = lines.withColumn("size", size).where((F.col("size") >= MIN_TOKENS) & (line != ""))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace("line", _NUMBERED, FIELD)).otherwise(line)
+    lines = lines.withColumn("masked", masked)
+    fields = (F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(FIELD)))) / len(FIELD)
+    general = _constant_enough(F.col("size") - fields, F.col("size"))
+    lines = lines.withColumn("line", F.when(general, F.col("masked")).otherwise(line))
+    leaf = F.xxhash64("size", F.substring_index("line", " ", DEPTH))
+    return lines.select("doc", "text_hash", "place", "line", leaf.alias("leaf"), F.xxhash64("line").alias("line_hash"))
 
 
 def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """Lines whose template recurs although they don't: the line and the first document with the template."""
     rare = seen.where(F.col("n_docs") < MIN_DOCS)
     crowded = rare.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= MIN_DOCS).select("leaf")
-    texts = lines.join(crowded, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
-    spots = rare.join(texts, ["leaf", "line"]).select(
-        "leaf", "line", "n_docs", "first_doc", F.posexplode("tokens").alias("spot", "token")
+    texts = lines.join(crowded, "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line"))
+    spots = rare.join(texts, ["leaf", "line_hash"]).select(
+        "leaf", "line_hash", "n_docs", "first_doc", F.posexplode(F.split("line", " ")).alias("spot", "token")
     )
     spots = written(spots, "line-tokens")
     support = spots.groupBy("leaf", "spot", "token").agg(F.sum("n_docs").alias("support"))
@@ -59,7 +68,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
     fields = F.struct("spot", F.when(constant, F.col("token")).alias("token"))
     template = (
         spots.join(support, ["leaf", "spot", "token"])
-        .groupBy("leaf", "line")
+        .groupBy("leaf", "line_hash")
         .agg(
             F.any_value("n_docs").alias("n_docs"),
             F.any_value("first_doc").alias("first_doc"),
@@ -68,7 +77,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list(fields)).alias("fields"),
         )
         .where(_constant_enough(F.col("constant"), F.col("size")))
-        .select("leaf", "line", "n_docs", "first_doc", F.xxhash64("fields").alias("template"))
+        .select("leaf", "line_hash", "n_docs", "first_doc", F.xxhash64("fields").alias("template"))
     )
     template = written(template, "line-templates")
     recurring = (
@@ -76,7 +85,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
         .agg(F.sum("n_docs").alias("n"), F.min("first_doc").alias("keeper"))
         .where(F.col("n") >= MIN_DOCS)
     )
-    return template.join(recurring, ["leaf", "template"]).select("leaf", "line", "keeper")
+    return template.join(recurring, ["leaf", "template"]).select("leaf", "line_hash", "keeper")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,17 +98,17 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     as documents of their own and lose the same lines.
     """
     lines = _lines(docs, id_col, text_col)
-    spots = written(lines.drop("tokens"), "lines")
+    spots = written(lines.drop("line"), "lines")
     seen = written(
-        spots.dropDuplicates(["doc", "text_hash", "leaf", "line"])
-        .groupBy("leaf", "line")
+        spots.dropDuplicates(["doc", "text_hash", "leaf", "line_hash"])
+        .groupBy("leaf", "line_hash")
         .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc")),
         "distinct-lines",
     )
-    exact = seen.where(F.col("n_docs") >= MIN_DOCS).select("leaf", "line", F.col("first_doc").alias("keeper"))
+    exact = seen.where(F.col("n_docs") >= MIN_DOCS).select("leaf", "line_hash", F.col("first_doc").alias("keeper"))
     recurring = exact.unionByName(_generalised(lines, seen))
     dropped = (
-        spots.join(recurring, ["leaf", "line"])
+        spots.join(recurring, ["leaf", "line_hash"])
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash"))
         .agg(F.collect_set("place").alias("_places"))
