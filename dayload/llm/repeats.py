@@ -23,6 +23,8 @@ from dayload.llm.tables import written
 LENGTH, GRAM = 200, 48
 #: Chunks of one key that are searched together in one suffix array; keys with more text are counted string by string.
 GROUP_BYTES = 1 << 20
+#: Text that is worked on at once, where keys allow; small enough for a processor's cache.
+BATCH_BYTES = 1 << 17
 
 CHUNKS = "array<struct<key:bigint,chunk:bigint,again:boolean,start:bigint,end:bigint>>"
 SPANS = "struct<starts:array<bigint>,ends:array<bigint>>"
@@ -65,7 +67,7 @@ def _chunks(block: tb.Block) -> tuple[np.ndarray, ...]:
 
 def _chunked(texts: pa.Array) -> pa.Array:
     sizes, columns = [np.zeros(0, np.int64)], [[np.zeros(0, bool if k == 2 else np.int64)] for k in range(5)]
-    for block in tb.blocks(texts, 1 << 20):
+    for block in tb.blocks(texts, BATCH_BYTES):
         row, *found = _chunks(block)
         sizes.append(np.bincount(row, minlength=len(block.offsets) - 1))
         for column, values in zip(columns, found):
@@ -88,7 +90,7 @@ def suffix_array(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.nda
         words = (words << np.uint64(8)) | padded[k : k + size]
 
     def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         rank = np.zeros(size, np.int64)
         rank[order[1:]] = np.cumsum(keys[order][1:] != keys[order][:-1])
         return order, rank
@@ -178,7 +180,7 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            if held > GROUP_BYTES and row["key"] != waiting[-1]["key"]:
+            if held > BATCH_BYTES and row["key"] != waiting[-1]["key"]:
                 yield results()
                 waiting, held = [], 0
             waiting.append(row)
@@ -205,18 +207,18 @@ def _counted(contents: DataFrame) -> DataFrame:
     return found.select("key", "chunk", F.struct("starts", F.transform("starts", lambda x: x + LENGTH).alias("ends")).alias("spans"))
 
 
-def _removed(texts: pa.Array, chunks: pa.Array) -> pa.Array:
+def _removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
     found = []
-    for text, own in zip(texts.cast(pa.binary()), chunks):
+    starts, ends = (spans.values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "end"))
+    places = spans.offsets.to_numpy()
+    for row, text in enumerate(texts.cast(pa.binary())):
         text = np.frombuffer(text.as_py() or b"", np.uint8)
-        depth = np.zeros(len(text) + 1, np.int64)
-        for chunk in own.as_py() or ():
-            np.add.at(depth, np.array(chunk["spans"]["starts"], np.int64) + chunk["start"], 1)
-            np.add.at(depth, np.array(chunk["spans"]["ends"], np.int64) + chunk["start"], -1)
+        own = slice(places[row], places[row + 1])
+        depth = np.bincount(starts[own], minlength=len(text) + 1) - np.bincount(ends[own], minlength=len(text) + 1)
         flags = np.cumsum(depth)[:-1] > 0
-        spans = _spans(flags)
-        found.append({"n_bytes": len(text), "n_removed": int(flags.sum()), "n_spans": len(spans["starts"]),
-                      "kept_sha256": hashlib.sha256(text[~flags].tobytes()).hexdigest()} | spans)
+        runs = _spans(flags)
+        found.append({"n_bytes": len(text), "n_removed": int(flags.sum()), "n_spans": len(runs["starts"]),
+                      "kept_sha256": hashlib.sha256(text[~flags].tobytes()).hexdigest()} | runs)
     numbers = pa.list_(pa.int64())
     return pa.array(found, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                       ("kept_sha256", pa.string()), ("starts", numbers), ("ends", numbers)]))
@@ -258,8 +260,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = searched.unionByName(_counted(contents.where(F.col("bytes") > GROUP_BYTES)))
     found = written(found.where(F.size("spans.starts") > 0).unionByName(copied), "repeated-spans")
 
-    spans = chunks.join(found, ["key", "chunk"]).groupBy("of").agg(F.collect_set(F.struct("start", "spans")).alias("chunks"))
-    result = docs.join(spans, "of", "left").select("id", removed("text", "chunks").alias("r"))
+    inside = F.explode(F.arrays_zip(F.col("spans.starts").alias("from"), F.col("spans.ends").alias("to"))).alias("s")
+    span = F.struct((F.col("start") + F.col("s.from")).alias("start"), (F.col("start") + F.col("s.to")).alias("end"))
+    spans = chunks.join(found, ["key", "chunk"]).select("of", "start", inside).select("of", span.alias("span"))
+    spans = spans.groupBy("of").agg(F.collect_set("span").alias("spans"))
+    result = docs.join(spans, "of", "left").select("id", removed("text", F.coalesce("spans", F.array())).alias("r"))
     return result.select(
         F.col("id").alias(id_col), "r.n_bytes", "r.n_removed", "r.n_spans", "r.kept_sha256",
         F.arrays_zip(F.col("r.starts").alias("start"), F.col("r.ends").alias("end")).alias("spans"),
