@@ -1,6 +1,6 @@
 """JSON kinds and truthiness over VARIANT values.
 
-Bodies are parsed once with ``try_parse_json``; these helpers then inspect
+Bodies are parsed once with ``parse_wrapped``; these helpers then inspect
 the parsed value without re-parsing. Kinds are ``missing`` (SQL null, such
 as an absent key), ``null``, ``object``, ``array``, ``string``, ``number``
 and ``boolean``.
@@ -12,9 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(body: Column) -> Column:
-    """VARIANT of a JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(body)
+def parse_wrapped(body: Column) -> Column:
+    """A body parsed inside ``[[body], 1]``, for ``document`` to read.
+
+    The parser takes the first document of a text and ignores what follows;
+    inside the brackets, text after the document breaks them or adds elements.
+    """
+    return F.try_parse_json(F.concat(F.lit("[["), body, F.lit("\n],1]")))
+
+
+def document(wrapped: Column) -> Column:
+    """VARIANT of the one JSON document of a body; null when the body is anything else."""
+    whole = get(wrapped, "$[1]").isNotNull() & get(wrapped, "$[2]").isNull() & get(wrapped, "$[0][1]").isNull()
+    return F.when(whole, get(wrapped, "$[0][0]"))
 
 
 def get(v: Column, path: str) -> Column:

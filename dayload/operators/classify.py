@@ -78,7 +78,8 @@ def _parsed_stages() -> list[dict[str, Column]]:
     """Common first steps: fetch outcome, parsed body and the ``data`` value."""
     fetch_failed = F.col("error").isNotNull() | F.col("body").isNull()
     return [
-        {"_fetch_failed": fetch_failed, "_v": F.when(~fetch_failed, J.parse(F.col("body")))},
+        {"_fetch_failed": fetch_failed, "_wrapped": F.when(~fetch_failed, J.parse_wrapped(F.col("body")))},
+        {"_v": J.document(F.col("_wrapped"))},
         {"_doc_kind": J.kind(F.col("_v"))},
         {"_data": F.when(F.col("_doc_kind") == "object", J.get(F.col("_v"), "$.data"))},
         {"_data_kind": J.kind(F.col("_data"))},

@@ -30,7 +30,7 @@ import dataclasses
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayload.functions.windows import event_date, python_window
@@ -131,41 +131,32 @@ def run_reload(
         kept = [p for p in base.parts if p.dated and (p.day is None or not start <= p.day <= end)]
         mixed = [p for p in base.parts if not p.dated]
 
-        # Row counts of Parquet parts come from their footers.
-        n_old = table.read_parts(base.parts).count()
-        n_deleted = table.read_parts(dropped).count() if dropped else 0
-        new_parts = list(kept)
+        # All counts are taken from written Parquet parts, whose footers hold
+        # them; a window, a log or a table without rows needs no special case.
+        def size(parts) -> int:
+            return table.read_parts(parts).count()
+
+        n_old, n_deleted = size(base.parts), size(dropped)
         if mixed:
-            # Parts not split by date are filtered and rewritten split by
-            # date; both counts are observed during that one write.
-            all_obs, kept_obs = Observation(f"{rules.name}_mixed"), Observation(f"{rules.name}_kept")
-            mixed_rows = table.read_parts(mixed).observe(all_obs, F.count(F.lit(1)).alias("n"))
-            kept_rows = delete_window(mixed_rows, start, end).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-            new_parts += table.write(kept_rows, partition=event_date(F.col("data_hora")))
-            n_deleted += all_obs.get["n"] - kept_obs.get["n"]
-
-        fresh_obs = Observation(f"{rules.name}_fresh")
-        fresh = fresh_rows(classified, rules).observe(fresh_obs, F.count(F.lit(1)).alias("n"))
-        new_parts += table.write(fresh, partition=event_date(F.col("data_hora")))
-        n_loaded = fresh_obs.get["n"]
-
-        snapshot = table.commit(new_parts, run=run, base=base.id)
-
-        audit_obs = Observation(f"{rules.name}_audit")
-        audit = audit.observe(audit_obs, F.count_if(F.col("status") == "error").alias("n_failed"))
+            # Parts not split by date are filtered and rewritten split by date.
+            rest = table.write(delete_window(table.read_parts(mixed), start, end), partition=event_date(F.col("data_hora")))
+            n_deleted += size(mixed) - size(rest)
+            kept = kept + rest
+        fresh = table.write(fresh_rows(classified, rules), partition=event_date(F.col("data_hora")))
+        n_loaded = size(fresh)
+        snapshot = table.commit(kept + fresh, run=run, base=base.id)
+
         if audit_path:
             audit.write.parquet(audit_path)
-        else:
-            audit.write.format("noop").mode("overwrite").save()
-        n_failed = audit_obs.get["n_failed"]
-        if audit_path:
-            audit = spark.read.parquet(audit_path)
-        report = failed_days(audit)
+            audit = spark.read.schema(audit.schema).parquet(audit_path)
+        # One row for each account that failed, with its days.
+        failures = failed_days(audit).orderBy("account_id").collect()
+        n_failed = sum(row["n_failed"] for row in failures)
         result = ReloadResult(
             snapshot.id, audit_path, n_old, n_deleted, n_loaded, n_old - n_deleted + n_loaded, n_failed
         )
-        if n_failed:
-            raise LoadFailed(failure_message(report.orderBy("account_id").take(20)), result)
+        if failures:
+            raise LoadFailed(failure_message(failures), result)
         return result
     finally:
         classified.unpersist()

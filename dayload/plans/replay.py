@@ -155,7 +155,7 @@ def _fold_key(failed: frozenset):
     return fold
 
 
-def replay_upserts(payloads: DataFrame, tickets: DataFrame, max_failed_runs: int = 50) -> DataFrame:
+def replay_upserts(payloads: DataFrame, tickets: DataFrame) -> DataFrame:
     """The ticket table after the daily ticket job of every run date."""
     runs = run_dates(payloads)
     activity = request_activity(payloads, TICKET_REPORT, runs)
@@ -178,8 +178,6 @@ def replay_upserts(payloads: DataFrame, tickets: DataFrame, max_failed_runs: int
                 break
             folded.unpersist()
             failed = failed | {first_conflict}
-            if len(failed) > max_failed_runs:
-                raise RuntimeError(f"more than {max_failed_runs} replayed runs fail their merge")
         keyed = folded.filter(F.col("kind") == "row").select(
             *TICKET_NAMES, F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
         ).drop("_copy")

@@ -194,7 +194,9 @@ class SnapshotTable:
         Each reload adds parts for the dates its fresh rows fall on outside
         its window (rows without a date, events after midnight); compaction
         keeps the number of folders a reader lists proportional to the
-        number of dates. Other parts are reused as they are.
+        number of dates. Other parts are reused as they are. The snapshot
+        keeps the run that made the table's content and that run's base, so a
+        retry of the run still starts from where it first did.
         """
         current = self.latest()
         per_day: dict = {}
@@ -206,4 +208,4 @@ class SnapshotTable:
             return current
         rest = [p for p in current.parts if p not in crowded]
         rewritten = self.write(self.read_parts(crowded), partition=partition)
-        return self.commit(rest + rewritten, run="compact", base=current.id)
+        return self.commit(rest + rewritten, run=current.run, base=current.base)

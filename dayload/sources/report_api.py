@@ -61,7 +61,7 @@ class HttpTransport:
 
     def __call__(self, params: dict) -> tuple[int, str]:
         url = f"{self.base_url}?{urllib.parse.urlencode(params)}"
-        req = urllib.request.Request(url, headers={"Authorization": f"Basic {self.credentials}"})
+        req = urllib.request.Request(url, headers={"Authorization": f"Basic {self.credentials}", "Accept": "application/json"})
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dayload.functions import jsonkind as J
 from dayload.functions.labels import label_to_name, label_to_name_py
 from dayload.functions.windows import calendar_month, day_spine, python_window, request_date, trailing_7, trailing_8
 from dayload.operators.window import delete_window, window_counts
@@ -81,3 +82,12 @@ def test_window_delete_bounds(spark):
     assert sorted(str(r[0]) for r in kept) == sorted(["2024-01-23 23:59:59.999999", "2024-01-31 00:00:00", "None"])
     c = window_counts(df, dt.date(2024, 1, 24), dt.date(2024, 1, 30)).first()
     assert (c.n_deleted, c.n_kept) == (2, 3)
+
+
+def test_document_takes_one_whole_json_text(spark):
+    # Bodies made up for this test.
+    whole = ['{"a": 1}', " [1, 2] ", "[]", '"x"', "0", '{"data": null}']
+    broken = ['{"a": 1}<html>', '{"a": 1} {"a": 2}', "1, 2", "1] , [2", "", " ", "[1", "nothing"]
+    bodies = spark.createDataFrame([(b,) for b in whole + broken], "body string")
+    found = bodies.select("body", J.parse_wrapped(F.col("body")).alias("w")).select("body", J.document(F.col("w")).isNotNull().alias("ok"))
+    assert {r["body"] for r in found.collect() if r["ok"]} == set(whole)

@@ -32,6 +32,7 @@ def test_http_transport_ok_error_and_timeout(monkeypatch):
     seen = {}
 
     def ok(req, timeout):
+        assert req.headers["Accept"] == "application/json"
         seen["url"], seen["auth"], seen["timeout"] = req.full_url, req.headers["Authorization"], timeout
         return FakeResponse(b'{"data": []}')
 

@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import expected
+from dayload.functions.windows import event_date
 from dayload.plans import reload as RL
 from dayload.plans import upsert as UP
 from dayload.schemas import EVENT_SCHEMA, TICKET_SCHEMA
@@ -137,3 +140,39 @@ def test_month_reload_stopped_then_retried(spark, tables, monkeypatch):
         except RL.LoadFailed:
             pass
     assert bag(table.read().collect()) == bag(expected.month_reload(tables))
+
+
+@pytest.mark.parametrize("rules", [RL.ROLLING, RL.MONTH])
+@pytest.mark.parametrize("seeded", [True, False])
+@pytest.mark.parametrize("case", ["all failed", "no request"])
+def test_reload_without_good_days(spark, tables, rules, seeded, case):
+    workspace = new_workspace(spark, "restart-test")
+    seed = f"{tables}/person_events.parquet" if seeded else None
+    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=seed)
+    before = table.read().count()
+    payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
+    if case == "all failed":
+        # Failures made up for this test, for thirty accounts.
+        payloads = payloads.withColumns({"error": F.lit("timeout"), "body": F.lit(None).cast("string")})
+        payloads = payloads.withColumn("account_id", F.explode(F.sequence(F.lit(1), F.lit(30)).cast("array<bigint>")))
+    else:
+        payloads = payloads.where("day < date'2025-09-15'")
+    with pytest.raises(RL.LoadFailed) as failed:
+        RL.run_reload(spark, payloads, table, AS_OF, rules, audit_path=f"{workspace}/audit")
+    result = failed.value.result
+    assert table.latest().id == result.snapshot_id
+    assert (result.n_old, result.n_loaded, result.n_final) == (before, 0, table.read().count())
+    assert spark.read.parquet(result.audit_path).where("status = 'error'").count() == result.n_failed > 0
+    if case == "all failed":
+        assert all(f"account {k}:" in str(failed.value) for k in range(1, 31))
+
+
+def test_retry_after_compaction(spark, tables):
+    workspace = new_workspace(spark, "restart-test")
+    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
+    for _ in range(2):
+        with pytest.raises(RL.LoadFailed):
+            RL.run_reload(spark, payloads, table, AS_OF, RL.ROLLING)
+        table.compact(event_date(F.col("data_hora")))
+    assert bag(table.read().collect()) == bag(expected.rolling_reload(tables))
