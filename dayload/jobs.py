@@ -386,7 +386,9 @@ def _upsert(spark, tables_dir, as_of, attempts=1):
             break
         except UP.MergeConflict as err:
             last = err
-    return tickets, staging, result, last
+    if result is None:
+        raise last
+    return tickets, result
 
 
 def ticket_staging_load(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -399,13 +401,13 @@ def ticket_staging_load(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 
 def ticket_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the eight-day window and upsert it into the ticket table; return the table."""
-    tickets, _, _, _ = _upsert(spark, tables_dir, as_of)
+    tickets, _ = _upsert(spark, tables_dir, as_of)
     return tickets.read()
 
 
 def ticket_upsert_restart(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The ticket job started again from the beginning after a failed attempt."""
-    tickets, _, _, _ = _upsert(spark, tables_dir, as_of, attempts=2)
+    tickets, _ = _upsert(spark, tables_dir, as_of, attempts=2)
     return tickets.read()
 
 
@@ -414,7 +416,7 @@ def ticket_upsert_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 
 
 def ticket_upsert_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    _, _, result, _ = _upsert(spark, tables_dir, as_of)
+    _, result = _upsert(spark, tables_dir, as_of)
     ddl = "n_staged bigint, " + COUNTS_DDL
     if result is None:
         return _empty(spark, ddl)
