@@ -202,9 +202,12 @@ def _counted(contents: DataFrame) -> DataFrame:
     strings = contents.select("key", "chunk", "content", F.explode(F.sequence(F.lit(1), F.length("content") - LENGTH + 1)).alias("at"))
     strings = strings.select("key", "chunk", (F.col("at") - 1).cast("bigint").alias("at"), F.unhex(F.md5(F.expr(f"substring(content, at, {LENGTH})"))).alias("string"))
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    starts = F.sort_array(F.collect_list("at"))
-    found = strings.join(twice, "string").groupBy("key", "chunk").agg(starts.alias("starts"))
-    return found.select("key", "chunk", F.struct("starts", F.transform("starts", lambda x: x + LENGTH).alias("ends")).alias("spans"))
+    places = F.sort_array(F.collect_list("at"))
+    found = strings.join(twice, "string").groupBy("key", "chunk").agg(places.alias("places"))
+    # Strings that overlap or touch make one span.
+    opens = F.filter("places", lambda at, i: F.coalesce(at - F.get("places", i - 1) > LENGTH, F.lit(True)))
+    closes = F.filter("places", lambda at, i: F.coalesce(F.get("places", i + 1) - at > LENGTH, F.lit(True)))
+    return found.select("key", "chunk", F.struct(opens.alias("starts"), F.transform(closes, lambda at: at + LENGTH).alias("ends")).alias("spans"))
 
 
 def _removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
