@@ -17,6 +17,8 @@ TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\
 # Integers come as JSON integers or as optionally signed digit strings.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+DURATION_PATTERN = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+
 
 def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
@@ -41,6 +43,15 @@ def read_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def read_duration(text: Column) -> Column:
+    """Seconds of a duration ``HH:MM:SS``; null for any other text."""
+
+    def part(pos: int) -> Column:
+        return F.substring(text, pos, 2).try_cast("bigint")
+
+    return F.when(text.rlike(DURATION_PATTERN), 3600 * part(1) + 60 * part(4) + part(7))
+
+
 def read_value(text: Column, data_type: T.DataType) -> Column:
     """Read a text value as ``data_type``; empty text reads as null."""
     text = blank_to_null(text)

@@ -23,15 +23,21 @@ from dayload.operators import reports as R
 from dayload.operators.audit import accounts, failed_days, status_counts
 from dayload.operators.flatten import event_field_order as _field_order
 from dayload.operators.flatten import event_rows, ticket_rows
+from dayload.operators.history import late_changes, ticket_versions
 from dayload.operators.latest import latest_requests
+from dayload.operators.reconcile import reconcile_days
+from dayload.operators.service import agent_days, queue_service
 from dayload.operators.window import delete_window, window_counts
 from dayload.plans import reload as RL
+from dayload.plans import repair
 from dayload.plans import upsert as UP
-from dayload.schemas import EVENT_NAMES, EVENT_SCHEMA, TICKET_KEYS, TICKET_SCHEMA, TICKET_VALUES
+from dayload.schemas import (
+    ACCOUNT_EVENT_SCHEMA, EVENT_NAMES, EVENT_REPORT, EVENT_SCHEMA, TICKET_KEYS, TICKET_NAMES, TICKET_SCHEMA, TICKET_VALUES,
+)
 from dayload.session import configure, new_workspace
 from dayload.sinks.positional import append_by_position
 from dayload.sinks.snapshots import SnapshotTable
-from dayload.sources.payloads import read_events, read_payloads, read_tickets
+from dayload.sources.payloads import read_events, read_payloads, read_tickets, read_with_schema
 
 DEFAULT_AS_OF = dt.date(2025, 10, 30)
 # Payload files a stream picks up in the tables folder.
@@ -290,6 +296,30 @@ def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dedup_rows(_events(spark, tables_dir))
 
 
+def _account_events(spark, tables_dir):
+    return read_with_schema(spark, _path(tables_dir, "account_events"), ACCOUNT_EVENT_SCHEMA)
+
+
+def agent_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working day of each agent: first login, last logout, pauses and finished services."""
+    return agent_days(_account_events(spark, tables_dir))
+
+
+def event_day_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day, how the latest response and the shared event table differ."""
+    latest = latest_requests(_payloads(spark, tables_dir).filter(F.col("report_id") == EVENT_REPORT))
+    return reconcile_days(R.event_status(latest), _account_events(spark, tables_dir))
+
+
+def event_day_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the account-days that lack events of their latest response; return the shared event table."""
+    workspace = new_workspace(spark, "event_day_repair")
+    seed = _path(tables_dir, "account_events")
+    table = SnapshotTable(spark, f"{workspace}/account_events", ACCOUNT_EVENT_SCHEMA, seed=seed)
+    repair.repair_days(_payloads(spark, tables_dir), table, f"{workspace}/report")
+    return table.read()
+
+
 # -- ticket table reports and merge ----------------------------------------------
 
 def _tickets(spark, tables_dir):
@@ -312,6 +342,27 @@ def ticket_queue_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.queue_moves(_tickets(spark, tables_dir))
 
 
+def queue_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, waiting and response times and ratings per queue and day."""
+    return queue_service(_tickets(spark, tables_dir))
+
+
+def _ticket_versions(spark, tables_dir):
+    path = new_workspace(spark, "ticket_history") + "/versions"
+    ticket_versions(R.ticket_status(_payloads(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of every ticket with the time in which it held; return the history."""
+    return _ticket_versions(spark, tables_dir).select(*TICKET_NAMES, "valid_from", "valid_to")
+
+
+def ticket_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the requested day tickets still appear or change."""
+    return late_changes(_ticket_versions(spark, tables_dir))
+
+
 def ticket_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.inserts(_tickets(spark, tables_dir), _staging(spark, tables_dir), TICKET_KEYS)
 

@@ -78,6 +78,9 @@ EVENT_COLUMNS: list[tuple[str, T.DataType]] = EVENT_FIELDS + [
 EVENT_NAMES = [name for name, _ in EVENT_COLUMNS]
 EVENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_COLUMNS])
 
+# The event table that all accounts share.
+ACCOUNT_EVENT_SCHEMA = T.StructType([T.StructField("account_id", T.LongType()), *EVENT_SCHEMA.fields])
+
 
 def schema_ddl(columns: list[tuple[str, T.DataType]]) -> str:
     return ", ".join(f"`{n}` {t.simpleString()}" for n, t in columns)

@@ -94,12 +94,18 @@ def ticket_versions(payloads: DataFrame) -> DataFrame:
     return rows.select(*base, F.col("pos").cast("int"), *ticket_values(F.col("r")))
 
 
+def _new_responses(spark: SparkSession, source: str, report: int, file_pattern: str | None) -> DataFrame:
+    """The responses of a report, each once, however often it is delivered."""
+    stream = read_payload_stream(spark, source, file_pattern).filter(F.col("report_id") == report)
+    return stream.dropDuplicates(["request_id"])
+
+
 def stream_event_versions(spark: SparkSession, source: str, output: str, checkpoint: str, file_pattern: str | None = None) -> None:
-    _run(event_versions(read_payload_stream(spark, source, file_pattern)), output, checkpoint)
+    _run(event_versions(_new_responses(spark, source, EVENT_REPORT, file_pattern)), output, checkpoint)
 
 
 def stream_ticket_versions(spark: SparkSession, source: str, output: str, checkpoint: str, file_pattern: str | None = None) -> None:
-    _run(ticket_versions(read_payload_stream(spark, source, file_pattern)), output, checkpoint)
+    _run(ticket_versions(_new_responses(spark, source, TICKET_REPORT, file_pattern)), output, checkpoint)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:

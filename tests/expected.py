@@ -615,3 +615,58 @@ def event_field_order_drift(f):
                 removed = [x for x in dict.fromkeys(pf) if x not in fields]
                 out.append((a, d, pd_, added, removed, fields))
     return out
+
+
+def _versions(f):
+    """(requested day, version row) of every ticket version, tickets in any order."""
+    requests = {r["request_id"]: r for r in load(f, "report_payloads")}
+    states = collections.defaultdict(dict)
+    key = [TICKET_NAMES.index(k) for k in KEYS]
+    for row in sorted(ticket_records(f), key=lambda r: r[:2]):
+        request, ticket = requests[row[0]], tuple(row[2:][k] for k in key)
+        if None not in ticket:
+            states[ticket][request["requested_at"]] = (request["day"], tuple(row[2:]))
+    for held in states.values():
+        found = []
+        for at in sorted(held):
+            if not found or found[-1][2] != held[at][1]:
+                found.append((at, *held[at]))
+        for i, (at, day, row) in enumerate(found):
+            yield day, i == 0, (*row, at, found[i + 1][0] if i + 1 < len(found) else None)
+
+
+def ticket_history(f):
+    return [row for _, _, row in _versions(f)]
+
+
+def ticket_late_changes(f):
+    count = collections.defaultdict(lambda: [0, 0])
+    for day, first, row in _versions(f):
+        count[(row[-2].date() - day).days][0 if first else 1] += 1
+    return [(lag, *n) for lag, n in count.items()]
+
+
+def _account_days(f):
+    """Events sent and held by account and day, and the status of each day's latest response."""
+    status = {r[0]: r[3] for r in event_payload_status(f)}
+    found = {(r["account_id"], r["day"]): status[r["request_id"]] for r in latest(load(f, "report_payloads")).values() if r["report_id"] == 1}
+    sent, held = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
+    for row in event_backfill(f):
+        sent[row[0], row[-1]][tuple(row)] += 1
+    for r in load(f, "account_events"):
+        held[r["account_id"], r["data_consulta"]][(r["account_id"], *(r[c] for c in EVENT_NAMES))] += 1
+    return found, sent, held
+
+
+def event_day_reconcile(f):
+    found, sent, held = _account_days(f)
+    return [
+        (*k, found.get(k, "error"), sent[k].total(), held[k].total(), (sent[k] - held[k]).total(), (held[k] - sent[k]).total())
+        for k in found.keys() | held.keys()
+    ]
+
+
+def event_day_repair(f):
+    _, sent, held = _account_days(f)
+    days_ = sent.keys() | held.keys()
+    return [row for k in days_ for row in (sent[k] if sent[k] - held[k] else held[k]).elements()]

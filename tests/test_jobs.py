@@ -21,7 +21,7 @@ EXACT = [
     "ticket_merge_counts", "ticket_change_set", "ticket_inserts", "ticket_merge_conflicts",
     "ticket_staging_append", "ticket_upsert", "ticket_upsert_restart", "ticket_upsert_counts",
     "event_replay", "ticket_replay", "event_stream_reload", "ticket_stream_stage",
-    "event_field_order_drift",
+    "event_field_order_drift", "ticket_history", "ticket_late_changes", "event_day_reconcile", "event_day_repair",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from dayload import jobs
-from dayload.operators import latest, merge, reports, window
+from dayload.operators import latest, merge, reports, service, window
 
 SQL = {
     "event_day_summary": reports.DAY_SUMMARY_SQL,
@@ -25,8 +25,10 @@ SQL = {
     "ticket_change_set": merge.CHANGE_SET_SQL,
     "ticket_merge_counts": merge.MERGE_COUNTS_SQL,
     "ticket_merge_conflicts": merge.MERGE_CONFLICTS_SQL,
+    "queue_service_report": service.QUEUE_SERVICE_SQL,
+    "agent_day_report": service.AGENT_DAYS_SQL,
 }
-TABLES = ["report_payloads", "tickets", "ticket_staging", "person_events"]
+TABLES = ["report_payloads", "tickets", "ticket_staging", "person_events", "account_events"]
 
 
 def duck(folder, sql):

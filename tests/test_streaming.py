@@ -16,14 +16,14 @@ from dayload.streaming.upsert import stream_ticket_upsert
 
 def split_log(data_dir, folder, parts, hold_last=False):
     """Write the payload log as ``parts`` files, the last one repeating a few
-    rows of the first (a redelivery). With ``hold_last`` the last file is
+    rows of the first and many of its own (redeliveries of old and of current responses). With ``hold_last`` the last file is
     returned unwritten, to arrive later."""
     table = pq.read_table(f"{data_dir}/sf0.001/report_payloads.parquet")
     n = table.num_rows
     os.makedirs(folder)
     step = (n + parts - 1) // parts
     chunks = [table.slice(i * step, step) for i in range(parts)]
-    chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(0, 5)])
+    chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(0, 5), chunks[-1].slice(step // 2)])
     for i, chunk in enumerate(chunks[:-1] if hold_last else chunks):
         pq.write_table(chunk, f"{folder}/payloads-{i}.parquet")
     return table, chunks[-1]
