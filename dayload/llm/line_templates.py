@@ -97,8 +97,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of that name. Null and empty texts stay as they are; repeated rows count
     as documents of their own and lose the same lines.
     """
-    lines = _lines(docs, id_col, text_col)
-    spots = written(lines.drop("line"), "lines")
+    lines = written(_lines(docs, id_col, text_col), "lines")
+    spots = lines.drop("line")
     seen = written(
         spots.dropDuplicates(["doc", "text_hash", "leaf", "line_hash"])
         .groupBy("leaf", "line_hash")
