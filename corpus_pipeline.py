@@ -19,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents in one of the languages that the labelled ones are in; those without letters go."""
     ship_package(spark)
     model = language.fit(docs)
-    return docs.where(language.accepted(language.predict("text", model), model))
+    return docs.where(language.accepted(language.predict("text", model)))
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

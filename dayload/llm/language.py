@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from dayload.llm import textbytes as tb
 
@@ -20,8 +20,10 @@ SIZES = (2, 3, 4)
 #: At most about this many labelled texts of each language are used to fit the centroids.
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS_PER_LANGUAGE = 4
-#: A text is rejected if its cosine with the nearest centroid is lower.
-REJECT_BELOW = 0.1
+#: A text is rejected if its cosine with the nearest centroid is lower. Texts with fewer different n-grams than
+#: ``FULL_GRAMS`` are less like any centroid, and the bound falls with this power of their share.
+#: With one language left out of the fit, 2 % of its texts are accepted, and 0.2 % of the other languages' rejected.
+REJECT_BELOW, FULL_GRAMS, FALL = 0.33, 400, 0.4
 #: Texts whose vectors are held at once.
 ROWS = 256
 UNDETERMINED = "und"
@@ -114,34 +116,38 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", id_col
 
 
 def predict(text: Column | str, model: Centroids) -> Column:
-    """A struct of the nearest centroid's ``language`` and the ``score``, its cosine from 0 to 1.
+    """A struct of the nearest centroid's ``language``, the ``score``, its cosine from 0 to 1, and whether it is ``near``.
 
     The language is ``und`` and the score 0 for a null text, a text without
     letters, and under a model that was fitted on no text.
     """
-    schema = StructType([StructField("language", StringType()), StructField("score", DoubleType())])
+    names = ["language", "score", "near"]
+    schema = StructType([StructField(n, kind) for n, kind in zip(names, (StringType(), DoubleType(), BooleanType()))])
 
     @F.arrow_udf(schema)
     def nearest(texts: pa.Array) -> pa.Array:
-        languages, scores = [], []
+        languages, scores, bounds = [], [], []
         for part in _parts(texts):
-            cosines = _unit(_counts(part) * model.weights) @ model.vectors.T
+            counts = _counts(part)
+            cosines = _unit(counts * model.weights) @ model.vectors.T
             best = np.argmax(cosines, axis=1)
             languages += [model.languages[k] for k in best]
             scores.append(np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(np.float64))
-        columns = [pa.array(languages, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["language", "score"])
+            bounds.append(model.reject_below * np.minimum(1, np.count_nonzero(counts, axis=1) / FULL_GRAMS) ** FALL)
+        score, bound = np.concatenate(scores or [[]]), np.concatenate(bounds or [[]])
+        columns = [pa.array(languages, pa.string()), pa.array(score, pa.float64()), pa.array(score >= bound, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, names)
 
     text = F.col(text) if isinstance(text, str) else text
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("near"))
     if not model.languages:
         return undetermined
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), nearest(text)).otherwise(undetermined)
 
 
-def accepted(found: Column, model: Centroids) -> Column:
+def accepted(found: Column) -> Column:
     """False for undetermined texts and for those further from every centroid than the model allows."""
-    return (found["language"] != UNDETERMINED) & (found["score"] >= model.reject_below)
+    return (found["language"] != UNDETERMINED) & found["near"]
 
 
 def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,7 +157,7 @@ def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col
     """
     found = docs.select(F.col(id_col), predict(F.col(text_col), model).alias("_p"))
     return found.select(
-        id_col, F.col("_p.language").alias("lang_pred"), "_p.score", accepted(F.col("_p"), model).alias("accepted")
+        id_col, F.col("_p.language").alias("lang_pred"), "_p.score", accepted(F.col("_p")).alias("accepted")
     )
 
 

@@ -62,7 +62,7 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~language.held_out() & F.col("doc_id").isNotNull()))
     found = docs.select(language.held_out().alias("held_out"), "doc_id", language.predict("text", model).alias("p"))
     return found.select(
-        "doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score", language.accepted(F.col("p"), model).alias("accepted")
+        "doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score", language.accepted(F.col("p")).alias("accepted")
     )
 
 

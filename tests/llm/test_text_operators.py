@@ -155,6 +155,15 @@ def test_language_on_held_out_documents(documents, odd_rows):
     assert {r["lang_pred"] for r in rows(language.identify(odd_rows, nothing))} == {"und"}
 
 
+def test_texts_in_an_unlearned_language_are_rejected(documents):
+    model = language.fit(documents.where("lang <> 'de'"))
+    found = {r["doc_id"]: r["accepted"] for r in rows(language.identify(documents, model))}
+    labels = {r["doc_id"]: r["lang"] for r in rows(documents)}
+    other = [found[doc] for doc, label in labels.items() if label == "de"]
+    known = [found[doc] for doc, label in labels.items() if label != "de"]
+    assert other and sum(other) <= 0.1 * len(other) and sum(known) >= 0.95 * len(known)
+
+
 def test_pieces_restore_every_text(table):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for row in rows(pieces.tokenize(table, vocabulary)):
