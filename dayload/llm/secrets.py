@@ -25,8 +25,8 @@ MIN_ASSIGN, MIN_ACCESS, MIN_HEX = 12, 18, 16
 #: Order of kinds that start at one place. ``tagged`` spans come from the random field alone.
 KINDS = ("assign", "access", "hex", "tagged")
 
-#: Texts that the model is fitted on, at most, and the longest that may be among them.
-SAMPLE_TEXTS, SAMPLE_CHARS = 3000, 20_000
+#: Texts with and without a pattern match that the model is fitted on, at most, and how much of each is used.
+SAMPLE_MATCHED, SAMPLE_OTHERS, SAMPLE_CHARS = 500, 2500, 20_000
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 #: Words that announce a secret.
 NAMES = ("password", "passwd", "pwd", "pass", "secret", "token", "apikey", "api_key", "api-key", "key", "access_key",
@@ -237,10 +237,27 @@ def train(texts: list[str], steps: int = 150, width: int = 48, rate: float = 0.1
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field | None:
-    """Fit the field on at most ``SAMPLE_TEXTS`` texts, chosen by a hash of the id."""
-    usable = docs.where(F.length(text_col) <= SAMPLE_CHARS)
-    rows = usable.orderBy(F.xxhash64(id_col, F.lit("secrets")), text_col).select(text_col).limit(SAMPLE_TEXTS).collect()
-    return train([row[0] for row in rows])
+    """Fit the field on a bounded sample, chosen by a hash of the id; None if no text of ``docs`` has a pattern match.
+
+    All texts are searched for matches, as these are the examples and may be
+    rare. Of a long text the part around its first match is used.
+    """
+
+    @F.arrow_udf("int")
+    def first_match(texts: pa.Array) -> pa.Array:
+        return pa.array([own[0][0] if own else None for own in scan(texts.to_pylist(), None)], pa.int32())
+
+    order = [F.xxhash64(id_col, F.lit("secrets")), F.xxhash64(text_col)]
+    texts = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"), F.struct(*order).alias("rank"))
+    start = F.greatest(F.lit(1), F.col("at") - SAMPLE_CHARS // 2)
+    part = F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("part")
+    found = texts.withColumn("at", first_match("text")).where("at is not null").select("rank", part)
+    matched = found.orderBy("rank").limit(SAMPLE_MATCHED).collect()
+    if not matched:
+        return None
+    others = texts.select("rank", F.substring("text", 1, SAMPLE_CHARS).alias("part")).orderBy("rank").limit(SAMPLE_OTHERS)
+    others = others.where(first_match("part").isNull()).collect()
+    return train([row["part"] for row in matched + others])
 
 
 def _tagged_spans(field: Field, block: tb.Block, chars: np.ndarray) -> Iterator[tuple[int, int, int]]:

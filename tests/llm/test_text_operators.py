@@ -76,6 +76,14 @@ def test_random_field_finds_secrets_without_a_pattern():
     assert [(text[start:end]) for start, kind, end in spans if kind == 3] == [hidden]
 
 
+def test_random_field_learns_from_rare_matches(spark, monkeypatch):
+    # Credentials made up for this test: one long text of many has them.
+    monkeypatch.setattr(secrets, "SAMPLE_OTHERS", 20)
+    texts = [f"plain words of text {i}" for i in range(400)] + ["some words\n" * 3000 + "password = q8Zr5Tn2Lw9Xc4Vb\n" * 5]
+    assert secrets.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")) is not None
+    assert secrets.fit(spark.createDataFrame(list(enumerate(texts[:400])), "doc_id bigint, text string")) is None
+
+
 def test_contamination(table, spark):
     # Item texts made up for this test: short, shared, null and wordless ones, and one without a name.
     items = [(1, "a b"), (2, "A B"), (3, None), (4, "--"), (None, "c"), (5, "word " * 20), (6, "the of and in")]
