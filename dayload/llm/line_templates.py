@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from dayload.llm.tables import written
 
-#: A template recurs if so many documents have it.
+#: A template or a short line recurs if so many documents have it.
 MIN_DOCS = 3
+#: Lines of so many bytes hardly agree by chance: they recur from two documents on if they agree in full.
+LONG_BYTES, MIN_COPIES = 100, 2
 #: Shorter lines are left alone.
 MIN_TOKENS = 3
 #: First tokens that lead to a leaf.
@@ -35,6 +37,8 @@ def _constant_enough(constant: Column, size: Column) -> Column:
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line of enough tokens: its document, place, text with numbers as fields, leaf and a hash.
 
+    ``enough`` is the number of documents from which on the line recurs. Long
+    lines with numbers as fields have a ``copy_hash`` of their full text too.
     Lines stay strings here, which is much faster than arrays of tokens.
     """
     text, line = F.col(text_col), F.col("line")
@@ -49,9 +53,14 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lines = lines.withColumn("masked", masked)
     fields = (F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(FIELD)))) / len(FIELD)
     general = _constant_enough(F.col("size") - fields, F.col("size"))
+    long, altered = F.octet_length("line") >= LONG_BYTES, general & (F.col("masked") != line)
+    lines = lines.withColumn("copy_hash", F.when(long & altered, F.xxhash64("line")))
+    lines = lines.withColumn("enough", F.when(long & ~altered, MIN_COPIES).otherwise(MIN_DOCS))
     lines = lines.withColumn("line", F.when(general, F.col("masked")).otherwise(line))
     leaf = F.xxhash64("size", F.substring_index("line", " ", DEPTH))
-    return lines.select("doc", "text_hash", "place", "line", leaf.alias("leaf"), F.xxhash64("line").alias("line_hash"))
+    return lines.select(
+        "doc", "text_hash", "place", "line", leaf.alias("leaf"), F.xxhash64("line").alias("line_hash"), "enough", "copy_hash"
+    )
 
 
 def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
@@ -91,6 +100,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop the lines whose template at least ``MIN_DOCS`` documents have; the first document keeps its own.
 
+    Long lines are dropped from the second document on that has them word for word.
     The first document is the one of the smallest id, so that a text that was
     copied many times stays once. Returns all rows and columns of ``docs``
     with the remaining text, and ``n_dropped_lines``, which replaces a column
@@ -102,13 +112,23 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     seen = written(
         spots.dropDuplicates(["doc", "text_hash", "leaf", "line_hash"])
         .groupBy("leaf", "line_hash")
-        .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc")),
+        .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"), F.max("enough").alias("enough")),
         "distinct-lines",
     )
-    exact = seen.where(F.col("n_docs") >= MIN_DOCS).select("leaf", "line_hash", F.col("first_doc").alias("keeper"))
+    exact = seen.where(F.col("n_docs") >= F.col("enough")).select("leaf", "line_hash", F.col("first_doc").alias("keeper"))
     recurring = exact.unionByName(_generalised(lines, seen))
+    numbered = spots.where(F.col("copy_hash").isNotNull())
+    copies = (
+        numbered.dropDuplicates(["doc", "text_hash", "copy_hash"])
+        .groupBy("copy_hash")
+        .agg(F.count("*").alias("n_docs"), F.min("doc").alias("keeper"))
+        .where(F.col("n_docs") >= MIN_COPIES)
+    )
+    columns = ["doc", "text_hash", "place", "keeper"]
     dropped = (
         spots.join(recurring, ["leaf", "line_hash"])
+        .select(columns)
+        .unionByName(numbered.join(copies, "copy_hash").select(columns))
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash"))
         .agg(F.collect_set("place").alias("_places"))

@@ -206,6 +206,22 @@ def test_recurring_lines(spark, odd_rows):
     assert line_templates.drop_recurring_lines(odd_rows.limit(0)).count() == 0
 
 
+def without_recurring_lines(spark, texts):
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return [r["text"] for r in sorted(rows(found), key=lambda r: r["doc_id"])]
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    # Lines made up for this test.
+    plain = "the keeper of the old lighthouse wrote down every ship that passed the northern cape before the winter storms"
+    dated = "in 1871 the keeper of the old lighthouse wrote down 212 ships that passed the northern cape before the storms"
+    short = "back to the top"
+    found = without_recurring_lines(spark, [f"{plain}\n{dated}\n{short}", f"{plain}\n{dated}\n{short}", dated.replace("212", "340")])
+    assert found[0] == f"{plain}\n{dated}\n{short}" and found[1] == short
+    assert without_recurring_lines(spark, [dated, dated, "other"]) == [dated, "", "other"]
+    assert without_recurring_lines(spark, [dated, dated.replace("212", "340")]) == [dated, dated.replace("212", "340")]
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "", "no scheme", "HTTP://Sub.EXAMPLE.org/es/a?x", "http://example.org/en/12#t", "http://a.org", "http://x.com/de/1",
             "http://x.com/fr/1", "http://notorg/x", "http://x.com?q=/de/", "http://b.net/" + "y" * 3000]
