@@ -1,9 +1,9 @@
 """Line deduplication with a template tree: lines that recur across documents but for some fields are dropped.
 
 A line belongs to a leaf of the tree by its number of tokens and its first
-tokens. Within a leaf, a token that several documents have at the same place
-is constant and any other is a variable field. Lines that agree in all constant
-tokens have one template. Everything runs as DataFrame expressions and joins.
+tokens. Within a leaf, the tokens of a line that most documents have at the same
+place are constant and the others are variable fields. Lines that agree in all
+constant tokens have one template. Everything runs as DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -64,29 +64,39 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """Lines whose template recurs although they don't: the line and the first document with the template."""
-    rare = seen.where(F.col("n_docs") < MIN_DOCS)
-    crowded = rare.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= MIN_DOCS).select("leaf")
+    """Lines with a recurring template: the line and the first document with the template.
+
+    Constant are the tokens that most documents have at their places, as many
+    as a template needs. The values of a field are rarer than the words around
+    it, however many documents have one of them.
+    """
+    crowded = seen.groupBy("leaf").agg(F.sum("n_docs").alias("n"), F.count("*").alias("n_lines"))
+    crowded = crowded.where((F.col("n") >= MIN_DOCS) & (F.col("n_lines") > 1)).select("leaf")
     texts = lines.join(crowded, "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line"))
-    spots = rare.join(texts, ["leaf", "line_hash"]).select(
+    spots = seen.join(texts, ["leaf", "line_hash"]).select(
         "leaf", "line_hash", "n_docs", "first_doc", F.posexplode(F.split("line", " ")).alias("spot", "token")
     )
     spots = written(spots, "line-tokens")
     support = spots.groupBy("leaf", "spot", "token").agg(F.sum("n_docs").alias("support"))
-    constant = (F.col("support") >= MIN_DOCS) & (F.col("token") != FIELD)
-    fields = F.struct("spot", F.when(constant, F.col("token")).alias("token"))
+    support = support.withColumn("support", F.when(F.col("token") != FIELD, F.col("support")).otherwise(0))
+    supports = F.sort_array(F.transform("tokens", lambda t: t["support"]), asc=False)
+    usual = F.get(supports, F.ceil(SIMILARITY * F.size("tokens")).cast("int") - 1)
+    constant = F.transform(
+        F.filter("tokens", lambda t: t["support"] >= F.col("usual")), lambda t: F.struct(t["spot"], t["token"])
+    )
     template = (
         spots.join(support, ["leaf", "spot", "token"])
         .groupBy("leaf", "line_hash")
         .agg(
             F.any_value("n_docs").alias("n_docs"),
             F.any_value("first_doc").alias("first_doc"),
-            F.count_if(constant).alias("constant"),
-            F.count("*").alias("size"),
-            F.array_sort(F.collect_list(fields)).alias("fields"),
+            F.sort_array(F.collect_list(F.struct("spot", "token", "support"))).alias("tokens"),
         )
-        .where(_constant_enough(F.col("constant"), F.col("size")))
-        .select("leaf", "line_hash", "n_docs", "first_doc", F.xxhash64("fields").alias("template"))
+        .withColumn("usual", usual)
+        .where(F.col("usual") >= MIN_DOCS)
+        .withColumn("constant", constant)
+        .where(_constant_enough(F.size("constant"), F.size("tokens")))
+        .select("leaf", "line_hash", "n_docs", "first_doc", F.xxhash64("constant").alias("template"))
     )
     template = written(template, "line-templates")
     recurring = (
@@ -116,7 +126,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "distinct-lines",
     )
     exact = seen.where(F.col("n_docs") >= F.col("enough")).select("leaf", "line_hash", F.col("first_doc").alias("keeper"))
-    recurring = exact.unionByName(_generalised(lines, seen))
+    general = _generalised(lines, seen)
+    recurring = general.unionByName(exact.join(general, ["leaf", "line_hash"], "left_anti"))
     numbered = spots.where(F.col("copy_hash").isNotNull())
     copies = (
         numbered.dropDuplicates(["doc", "text_hash", "copy_hash"])

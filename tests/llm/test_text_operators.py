@@ -222,6 +222,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert without_recurring_lines(spark, [dated, dated.replace("212", "340")]) == [dated, dated.replace("212", "340")]
 
 
+def test_frequent_variants_share_a_template(spark):
+    # Lines made up for this test: some names stand in many documents, one in a single document.
+    names = ["ann"] * 4 + ["bob"] * 5 + ["cat"]
+    found = without_recurring_lines(spark, [f"connection from {name} was closed by the remote host" for name in names])
+    assert found == ["connection from ann was closed by the remote host"] + [""] * 9
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "", "no scheme", "HTTP://Sub.EXAMPLE.org/es/a?x", "http://example.org/en/12#t", "http://a.org", "http://x.com/de/1",
             "http://x.com/fr/1", "http://notorg/x", "http://x.com?q=/de/", "http://b.net/" + "y" * 3000]
