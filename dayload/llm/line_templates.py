@@ -17,8 +17,8 @@ from dayload.llm.tables import written
 MIN_DOCS = 3
 #: Lines of so many bytes hardly agree by chance: they recur from two documents on if they agree in full.
 LONG_BYTES, MIN_COPIES = 100, 2
-#: Shorter lines are left alone.
-MIN_TOKENS = 3
+#: Lines with both fewer tokens and fewer bytes are left alone. Scripts without spaces have few tokens, but 3 bytes a letter.
+MIN_TOKENS, MIN_BYTES = 3, 30
 #: First tokens that lead to a leaf.
 DEPTH = 2
 #: A line with variable fields needs so many constant tokens, and this share of them, to count as a template.
@@ -35,7 +35,7 @@ def _constant_enough(constant: Column, size: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line of enough tokens: its document, place, text with numbers as fields, leaf and a hash.
+    """Every line that is not too short: its document, place, text with numbers as fields, leaf and a hash.
 
     ``enough`` is the number of documents from which on the line recurs. Long
     lines with numbers as fields have a ``copy_hash`` of their full text too.
@@ -48,7 +48,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     uneven = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.contains("\t") | line.contains("\r")
     lines = lines.withColumn("line", F.when(uneven, F.trim(F.regexp_replace("line", r"\s+", " "))).otherwise(line))
     size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    lines = lines.withColumn("size", size).where((F.col("size") >= MIN_TOKENS) & (line != ""))
+    enough = (F.col("size") >= MIN_TOKENS) | (F.octet_length("line") >= MIN_BYTES)
+    lines = lines.withColumn("size", size).where(enough & (line != ""))
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace("line", _NUMBERED, FIELD)).otherwise(line)
     lines = lines.withColumn("masked", masked)
     fields = (F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(FIELD)))) / len(FIELD)

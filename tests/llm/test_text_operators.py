@@ -229,6 +229,13 @@ def test_frequent_variants_share_a_template(spark):
     assert found == ["connection from ann was closed by the remote host"] + [""] * 9
 
 
+def test_lines_without_spaces_recur(spark):
+    # Lines made up for this test.
+    notice, title = "版权所有，未经许可不得转载本网站内容。", "目录"
+    found = without_recurring_lines(spark, [f"{notice}\n{title}\n第{i}页" for i in "一二三"])
+    assert found == [f"{notice}\n{title}\n第一页", f"{title}\n第二页", f"{title}\n第三页"]
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "", "no scheme", "HTTP://Sub.EXAMPLE.org/es/a?x", "http://example.org/en/12#t", "http://a.org", "http://x.com/de/1",
             "http://x.com/fr/1", "http://notorg/x", "http://x.com?q=/de/", "http://b.net/" + "y" * 3000]
