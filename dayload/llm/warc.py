@@ -7,6 +7,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ _BREAKS = re.compile(
     re.I,
 )
 _TAGS = re.compile(r"""<[a-z/!?](?:(?:[^<>"']|"[^"<]*"|'[^'<]*')*+>|[^<>]*>?)""", re.I)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _BLANKS, _LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")
 
 
@@ -46,6 +48,46 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, fields, body
 
 
+def _joined(data: bytes) -> bytes:
+    """The content of a chunked body; a body that was stored without its chunk sizes stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) or data
+
+
+def _inflated(data: bytes) -> bytes:
+    """The content of a gzip, zlib or bare deflate stream; other data stays as it is."""
+    for bits in (47, -15):
+        parts, rest = [], data
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if parts:
+            return b"".join(parts)
+    return data
+
+
+def content(fields: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without the chunks and the compression that the headers name."""
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = [c.strip().lower() for name, value in fields if name.lower() == header for c in value.split(",")]
+        for coding in reversed(codings):
+            if coding == "chunked":
+                body = _joined(body)
+            elif coding in ("gzip", "x-gzip", "deflate"):
+                body = _inflated(body)
+    return body
+
+
 def digest(data: bytes) -> str:
     """A SHA-1 digest written as web archives do."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -79,10 +121,11 @@ def derive(source: str | None, uri: str | None, date: str | None, block: bytes |
     source = source or f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'{uri} {date} {digest(block)}')}>"
     uri = uri and re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", uri)
     charset = next((m[1] for k, v in fields if k.lower() == "content-type" and (m := re.search(r"charset=[\"']?([\w-]+)", v))), "utf-8")
+    page = content(fields, body)
     try:
-        markup = body.decode(charset, "replace")
+        markup = page.decode(charset, "replace")
     except LookupError:
-        markup = body.decode("utf-8", "replace")
+        markup = page.decode("utf-8", "replace")
     about = [("source-status", status), ("source-payload-digest", payload), ("source-payload-length", len(body))]
     about += [(f"source-header-{name.lower()}", value) for name, value in fields if name]
     metadata = "".join(f"{k}: {v}\r\n" for k, v in about)

@@ -1,8 +1,10 @@
 """The text operators against plain Python models, on small tables and on rows made up here."""
 
+import gzip
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -272,3 +274,17 @@ def test_warc_derivatives(spark):
     for record in found:
         assert f"Content-Length: {len(record['block'].encode())}\r\n" in record["header"] and record["header"].endswith("\r\n\r\n")
         assert record["block_digest"] == warc.digest(record["block"].encode())
+
+
+def test_encoded_responses_give_their_text():
+    # Responses made up for this test.
+    page = b"<p>One</p><p>two</p>"
+    packed = gzip.compress(page)
+    chunked = b"5;a=b\r\n" + packed[:5] + b"\r\n%X\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n\r\n"
+    for head, body in [
+        ("Content-Encoding: gzip", packed), ("content-encoding: deflate", zlib.compress(page)), ("Content-Encoding: gzip", page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15)), ("Transfer-Encoding: chunked", page),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked),
+    ]:
+        _, text = warc.derive("<urn:uuid:1>", None, None, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+        assert text["block"] == "One\ntwo" and text["source_digest"] == warc.digest(body)
