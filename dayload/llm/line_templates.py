@@ -80,8 +80,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
     spots = written(spots, "line-tokens")
     support = spots.groupBy("leaf", "spot", "token").agg(F.sum("n_docs").alias("support"))
     support = support.withColumn("support", F.when(F.col("token") != FIELD, F.col("support")).otherwise(0))
-    supports = F.sort_array(F.transform("tokens", lambda t: t["support"]), asc=False)
-    usual = F.get(supports, F.ceil(SIMILARITY * F.size("tokens")).cast("int") - 1)
+    usual = F.get("tokens", F.ceil(SIMILARITY * F.size("tokens")).cast("int") - 1)["support"]
     constant = F.transform(
         F.filter("tokens", lambda t: t["support"] >= F.col("usual")), lambda t: F.struct(t["spot"], t["token"])
     )
@@ -91,7 +90,7 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
         .agg(
             F.any_value("n_docs").alias("n_docs"),
             F.any_value("first_doc").alias("first_doc"),
-            F.sort_array(F.collect_list(F.struct("spot", "token", "support"))).alias("tokens"),
+            F.sort_array(F.collect_list(F.struct("support", "spot", "token")), asc=False).alias("tokens"),
         )
         .withColumn("usual", usual)
         .where(F.col("usual") >= MIN_DOCS)
