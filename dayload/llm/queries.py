@@ -8,10 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayload.llm import decontaminate, language, line_templates, pieces, repeats, repetition, secrets, shingle_join, url_filter
+from dayload.llm import (
+    decontaminate,
+    language,
+    line_templates,
+    periodic_runs,
+    pieces,
+    repeats,
+    repetition,
+    secrets,
+    shingle_join,
+    token_alignment,
+    token_counts,
+    url_filter,
+)
 from dayload.session import ship_package
 
 
@@ -20,9 +33,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _digest(text: Column) -> Column:
+    """Lower-case hexadecimal SHA-256 of a text in UTF-8."""
+    return F.sha2(text.cast("binary"), 256)
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary() -> pieces.Vocabulary:
     """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
-    return pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
 
 
 def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +100,34 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.find_contamination(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
-    names = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    names = _digest(F.array_join("items", ","))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), names.alias("items_sha256"), "contaminated", "spans"
     )
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """Of every document in ``docs`` the longest repetition, and digests of all periodic runs and of the text without them."""
+    ship_package(docs.sparkSession)
+    found = periodic_runs.find_periodic_runs(docs).withColumn("_top", periodic_runs.longest_repetition(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "_top.*",
+        F.expr("1000 * _top.length div _top.period").alias("exponent_milli"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 1024."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and a digest of the groups they form."""
+    files = token_alignment.Files(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), files, describe=_digest)
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -27,11 +27,6 @@ def texts_of(frame):
     return [(row["doc_id"], row["text"]) for row in frame.select("doc_id", "text").collect()]
 
 
-@pytest.fixture(params=["documents", "odd_rows", "empty"])
-def table(request, documents, odd_rows):
-    return {"documents": documents, "odd_rows": odd_rows, "empty": odd_rows.limit(0)}[request.param]
-
-
 def assert_same(found, expected):
     key = lambda row: repr(row)
     assert sorted(found, key=key) == sorted(expected, key=key)
