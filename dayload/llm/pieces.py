@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A worker remembers the encoding of at most this many distinct words, each of at most ``WORD_CHARS`` characters.
-REMEMBERED_WORDS, WORD_CHARS = 400_000, 64
+#: A worker remembers the encodings of at most so many distinct words, each of at most ``WORD_CHARS`` characters: about 40 MB.
+REMEMBERED_WORDS, WORD_CHARS = 200_000, 32
 #: What decoding gives for an unknown piece.
 UNKNOWN_TEXT = " \u2047 "
 
@@ -72,6 +72,7 @@ class Encoder:
         self.automaton.make_automaton()
         # A character without a piece costs more than any piece.
         self.fallback = min((vocabulary.scores[i] for i, _ in used), default=0.0) - 10.0
+        self.letters = {piece for _, piece in used if len(piece) == 1}
         # Unless a piece goes on after a word's end, words can be encoded one by one.
         self.parts = re.compile(" *[^ ]+| +" if not any(re.search("[^ ] ", p) for _, p in used) else "(?s:.+)")
         self.known: dict[str, bytes] = {}
@@ -84,6 +85,27 @@ class Encoder:
         the best score of that position; the scores of earlier ones are final.
         """
         best, last = [0.0] + [-math.inf] * len(text), [(1, -1)] * (len(text) + 1)
+        if self.letters.issuperset(text):  # the piece of a single character beats having none
+            for end, (length, score, piece) in self.automaton.iter(text):
+                score += best[end + 1 - length]
+                if score > best[end + 1]:
+                    best[end + 1], last[end + 1] = score, (length, piece)
+        else:
+            self._relax(text, best, last)
+        ids, at = [], len(text)
+        while at:
+            length, piece = last[at]
+            if piece >= 0:
+                ids.append(piece)
+            elif self.vocabulary.byte_ids:
+                ids += [self.vocabulary.byte_ids[b] for b in reversed(text[at - 1].encode())]
+            elif not ids or ids[-1] != self.vocabulary.unknown_id:  # neighbours share one unknown piece
+                ids.append(self.vocabulary.unknown_id)
+            at -= length
+        return ids[::-1]
+
+    def _relax(self, text: str, best: list[float], last: list[tuple[int, int]]) -> None:
+        """As above, for texts with characters that have no piece."""
         settled = 0
 
         def settle(position: int) -> None:
@@ -99,17 +121,6 @@ class Encoder:
             if score > best[end + 1]:
                 best[end + 1], last[end + 1] = score, (length, piece)
         settle(len(text))
-        ids, at = [], len(text)
-        while at:
-            length, piece = last[at]
-            if piece >= 0:
-                ids.append(piece)
-            elif self.vocabulary.byte_ids:
-                ids += [self.vocabulary.byte_ids[b] for b in reversed(text[at - 1].encode())]
-            elif not ids or ids[-1] != self.vocabulary.unknown_id:  # neighbours share one unknown piece
-                ids.append(self.vocabulary.unknown_id)
-            at -= length
-        return ids[::-1]
 
     def remember(self, part: str) -> bytes:
         ids = np.array(self.segment(part), np.int32).tobytes()
@@ -127,6 +138,20 @@ class Encoder:
         return b"".join([known.get(part) or self.remember(part) for part in self.parts.findall(" " + text)])
 
 
+    def decode(self, ids: bytes) -> str:
+        """The text of the ids, without the space that encoding puts first. Ids outside the vocabulary decode to nothing."""
+        texts = self.vocabulary.texts
+        whole = b"".join([texts[i] for i in memoryview(ids).cast("i") if 0 <= i < len(texts)])
+        return whole.removeprefix(b" ").decode(errors="replace")
+
+
+def _id_lists(found: list[bytes | None]) -> pa.Array:
+    """Piece ids as an array of lists; none where there are none."""
+    sizes = np.cumsum([0] + [len(ids or b"") // 4 for ids in found])
+    ids = pa.array(np.frombuffer(b"".join([ids or b"" for ids in found]), np.int32))
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids, mask=pa.array([ids is None for ids in found], pa.bool_()))
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """An array of piece ids for each whole text: the segmentation of the highest total score.
 
@@ -139,12 +164,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            found = [None if t is None else encoder.encode(t) for t in texts.to_pylist()]
-            sizes = np.cumsum([0] + [len(ids or b"") // 4 for ids in found])
-            ids = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
-            yield pa.ListArray.from_arrays(
-                pa.array(sizes, pa.int32()), ids, mask=pa.array([ids is None for ids in found], pa.bool_())
-            )
+            yield _id_lists([None if t is None else encoder.encode(t) for t in texts.to_pylist()])
 
     return encoded(text)
 
@@ -154,16 +174,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = dict(enumerate(vocabulary.texts))
+        encoder = Encoder(vocabulary)
         for arrays in batches:
-            values = arrays.values.to_numpy(zero_copy_only=False)
-            starts = arrays.offsets.to_numpy()
-            found = []
-            for i, valid in enumerate(arrays.is_valid().to_pylist()):
-                own = values[starts[i] : starts[i + 1]].tolist()
-                whole = b"".join([texts.get(k, b"") for k in own]) if valid else b""
-                found.append(whole.removeprefix(b" ").decode(errors="replace") if valid else None)
-            yield pa.array(found, pa.string())
+            own = (ids.as_py() for ids in arrays)
+            yield pa.array([None if i is None else encoder.decode(np.array(i, np.int32).tobytes()) for i in own], pa.string())
 
     return decoded(ids)
 
@@ -175,10 +189,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", te
     if decoding gives exactly the text back. A null text has null in all three.
     Repeated rows are encoded alike; other input columns are left out.
     """
-    encoded = docs.select(F.col(id_col), F.col(text_col).alias("_text"), encode(F.col(text_col), vocabulary).alias("token_ids"))
-    return encoded.select(
-        id_col,
-        "token_ids",
-        F.when(F.col("token_ids").isNotNull(), F.size("token_ids")).alias("n_tokens"),
-        (decode(F.col("token_ids"), vocabulary) == F.col("_text")).alias("restored"),
-    )
+
+    @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            ids, restored = [], []
+            for text in texts:
+                text = text.as_py()
+                ids.append(None if text is None else encoder.encode(text))
+                restored.append(None if text is None else encoder.decode(ids[-1]) == text)
+            yield pa.StructArray.from_arrays([_id_lists(ids), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
+
+    found = docs.select(F.col(id_col), both_ways(F.col(text_col)).alias("_t"))
+    size = F.when(F.col("_t.token_ids").isNotNull(), F.size("_t.token_ids"))
+    return found.select(id_col, "_t.token_ids", size.alias("n_tokens"), "_t.restored")

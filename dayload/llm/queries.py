@@ -25,11 +25,11 @@ from dayload.llm import (
     token_counts,
     url_filter,
 )
-from dayload.session import ship_package
+from dayload.llm.tables import prepare
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -108,7 +108,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def periodic_text(docs: DataFrame) -> DataFrame:
     """Of every document in ``docs`` the longest repetition, and digests of all periodic runs and of the text without them."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     found = periodic_runs.find_periodic_runs(docs).withColumn("_top", periodic_runs.longest_repetition(F.col("runs")))
     lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
     return found.select(

@@ -20,8 +20,10 @@ from dayload.llm.tables import written
 
 #: Shingles are counted in so many hash buckets, which tell the frequent ones from the rare.
 FREQUENCY_BUCKETS = 1 << 18
-#: Groups of shingles whose sizes bound the overlap of two documents.
-BINS = 128
+#: 64-bit numbers of a sketch, whose bits tell whether a document has an odd number of the shingles that fall on them.
+SKETCH = 8
+#: Documents of more shingles also have a wide sketch, of at least a bit for each.
+WIDE_FROM = 512
 #: Rows whose shingles are held at once.
 ROWS = 1 << 11
 
@@ -82,12 +84,19 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return found
 
 
+def _wide_sketch(hashes: np.ndarray) -> np.ndarray:
+    """As ``SKETCH``, with as many bits as the next power of two."""
+    bits = 1 << (len(hashes) - 1).bit_length()
+    odd = np.bincount((hashes >> np.uint64(16)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _signatures(text: Column, rule: Rule, counts: np.ndarray) -> Column:
-    """Number of shingles, a key that equal sets share, the rare first shingles, and the sizes of shingle groups."""
+    """Number of shingles, a key that equal sets share, the rare first shingles, and a sketch of all."""
     level = np.floor(6 * np.log2(counts + 1)).astype(np.uint64)  # below 2**9
-    kind = pa.struct([("n", pa.int64()), ("key", pa.binary()), ("prefix", pa.list_(pa.int64())), ("bins", pa.list_(pa.int32()))])
+    kind = pa.struct([("n", pa.int64()), ("key", pa.binary()), ("prefix", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("wide", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n:bigint,key:binary,prefix:array<bigint>,bins:array<int>>")
+    @F.arrow_udf("struct<n:bigint,key:binary,prefix:array<bigint>,sketch:array<bigint>,wide:array<bigint>>")
     def signed(column: pa.Array) -> pa.Array:
         parts = []
         for (texts,) in _slices(column):
@@ -103,11 +112,13 @@ def _signatures(text: Column, rule: Rule, counts: np.ndarray) -> Column:
             sizes = np.where(n > 0, n - (rule.percent * n + 99) // 100 + 1, 0)
             at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes[at].view(np.int64)))
-            group = np.repeat(np.arange(len(n)), n) * BINS + (hashes >> np.uint64(57)).astype(np.int64)
-            bins = pa.array(np.bincount(group, minlength=len(n) * BINS), pa.int32())
+            bit = np.repeat(np.arange(len(n)), n) * (64 * SKETCH) + (hashes >> np.uint64(32)).astype(np.int64) % (64 * SKETCH)
+            odd = np.bincount(bit, minlength=len(n) * 64 * SKETCH) & 1
+            sketch = pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64))
+            wide = [_wide_sketch(hashes[ends[i] - n[i] : ends[i]]) if n[i] > WIDE_FROM else None for i in range(len(n))]
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(n, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()), prefix,
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * BINS, pa.int32()), bins)], fields=list(kind)))
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * SKETCH, pa.int32()), sketch), pa.array(wide, pa.list_(pa.int64()))], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return signed(text)
@@ -136,19 +147,37 @@ def _needed(rule: Rule, n: Column, m: Column) -> Column:
 
 
 def _possible(rule: Rule, a: str, b: str) -> Column:
-    """Length and positional filters for two index rows that share a shingle."""
-    n, m, i, j = (F.col(f"{side}.{c}") for c in ("n", "place") for side in (a, b))
+    """Length and positional filters for two index rows that share a shingle. ``a`` and ``b`` are patterns of their column names."""
+    n, m, i, j = (F.col(side.format(c)) for c in ("n", "place") for side in (a, b))
     return (100 * F.least(n, m) >= rule.percent * F.greatest(n, m)) & (F.least(n - i, m - j) >= _needed(rule, n, m))
 
 
+def _close(rule: Rule, a: str, b: str) -> Column:
+    """Suffix filter for two rows with ``n`` and ``sketch``; ``a`` and ``b`` are patterns of their column names.
+
+    A shingle that only one document has changes one bit, so the sketches of
+    linked documents differ in no more bits than the documents in shingles.
+    """
+    n, m, x, y = (F.col(side.format(c)) for c in ("n", "sketch") for side in (a, b))
+    differing = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return differing <= n + m - 2 * _needed(rule, n, m)
+
+
+def _close_in_wide(rule: Rule) -> Column:
+    """The same filter with wide sketches. The halves of a sketch, laid over each other, are the sketch of half the size."""
+    x, y = F.col("wide_a"), F.col("wide_b")
+    over = lambda left, right: F.zip_with(left, right, lambda i, j: i.bitwiseXOR(j))
+    fit = lambda one, other: F.when(F.size(one) > F.size(other), over(F.slice(one, 1, F.size(other)), F.slice(one, F.size(other) + 1, F.size(other)))).otherwise(one)
+    differing = F.aggregate(over(fit(x, y), fit(y, x)), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    return F.coalesce(differing <= F.col("n_a") + F.col("n_b") - 2 * _needed(rule, F.col("n_a"), F.col("n_b")), F.lit(True))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     """The linked ones of distinct pairs (``a``, ``b``): the suffix filter first, then both texts compared once."""
     for side in ("a", "b"):
-        own = sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("doc", "text_hash", "n", "bins")))
+        own = sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("doc", "text_hash", "n", "sketch", "wide")))
         pairs = pairs.withColumnRenamed(side, f"doc_{side}").join(own, f"doc_{side}")
-    smaller = F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y))
-    bound = F.aggregate(smaller, F.lit(0), lambda total, x: total + x)
-    pairs = pairs.where(bound >= _needed(rule, F.col("n_a"), F.col("n_b"))).drop("bins_a", "bins_b")
+    pairs = pairs.where(_close(rule, "{}_a", "{}_b")).where(_close_in_wide(rule)).drop("sketch_a", "sketch_b", "wide_a", "wide_b")
     pairs = written(pairs.distinct(), "pairs")
     ends = F.array(*(F.struct(F.col(f"doc_{s}").alias("doc"), F.col(f"text_hash_{s}").alias("text_hash")) for s in ("a", "b")))
     wanted = pairs.select(F.explode(ends).alias("end")).select("end.*").distinct()
@@ -197,16 +226,18 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
     own = index.groupBy("doc", "size").agg(F.count("*").alias("shared")).select("doc", (F.col("size") - F.col("shared")).alias("own"))
     index = written(index.drop("size").join(own, "doc"), "prefix-index")
     pivots = index.groupBy("token").agg(F.min(F.struct("own", "doc", "place", "n")).alias("p")).select("token", "p.*")
-    met = index.alias("x").join(pivots.alias("y"), "token").where((F.col("x.doc") != F.col("y.doc")) & _possible(rule, "x", "y"))
+    met = index.alias("x").join(pivots.alias("y"), "token").where((F.col("x.doc") != F.col("y.doc")) & _possible(rule, "x.{}", "y.{}"))
     met = written(met.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct(), "first-pairs")
     grouped = written(components(_verified(met, sets, docs, rule)), "groups")
 
     index = index.join(grouped.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     pivot_group = index.groupBy("token").agg(F.min(F.struct("own", "doc", "component")).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_tokens = pivot_group.where("low < high").select("token", F.col("p.component").alias("main"))
-    index = written(index.join(open_tokens, "token"), "open-index")
+    index = index.join(open_tokens, "token").join(sets.select("doc", "sketch"), "doc")
+    index = written(index, "open-index")
     x, y = index.where("component != main").alias("x"), index.alias("y")
-    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & _possible(rule, "x", "y"))
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
+    rest = x.join(y, apart & _possible(rule, "x.{}", "y.{}") & _close(rule, "x.{}", "y.{}"))
     rest = rest.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct()
     more = _verified(rest.join(met, ["a", "b"], "left_anti"), sets, docs, rule)
     edges = grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from dayload.session import new_workspace
+from dayload.session import new_workspace, ship_package
+
+#: Texts go to Python workers in batches of so many bytes. Documents differ in length a thousandfold, so a number of rows is no bound.
+BATCH_BYTES = 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ship the package to the Python workers, and keep the batches they get small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
