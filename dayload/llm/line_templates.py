@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayload.llm.tables import written
+from dayload.llm.tables import temporary_tables, written
 
 #: A template or a short line recurs if so many documents have it.
 MIN_DOCS = 3
@@ -107,16 +107,8 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
     return template.join(recurring, ["leaf", "template"]).select("leaf", "line_hash", "keeper")
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop the lines whose template at least ``MIN_DOCS`` documents have; the first document keeps its own.
-
-    Long lines are dropped from the second document on that has them word for word.
-    The first document is the one of the smallest id, so that a text that was
-    copied many times stays once. Returns all rows and columns of ``docs``
-    with the remaining text, and ``n_dropped_lines``, which replaces a column
-    of that name. Null and empty texts stay as they are; repeated rows count
-    as documents of their own and lose the same lines.
-    """
+def _dropped_places(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The numbers of the lines to drop, for every document that loses some."""
     lines = written(_lines(docs, id_col, text_col), "lines")
     spots = lines.drop("line")
     seen = written(
@@ -136,23 +128,41 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .where(F.col("n_docs") >= MIN_COPIES)
     )
     columns = ["doc", "text_hash", "place", "keeper"]
-    dropped = (
+    return (
         spots.join(recurring, ["leaf", "line_hash"])
         .select(columns)
         .unionByName(numbered.join(copies, "copy_hash").select(columns))
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
-        .groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash"))
-        .agg(F.collect_set("place").alias("_places"))
+        .groupBy("doc", "text_hash")
+        .agg(F.collect_set("place").alias("places"))
     )
+
+
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Drop the lines whose template at least ``MIN_DOCS`` documents have; the first document keeps its own.
+
+    Long lines are dropped from the second document on that has them word for word.
+    The first document is the one of the smallest id, so that a text that was
+    copied many times stays once. Returns all rows and columns of ``docs``
+    with the remaining text, and ``n_dropped_lines``, which replaces a column
+    of that name. Null and empty texts stay as they are; repeated rows count
+    as documents of their own and lose the same lines.
+    """
+    with temporary_tables(docs.sparkSession):
+        dropped = written(_dropped_places(docs, id_col, text_col), "dropped-lines", keep=True)
+    # Column names that start with more underscores than any of the input's.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    doc, text_hash, places = (F.col(f"{mark}{c}") for c in ("doc", "text_hash", "places"))
+    dropped = dropped.withColumnsRenamed({c: f"{mark}{c}" for c in dropped.columns})
     found = docs.drop("n_dropped_lines").join(
-        dropped, F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_text_hash")), "left"
+        dropped, F.col(id_col).eqNullSafe(doc) & (F.xxhash64(text_col) == text_hash), "left"
     )
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
 
     # As a lambda's argument, the array of lines is made once for each text.
     shortened = F.get(F.transform(F.array(F.split(text_col, "\n")), rest), F.lit(0))
-    found = found.withColumn(text_col, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(shortened))
-    return found.withColumn("n_dropped_lines", F.coalesce(F.size("_places"), F.lit(0))).drop("_doc", "_text_hash", "_places")
+    found = found.withColumn(text_col, F.when(places.isNull(), F.col(text_col)).otherwise(shortened))
+    return found.withColumn("n_dropped_lines", F.coalesce(F.size(places), F.lit(0))).drop(*dropped.columns)

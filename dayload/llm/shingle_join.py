@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dayload.llm import textbytes as tb
 from dayload.llm.components import components
-from dayload.llm.tables import written
+from dayload.llm.tables import temporary_tables, written
 
 #: Shingles are counted in so many hash buckets, which tell the frequent ones from the rare.
 FREQUENCY_BUCKETS = 1 << 18
@@ -192,23 +192,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) ->
     return pairs.where(F.col("shared") >= _needed(rule, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents by chains of similar texts.
-
-    Words are runs of characters other than the space and the control
-    characters 9 to 13, with A-Z in lower case. Returns one row per input row:
-    the id, ``n_shingles`` and ``component_id``, the smallest id that links
-    reach. Texts of equal shingles count as one document from the start, so
-    groups of copies are never paired. A null or empty text, and a row without
-    an id, is linked with nothing; rows that share an id count as one
-    document. Other input columns are left out.
-
-    Pairs are tried in two steps. First each document meets, for every rare
-    shingle it shares, the document that has the fewest rare shingles of its
-    own; most large groups are joined by that. Then all pairs that share a shingle and are not
-    yet in one group are tried.
-    """
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+def _groups(docs: DataFrame, rule: Rule) -> DataFrame:
+    """The result for the columns ``doc`` and ``text``."""
     counts = frequencies(docs, rule.size)
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     signed = docs.select("doc", "text_hash", _signatures(F.col("text"), rule, counts).alias("s")).select("doc", "text_hash", "s.*")
@@ -244,5 +229,27 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
     edges = edges.unionByName(same.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
     final = components(edges).select(F.col("node").alias("doc"), F.col("component"))
     return signed.join(final, "doc", "left").select(
-        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
+        "doc", F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
+
+
+def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents by chains of similar texts.
+
+    Words are runs of characters other than the space and the control
+    characters 9 to 13, with A-Z in lower case. Returns one row per input row:
+    the id, ``n_shingles`` and ``component_id``, the smallest id that links
+    reach. Texts of equal shingles count as one document from the start, so
+    groups of copies are never paired. A null or empty text, and a row without
+    an id, is linked with nothing; rows that share an id count as one
+    document. Other input columns are left out.
+
+    Pairs are tried in two steps. First each document meets, for every rare
+    shingle it shares, the document that has the fewest rare shingles of its
+    own; most large groups are joined by that. Then all pairs that share a shingle and are not
+    yet in one group are tried.
+    """
+    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    with temporary_tables(docs.sparkSession):
+        found = written(_groups(docs, rule), "near-duplicates", keep=True)
+    return found.withColumnRenamed("doc", id_col)

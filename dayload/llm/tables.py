@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayload.session import new_workspace, ship_package
@@ -16,12 +19,30 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``written`` makes inside, once the block ends, except for those it is told to keep."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for name in _scopes.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def written(table: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write a table into a new folder under ``spark.checkpoint.dir`` and read it back.
 
     Later steps start from the files, so nothing is computed again for each of
-    them or when an executor is lost.
+    them or when an executor is lost. With ``keep`` the table outlives the
+    block of ``temporary_tables`` around it.
     """
     path = new_workspace(table.sparkSession, name)
+    if _scopes and not keep:
+        _scopes[-1].append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

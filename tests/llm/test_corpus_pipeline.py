@@ -81,3 +81,12 @@ def test_whole_pipeline(spark, data_dir):
     assert 0.4 * docs.count() < found.count() < docs.count()
     assert found.where("not restored").count() == 0
     assert found.join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_line_stage_with_clashing_names(spark, tables_dir):
+    footer = "a footer with more than a few words, the same on every page of the site that was made up for this test"
+    docs = table(spark, [(i, f"page {i}\n{footer}", "en") for i in range(4)])
+    docs = docs.withColumnsRenamed({"lang": "_doc", "source": "__places"}).withColumn("_text_hash", docs["doc_id"])
+    found = STAGES["lines"](spark, docs, tables_dir)
+    assert found.columns == docs.columns
+    assert sum(footer in row["text"] for row in found.collect()) == 1
