@@ -21,10 +21,16 @@ def parse_wrapped(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("[["), body, F.lit("\n],1]")))
 
 
-def document(wrapped: Column) -> Column:
-    """VARIANT of the one JSON document of a body; null when the body is anything else."""
+def document(wrapped: Column, body: Column) -> Column:
+    """VARIANT of the one JSON document of a body; null when the body is anything else.
+
+    A body may end the brackets itself, as ``{}],1]`` does. One that could is
+    parsed in other brackets too, which the same text cannot end.
+    """
     whole = get(wrapped, "$[1]").isNotNull() & get(wrapped, "$[2]").isNull() & get(wrapped, "$[0][1]").isNull()
-    return F.when(whole, get(wrapped, "$[0][0]"))
+    other = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit('\n],"end":1}')))
+    closed = get(other, "$.end").isNotNull() & get(other, "$.body[1]").isNull()
+    return F.when(whole & (~body.rlike(r"\]\s*,\s*1\s*\]") | closed), get(wrapped, "$[0][0]"))
 
 
 def get(v: Column, path: str) -> Column:

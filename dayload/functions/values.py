@@ -1,7 +1,7 @@
 """Strict readers for field values that arrive as JSON text.
 
-A field value reaches these readers as text: strings unquoted, numbers as
-written by the parser, nested values as JSON. Absent, null and empty values
+A field value reaches these readers as text: strings unquoted, numbers and
+nested values as they stand in the document. Absent, null and empty values
 read as null; a present value that does not fit its type reads as null and
 is flagged by ``is_unreadable``.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps come as day/month/year hour:minute:second, zero padded.
-TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 # Integers come as JSON integers or as optionally signed digit strings.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 DURATION_PATTERN = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 

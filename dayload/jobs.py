@@ -21,15 +21,16 @@ from dayload.functions.windows import python_window
 from dayload.operators import merge as M
 from dayload.operators import reports as R
 from dayload.operators.audit import accounts, failed_days, status_counts
+from dayload.operators.erasure import erase_from_bodies, erase_from_tickets, ids_to_erase
 from dayload.operators.flatten import event_field_order as _field_order
 from dayload.operators.flatten import event_rows, ticket_rows
 from dayload.operators.history import late_changes, ticket_versions
 from dayload.operators.latest import latest_requests
 from dayload.operators.reconcile import reconcile_days
-from dayload.operators.service import agent_days, queue_service
+from dayload.operators.service import agent_days, queue_load, queue_service
 from dayload.operators.window import delete_window, window_counts
 from dayload.plans import reload as RL
-from dayload.plans import repair
+from dayload.plans import refetch, repair
 from dayload.plans import upsert as UP
 from dayload.schemas import (
     ACCOUNT_EVENT_SCHEMA, EVENT_NAMES, EVENT_REPORT, EVENT_SCHEMA, TICKET_KEYS, TICKET_NAMES, TICKET_SCHEMA, TICKET_VALUES,
@@ -477,6 +478,60 @@ def ticket_upsert_counts(spark: SparkSession, tables_dir: str, as_of: dt.date =
     )
 
 
+# -- repairs, refetched days and erasure --------------------------------------------
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _refetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return read_payloads(spark, _path(tables_dir, "refetched_payloads"))
+
+
+def ticket_refetch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge refetched days into the ticket table; the final rows with their action, none if the merge fails."""
+    path = new_workspace(spark, "ticket_refetch_load") + "/tickets"
+    schema = T.StructType([*TICKET_SCHEMA.fields, *UP.ACTION_SCHEMA.fields])
+    try:
+        refetch.merge_refetched_tickets(_refetched(spark, tables_dir), _tickets(spark, tables_dir), path)
+    except UP.MergeConflict:
+        return spark.createDataFrame([], schema)
+    return read_with_schema(spark, path, schema)
+
+
+def event_refetch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace refetched account-days of the shared event table; return the table, also if some days failed."""
+    path = new_workspace(spark, "event_refetch_load") + "/account_events"
+    events = read_with_schema(spark, _path(tables_dir, "account_events"), ACCOUNT_EVENT_SCHEMA)
+    try:
+        refetch.replace_refetched_days(_refetched(spark, tables_dir), events, path)
+    except RL.LoadFailed:
+        pass  # the good days are written
+    return read_with_schema(spark, path, ACCOUNT_EVENT_SCHEMA)
+
+
+def ticket_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ticket table anew with every ticket once, as its latest good response shows it."""
+    path = new_workspace(spark, "ticket_table_repair") + "/tickets"
+    staged = ticket_latest_records(spark, tables_dir)
+    return _written(repair.repaired_tickets(_ticket_versions(spark, tables_dir), staged, _tickets(spark, tables_dir)), path)
+
+
+def contact_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the response log and the ticket table without the ids of contacts who asked for it; return the log."""
+    workspace = new_workspace(spark, "contact_erasure")
+    ids = ids_to_erase(spark.read.parquet(_path(tables_dir, "erasure_requests")))
+    erase_from_tickets(_tickets(spark, tables_dir), ids).write.parquet(f"{workspace}/tickets")
+    return _written(erase_from_bodies(_payloads(spark, tables_dir), ids), f"{workspace}/report_payloads")
+
+
+def queue_service_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human services started and running at the same time per queue and hour."""
+    return queue_load(_tickets(spark, tables_dir))
+
+
 # -- streaming ---------------------------------------------------------------------
 
 def payload_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

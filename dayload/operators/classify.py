@@ -9,11 +9,12 @@ Each payload row gets a ``status``:
 * ``skipped``  the day holds nothing loadable (see each report);
 * ``ok``       the day loads ``n_rows`` rows.
 
-Bodies are parsed once into VARIANT. Records and events are kept as
-structs of two parallel arrays, ``k`` (field names after the label rule)
-and ``v`` (values as JSON text), both in reverse order, so several labels
-naming one column never collide and the last of them wins with a single
-``array_position`` lookup.
+Bodies are parsed into VARIANT to tell what they hold. Records and events are
+read from the text itself, as VARIANT sorts an object's keys and rounds long
+numbers. They are kept as structs of two parallel arrays, ``k`` (field names
+after the label rule) and ``v`` (values as they stand in the document), both in
+reverse order, so several labels naming one column never collide and the last
+of them wins with a single ``array_position`` lookup.
 """
 
 from __future__ import annotations
@@ -53,6 +54,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def last_values(m: Column) -> Column:
+    """A map as a JSON decoder reads it: a key given twice keeps its last value."""
+    keys = F.array_distinct(F.map_keys(m))
+    last = lambda key: F.element_at(F.filter(F.map_entries(m), lambda e: e["key"] == key), -1)["value"]
+    return F.when(F.size(keys) == F.size(m), m).otherwise(F.map_from_arrays(keys, F.transform(keys, last)))
+
+
 def _label_map(labels: Column) -> Column:
     """Map from each distinct label of a response to its column name.
 
@@ -79,7 +87,7 @@ def _parsed_stages() -> list[dict[str, Column]]:
     fetch_failed = F.col("error").isNotNull() | F.col("body").isNull()
     return [
         {"_fetch_failed": fetch_failed, "_wrapped": F.when(~fetch_failed, J.parse_wrapped(F.col("body")))},
-        {"_v": J.document(F.col("_wrapped"))},
+        {"_v": J.document(F.col("_wrapped"), F.col("body"))},
         {"_doc_kind": J.kind(F.col("_v"))},
         {"_data": F.when(F.col("_doc_kind") == "object", J.get(F.col("_v"), "$.data"))},
         {"_data_kind": J.kind(F.col("_data"))},
@@ -157,8 +165,9 @@ def classify_tickets(df: DataFrame) -> DataFrame:
 @_per_context
 def _ticket_stages() -> list[dict[str, Column]]:
     e = J.get(F.col("_data"), "$[0]")
-    flat = F.try_variant_get(F.col("_e"), "$", "array<map<string,string>>")
-    cols = F.try_variant_get(F.col("_e"), "$", "map<string,array<string>>")
+    text = F.get(F.from_json("body", "struct<data:array<string>>")["data"], 0)
+    flat = F.from_json("_e_text", "array<map<string,string>>")
+    cols = F.from_json("_e_text", "map<string,array<string>>")
     lens = F.transform(F.map_values(F.col("_cols")), F.size)
     e_empty = (
         F.when(F.col("_e_kind") == "null", F.lit(True))
@@ -226,6 +235,7 @@ def _ticket_stages() -> list[dict[str, Column]]:
     return _parsed_stages() + [
         {"_e": F.when(F.col("_data_kind") == "array", e)},
         {"_e_kind": J.kind(F.col("_e"))},
+        {"_e_text": F.when(F.col("_e_kind").isin("array", "object"), text)},
         {
             "_e_empty": e_empty,
             "_flat": F.when(F.col("_e_kind") == "array", flat),
@@ -273,8 +283,11 @@ def _event_stages() -> list[dict[str, Column]]:
         F.when(F.col("_data_kind") == "object", F.col("_data"))
         .when(F.col("_data_kind") == "array", J.get(F.col("_data"), "$[0]"))
     )
+    whole = F.from_json("body", "struct<data:string>")["data"]
+    first = F.get(F.from_json("body", "struct<data:array<string>>")["data"], 0)
+    text = F.when(F.col("_data_kind") == "object", whole).when(F.col("_data_kind") == "array", first)
     m = F.when(F.col("_d").isNull(), F.create_map().cast(EVENT_MAP)).when(
-        F.col("_d_object"), F.try_variant_get(F.col("_d"), "$", EVENT_MAP)
+        F.col("_d_object"), let(F.from_json("_d_text", EVENT_MAP), last_values)
     )
     well_formed = F.forall(
         F.map_values(F.col("_m")),
@@ -302,6 +315,7 @@ def _event_stages() -> list[dict[str, Column]]:
     return _parsed_stages() + [
         {"_d": d},
         {"_d_object": F.when(F.col("_d").isNull(), F.lit(True)).otherwise(J.is_object(F.col("_d")))},
+        {"_d_text": F.when(F.col("_d_object"), text)},
         {"_m": m},
         {"persons": F.when(well_formed, persons)},
         {

@@ -1,4 +1,4 @@
-"""Repair of account-days that a partial or missed load left short in the event table."""
+"""Repairs of the event table after partial or missed loads, and of the ticket table after repeated inserts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from dayload.operators.flatten import event_rows
 from dayload.operators.latest import latest_requests
 from dayload.operators.reconcile import reconcile_days
 from dayload.operators.reports import event_status
-from dayload.schemas import EVENT_REPORT
+from dayload.schemas import EVENT_REPORT, TICKET_KEYS, TICKET_NAMES
 from dayload.sinks.snapshots import SnapshotTable
 
 
@@ -37,3 +37,18 @@ def repair_days(payloads: DataFrame, table: SnapshotTable, report_path: str) ->
     fresh = event_rows(event_status(latest.join(short, ["account_id", "day"], "left_semi")), "account_id").drop("pos")
     added = table.write(left.unionByName(fresh), partition=F.col("data_consulta"))
     table.commit(kept + added, base=base.id)
+
+
+def repaired_tickets(versions: DataFrame, staged: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every ticket once, as its latest good response shows it.
+
+    ``versions`` is the history of tickets and ``staged`` holds the rows of each
+    account-day's latest good response. Tickets without history keep their
+    differing rows, as nothing tells which is right; equal rows, also of those
+    without a whole key, come out once.
+    """
+    current = versions.where(F.col("valid_to").isNull()).select(*TICKET_NAMES)
+    keyless = F.col("protocolo").isNull() | F.col("fila").isNull()
+    others = tickets.where(~keyless).join(current.select(*TICKET_KEYS), TICKET_KEYS, "left_anti").select(*TICKET_NAMES)
+    rest = others.unionByName(tickets.where(keyless)).unionByName(staged.where(keyless).select(*TICKET_NAMES))
+    return current.unionByName(rest.distinct())

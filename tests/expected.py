@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 
@@ -670,3 +671,62 @@ def event_day_repair(f):
     _, sent, held = _account_days(f)
     days_ = sent.keys() | held.keys()
     return [row for k in days_ for row in (sent[k] if sent[k] - held[k] else held[k]).elements()]
+
+
+def _refetched_days(f, report):
+    """Status of each refetched account-day's requests, and the latest good one with its outcome."""
+    statuses, good = collections.defaultdict(set), {}
+    for r in sorted(load(f, "refetched_payloads"), key=lambda r: (r["requested_at"], r["request_id"])):
+        if r["report_id"] == report:
+            o = outcome(r)
+            statuses[r["account_id"], r["day"]].add(o["status"])
+            if o["status"] == "ok":
+                good[r["account_id"], r["day"]] = (r, o)
+    return statuses, good
+
+
+def ticket_refetch_load(f):
+    staged = [row[1:] for r, o in _refetched_days(f, 97)[1].values() for row in _ticket_recs(r, o)]
+    return merge(_tickets(f), staged) or []
+
+
+def event_refetch_load(f):
+    _, good = _refetched_days(f, 1)
+    held = [(r["account_id"], *(r[c] for c in EVENT_NAMES)) for r in load(f, "account_events")]
+    return [row for row in held if (row[0], row[-1]) not in good] + [(a, *row) for (a, d), (_, o) in good.items() for row in event_rows(o, d)]
+
+
+def ticket_table_repair(f):
+    current = [row[:-2] for row in ticket_history(f) if row[-1] is None]
+    known = {row[2:4] for row in current}
+    keyless = [row for row in _tickets(f) + [r[3:] for r in ticket_latest_records(f)] if None in row[2:4]]
+    return current + list(set(keyless) | {row for row in _tickets(f) if None not in row[2:4] and row[2:4] not in known})
+
+
+def contact_erasure(f):
+    ids = {(r["id_contato"] or "").strip(" ").lower() for r in load(f, "erasure_requests")}
+    ids = {i for i in ids if re.fullmatch("ct-[0-9a-f]{12}", i)}
+    out = []
+    for r in load(f, "report_payloads"):
+        parts = re.split("(ct-[0-9a-f]{12})", r["body"] or "")
+        n = sum(part in ids for part in parts)
+        out.append((*(v for k, v in r.items() if k not in ("body", "error")), r["body"] and "".join("removed" if p in ids else p for p in parts), r["error"], n))
+    return out
+
+
+def queue_service_load(f):
+    services = collections.defaultdict(list)
+    for row in set(_tickets(f)):
+        t = dict(zip(TICKET_NAMES, row))
+        a, b = t["inicio_do_atendimento_humano"], t["fim_do_atendimento_humano"]
+        if a and (b is None or b > a):
+            services[t["fila"]].append((a, b))
+    out = []
+    for fila, own in services.items():
+        starts = collections.defaultdict(list)
+        for a, b in own:
+            starts[a.replace(minute=0, second=0, microsecond=0)].append((a, b))
+        for hour, begun in starts.items():
+            running = max(sum(a <= at < b for a, b in own if b) for at in [hour, *(a for a, _ in begun)])
+            out.append((fila, hour, len(begun), sum(b is None for _, b in begun), running))
+    return out

@@ -86,8 +86,8 @@ def test_window_delete_bounds(spark):
 
 def test_document_takes_one_whole_json_text(spark):
     # Bodies made up for this test.
-    whole = ['{"a": 1}', " [1, 2] ", "[]", '"x"', "0", '{"data": null}']
-    broken = ['{"a": 1}<html>', '{"a": 1} {"a": 2}', "1, 2", "1] , [2", "", " ", "[1", "nothing"]
+    whole = ['{"a": [[2],1]}', '{"a": 1}', " [1, 2] ", "[]", '"x"', "0", '{"data": null}']
+    broken = ['{"a": 1}<html>', '{"a": 1} {"a": 2}', "1, 2", "1] , [2", "", " ", "[1", "nothing", '{"data":[]}],1] garbage', '{"data":[]}],1]', '{} ] , 1 ]']
     bodies = spark.createDataFrame([(b,) for b in whole + broken], "body string")
-    found = bodies.select("body", J.parse_wrapped(F.col("body")).alias("w")).select("body", J.document(F.col("w")).isNotNull().alias("ok"))
+    found = bodies.select("body", J.parse_wrapped(F.col("body")).alias("w")).select("body", J.document(F.col("w"), F.col("body")).isNotNull().alias("ok"))
     assert {r["body"] for r in found.collect() if r["ok"]} == set(whole)

@@ -22,6 +22,7 @@ EXACT = [
     "ticket_staging_append", "ticket_upsert", "ticket_upsert_restart", "ticket_upsert_counts",
     "event_replay", "ticket_replay", "event_stream_reload", "ticket_stream_stage",
     "event_field_order_drift", "ticket_history", "ticket_late_changes", "event_day_reconcile", "event_day_repair",
+    "ticket_refetch_load", "event_refetch_load", "ticket_table_repair", "contact_erasure", "queue_service_load",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

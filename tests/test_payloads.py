@@ -90,6 +90,11 @@ MATRIX = [
     (body({"data": {"Ana": [{"Data/Hora": "32/01/2024 00:00:00"}]}}), "error", "error", "error"),
     (body({"data": {"Ana": [{"Data/Hora": ""}, {"Evento": "x"}]}}), "error", 2, 2),
     ('{"data": [[' + body(REC)[:-1] + ', "Nota": 4, "Nota": "x"}]]}', "error", "skipped", "error"),
+    (body({"data": [[rec(Nota=5.0)]]}), "error", "skipped", "error"),
+    (body({"data": [[rec(Nota="5\n")]]}), "error", "skipped", "error"),
+    (body({"data": [[rec(**{"Fim Atendimento": "29/02/2024 23:59:59\n"})]]}), "error", "skipped", "error"),
+    (body({"data": {"Ana": [{"Data/Hora": "24/01/2024 09:15:00\n"}]}}), "error", "error", "error"),
+    ('{"data":[]}],1] garbage', "error", "error", "error"),
 ]
 
 
@@ -144,6 +149,14 @@ def test_ticket_values_are_typed(spark):
     assert list(rows[0].asDict())[2:] == TICKET_NAMES
 
 
+def test_text_columns_keep_long_numbers_and_the_last_label(spark):
+    digits = "1234567890" * 5
+    b = '{"data": [[' + body(REC)[:-1] + f', "Protocolo": {digits}, "nota": 1, "Nota": 2, "Tabulação": "a", "Tabulacao": ""' + "}]]}"
+    df = spark.createDataFrame([(1, 7, 97, dt.date(2024, 1, 24), dt.datetime(2024, 1, 24, 6), 200, b, None)], PAYLOAD_SCHEMA)
+    (r,) = ticket_rows(classify_tickets(df)).collect()
+    assert (r.protocolo, r.nota, r.tabulacao) == (digits, 2, None)
+
+
 def test_person_key_overrides_event_field(spark):
     b = body({"data": {"Ana": [{"Data/Hora": "24/01/2024 09:15:00", "Pessoa": "Someone", "Data_Consulta": "x", "Motivo": ""}]}})
     df = spark.createDataFrame([(1, 7, 1, dt.date(2024, 1, 24), dt.datetime(2024, 1, 24, 6), 200, b, None)], PAYLOAD_SCHEMA)

@@ -27,6 +27,7 @@ SQL = {
     "ticket_merge_conflicts": merge.MERGE_CONFLICTS_SQL,
     "queue_service_report": service.QUEUE_SERVICE_SQL,
     "agent_day_report": service.AGENT_DAYS_SQL,
+    "queue_service_load": service.QUEUE_LOAD_SQL,
 }
 TABLES = ["report_payloads", "tickets", "ticket_staging", "person_events", "account_events"]
 
