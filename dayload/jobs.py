@@ -590,7 +590,7 @@ def event_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ticket table after replaying the daily ticket job on every past run date."""
+    """The ticket table after replaying the ticket job at 06:00 and 12:00 of every past run date."""
     from dayload.plans.replay import replay_upserts
 
     workspace = new_workspace(spark, "ticket_replay")
@@ -600,6 +600,13 @@ def ticket_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def ticket_run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each past run of the ticket job staged and merged, starting from an empty ticket table."""
+    from dayload.plans.replay import run_ledger
+
+    return run_ledger(_payloads(spark, tables_dir), new_workspace(spark, "ticket_run_ledger") + "/tickets")
+
+
 def event_field_order_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded event days whose column list changed from the account's previous loaded day."""
     return R.field_order_drift(event_field_order(spark, tables_dir))

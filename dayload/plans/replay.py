@@ -14,27 +14,31 @@ before the first run. Whether a later run covers a date is read from a
 calendar of run dates (one row per date of the log's span), so each event
 row is checked against at most seven runs.
 
-``replay_upserts`` replays the daily ticket job: each run stages the latest
-ok ticket responses of its eight-day window and merges them. A key's rows
-evolve independently of other keys, except that a run whose merge meets a
-conflict anywhere changes nothing. Each key's history is folded in one
-task (``applyInPandas``) over its distinct staged rows with copy counts; if
-some run conflicts, the earliest such run is dropped and the fold repeated.
+``replay_upserts`` replays the ticket job, which runs at 06:00 and 12:00: each
+run stages the latest ok ticket responses of its eight-day window and merges
+them. ``run_ledger`` accounts for the runs as they were made. Both rest on
+``replay_merges``: a key's rows evolve independently of other keys, except
+that a run whose merge meets a conflict anywhere changes nothing. Each key's
+history is folded in one task (``applyInPandas``) over its distinct staged rows
+with copy counts, and reports every run in which it meets a conflict. The fold
+is repeated without these runs until no run changes sides, which takes two or
+three rounds however many runs fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayload.functions.windows import event_date
-from dayload.operators.classify import classify_events, classify_tickets
+from dayload.operators.classify import ERROR, classify_events, classify_tickets
 from dayload.operators.flatten import event_rows, ticket_rows
+from dayload.operators.latest import request_order
 from dayload.operators.partitioning import spread
 from dayload.schemas import EVENT_NAMES, EVENT_REPORT, TICKET_NAMES, TICKET_REPORT, TICKET_SCHEMA
 
-RUN_WINDOW = {EVENT_REPORT: 7, TICKET_REPORT: 8}
+EVENT_WINDOW = 7
 
 
 def run_dates(payloads: DataFrame) -> DataFrame:
@@ -54,14 +58,14 @@ def run_calendar(runs: DataFrame) -> DataFrame:
     return marked.select("date", F.min("run").over(w).alias("next_run"))
 
 
-def request_activity(payloads: DataFrame, report_id: int, runs: DataFrame) -> DataFrame:
-    """Per request of ``report_id``: the run dates that use it (``run``).
+def request_activity(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per event request: the run dates that use it (``run``).
 
-    A run on date d uses, for each account-day x with d - n + 1 <= x <= d,
+    A run on date d uses, for each account-day x with d - 6 <= x <= d,
     the latest request made on or before d.
     """
-    n = RUN_WINDOW[report_id]
-    reqs = payloads.filter(F.col("report_id") == report_id).select(
+    n = EVENT_WINDOW
+    reqs = payloads.filter(F.col("report_id") == EVENT_REPORT).select(
         "request_id", "account_id", "day", "requested_at"
     )
     order = Window.partitionBy("account_id", "day").orderBy("requested_at", "request_id")
@@ -80,7 +84,7 @@ def replay_reloads(payloads: DataFrame, events: DataFrame) -> DataFrame:
     """The event table after the daily seven-day reload of every run date."""
     runs = run_dates(payloads)
     calendar = run_calendar(runs)
-    activity = request_activity(payloads, EVENT_REPORT, runs)
+    activity = request_activity(payloads, runs)
 
     ok = classify_events(spread(payloads.filter(F.col("report_id") == EVENT_REPORT)))
     rows = event_rows(ok, "request_id").select("request_id", *EVENT_NAMES)
@@ -105,86 +109,147 @@ def replay_reloads(payloads: DataFrame, events: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+# Runs are numbered by half-days: twice the days since 1970, and one more for the run at 12:00.
+
+def run_number(at: Column) -> Column:
+    """The number of the latest ticket run not after a time."""
+    since_first = at - F.expr("INTERVAL 6 HOURS")
+    return (2 * F.unix_date(F.to_date(since_first)) + (F.hour(since_first) >= 6).cast("int")).cast("bigint")
+
+
+def run_time(number: Column) -> Column:
+    day = F.date_from_unix_date(F.floor(number / 2).cast("int"))
+    hour = F.when(number % 2 == 0, 6).otherwise(12)
+    return F.call_function("make_timestamp_ntz", F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
+
+
+def ticket_activity(payloads: DataFrame) -> DataFrame:
+    """Per ticket request, the numbers of the runs that use it (``run``).
+
+    A run uses, for each account-day of the eight days ending on its date, the
+    latest request made before the next run.
+    """
+    requests = payloads.where(F.col("report_id") == TICKET_REPORT).select(
+        "request_id", "account_id", "day", "requested_at", run_number(F.col("requested_at")).alias("made")
+    )
+    runs = requests.select(F.col("made").alias("run")).distinct()
+    order = Window.partitionBy("account_id", "day").orderBy("requested_at", "request_id")
+    opens = 2 * F.unix_date("day")
+    first = F.greatest("made", opens.cast("bigint"))
+    last = F.least(F.coalesce(F.lead("made").over(order) - 1, opens + 15), opens + 15).cast("bigint")
+    spans = requests.select("request_id", first.alias("first"), last.alias("last")).where("first <= last")
+    return spans.select("request_id", F.explode(F.sequence("first", "last")).alias("run")).join(runs, "run", "left_semi")
+
+
+COUNTS = ["n_insert", "n_update", "n_unchanged"]
 FOLD_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType()), T.StructField("run", T.DateType()), T.StructField("n", T.LongType())]
-    + list(TICKET_SCHEMA.fields)
+    [T.StructField("kind", T.StringType()), *(T.StructField(c, T.LongType()) for c in ("run", "n", *COUNTS))] + list(TICKET_SCHEMA.fields)
 )
 
 
+def _merged(state: dict, staged: dict) -> tuple[dict, list[int]] | None:
+    """A key's rows and their copies after one merge, with its counts; None for a conflict."""
+    total, new, updated = sum(staged.values()), {}, 0
+    if not state:
+        return dict(staged), [total, 0, 0]
+    for row, copies in state.items():
+        differing = total - staged.get(row, 0)
+        if differing > 1:
+            return None
+        if differing:
+            (row,) = [other for other in staged if other != row]
+            updated += copies
+        new[row] = new.get(row, 0) + copies
+    return new, [0, updated, sum(new.values()) - updated]
+
+
 def _fold_key(failed: frozenset):
-    """Per-key fold of the daily merges over distinct rows with copy counts."""
+    """Per-key fold of the merges over distinct rows with copy counts; runs in ``failed`` change nothing."""
     import pandas as pd
 
-    values = list(TICKET_NAMES)
-
     def fold(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        def row(r):
-            return tuple(None if pd.isna(v) else v for v in r)
-
         state: dict = {}
         staged: dict = {}
         for rec in pdf.itertuples(index=False):
-            key = row([getattr(rec, c) for c in values])
-            if rec.kind == "target":
-                state[key] = state.get(key, 0) + int(rec.n)
-            elif rec.run not in failed:
-                staged.setdefault(rec.run, {})
-                staged[rec.run][key] = staged[rec.run].get(key, 0) + int(rec.n)
-        out = []
+            row = tuple(None if pd.isna(v) else v for v in (getattr(rec, c) for c in TICKET_NAMES))
+            own = state if rec.kind == "target" else staged.setdefault(int(rec.run), {})
+            own[row] = own.get(row, 0) + int(rec.n)
+        out, nothing = [], (None,) * len(TICKET_NAMES)
         for run in sorted(staged):
-            s = staged[run]
-            if not state:
-                state = dict(s)
-                continue
-            new: dict = {}
-            total = sum(s.values())
-            for t, c in state.items():
-                n_diff = total - s.get(t, 0)
-                if n_diff == 0:
-                    new[t] = new.get(t, 0) + c
-                elif n_diff == 1:
-                    (other,) = [x for x in s if x != t]
-                    new[other] = new.get(other, 0) + c
-                else:
-                    out.append(("conflict", run, 0) + t)
-                    return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields])
-            state = new
-        out += [("row", None, c) + t for t, c in state.items()]
-        return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields])
+            merged = _merged(state, staged[run])
+            if merged is None:
+                out.append(("conflict", run, 0, 0, 0, 0, *nothing))
+            elif run not in failed:
+                state, counts = merged
+                out.append(("run", run, 0, *counts, *nothing))
+        out += [("row", None, copies, 0, 0, 0, *row) for row, copies in state.items()]
+        return pd.DataFrame(out, columns=FOLD_SCHEMA.names)
 
     return fold
 
 
-def replay_upserts(payloads: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The ticket table after the daily ticket job of every run date."""
-    runs = run_dates(payloads)
-    activity = request_activity(payloads, TICKET_REPORT, runs)
-    classified = classify_tickets(spread(payloads.filter(F.col("report_id") == TICKET_REPORT)))
-    staged = ticket_rows(classified, "request_id").join(activity, "request_id").select("run", *TICKET_NAMES)
+def replay_merges(staged: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame, frozenset]:
+    """Merge the staged rows of each ``run`` into ``tickets``, in order of their numbers.
+
+    Returns the final table, the rows that each run inserted, updated and left
+    unchanged, and the numbers of the runs whose merge failed.
+    """
     null_key = F.col("protocolo").isNull() | F.col("fila").isNull()
 
-    counted = staged.filter(~null_key).groupBy("run", *TICKET_NAMES).agg(F.count(F.lit(1)).alias("n"))
-    staged_keys = counted.select(F.lit("staged").alias("kind"), "run", "n", *TICKET_NAMES)
-    target = tickets.filter(~null_key).groupBy(*TICKET_NAMES).agg(F.count(F.lit(1)).alias("n"))
-    target_keys = target.select(F.lit("target").alias("kind"), F.lit(None).cast("date").alias("run"), "n", *TICKET_NAMES)
-    both = target_keys.unionByName(staged_keys).persist()
+    def counted(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(~null_key).groupBy("run", *TICKET_NAMES).agg(F.count("*").alias("n")).withColumn("kind", F.lit(kind))
 
+    both = counted(tickets.withColumn("run", F.lit(None).cast("bigint")), "target").unionByName(counted(staged, "staged")).persist()
     failed: frozenset = frozenset()
-    try:
-        while True:
-            folded = both.groupBy("protocolo", "fila").applyInPandas(_fold_key(failed), FOLD_SCHEMA).persist()
-            first_conflict = folded.filter(F.col("kind") == "conflict").agg(F.min("run")).first()[0]
-            if first_conflict is None:
-                break
-            folded.unpersist()
-            failed = failed | {first_conflict}
-        keyed = folded.filter(F.col("kind") == "row").select(
-            *TICKET_NAMES, F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
-        ).drop("_copy")
-        ok_runs = F.lit(True) if not failed else ~F.col("run").isin(sorted(failed))
-        new_null = staged.filter(null_key & ok_runs).select(*TICKET_NAMES)
-        old_null = tickets.filter(null_key).select(*TICKET_NAMES)
-        result = keyed.unionByName(old_null).unionByName(new_null)
-        return result
-    finally:
-        both.unpersist()
+    while True:
+        folded = both.groupBy("protocolo", "fila").applyInPandas(_fold_key(failed), FOLD_SCHEMA).persist()
+        found = frozenset(row.run for row in folded.where("kind = 'conflict'").select("run").distinct().collect())
+        if found == failed:
+            break
+        folded.unpersist()
+        failed = found
+    both.unpersist()
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
+    keyed = folded.where("kind = 'row'").select(*TICKET_NAMES, copies).drop("_copy")
+    merged_runs = ~F.col("run").isin(sorted(failed)) if failed else F.lit(True)
+    keyless = staged.where(null_key & merged_runs)
+    table = keyed.unionByName(tickets.where(null_key).select(*TICKET_NAMES)).unionByName(keyless.select(*TICKET_NAMES))
+    counts = folded.where("kind = 'run'").select("run", *COUNTS).unionByName(
+        keyless.select("run", F.lit(1).cast("bigint").alias("n_insert"), *(F.lit(0).cast("bigint").alias(c) for c in COUNTS[1:]))
+    )
+    return table, counts.groupBy("run").agg(*(F.sum(c).alias(c) for c in COUNTS)), failed
+
+
+def replay_upserts(payloads: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The ticket table after the runs of every past date."""
+    classified = classify_tickets(spread(payloads.where(F.col("report_id") == TICKET_REPORT)))
+    staged = ticket_rows(classified, "request_id").join(ticket_activity(payloads), "request_id").select("run", *TICKET_NAMES)
+    return replay_merges(staged, tickets)[0]
+
+
+def run_ledger(payloads: DataFrame, table_path: str) -> DataFrame:
+    """What every past ticket run staged and merged, from an empty table on.
+
+    A request belongs to the run that made it. Each run stages the account-days
+    that it requested, by its latest request for each. The table that the last
+    run leaves is written to ``table_path``.
+    """
+    requests = payloads.where(F.col("report_id") == TICKET_REPORT).withColumn("run", run_number(F.col("requested_at")))
+    latest = requests.groupBy("run", "account_id", "day").agg(F.max_by("request_id", request_order()).alias("request_id"))
+    used = requests.drop("run").join(latest.select("request_id", "run"), "request_id")
+    classified = classify_tickets(spread(used))
+    path = f"{table_path}-staged"
+    ticket_rows(classified, "run").select("run", *TICKET_NAMES).write.parquet(path)
+    staged = payloads.sparkSession.read.parquet(path)
+    table, counts, failed = replay_merges(staged, staged.drop("run").limit(0))
+    table.write.parquet(table_path)
+    runs = classified.groupBy("run").agg(
+        F.count("*").alias("n_days"), F.count_if(F.col("status") == ERROR).alias("n_error"), F.sum("n_rows").alias("n_staged")
+    )
+    so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # There are two runs a day, so one ordered window over them is cheap.
+    ledger = runs.join(counts, "run", "left").fillna(0, COUNTS).withColumn("n_final", F.sum("n_insert").over(so_far))
+    return ledger.select(
+        run_time(F.col("run")).alias("run_at"), "n_days", "n_error", "n_staged", *COUNTS,
+        F.col("run").isin(sorted(failed)).alias("merge_failed") if failed else F.lit(False).alias("merge_failed"), "n_final",
+    )

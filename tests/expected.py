@@ -567,23 +567,24 @@ def event_replay(f):
     return table
 
 
+def run_of(at):
+    """The latest 06:00 or 12:00 not after a time."""
+    hour = 12 if at.hour >= 12 else 6 if at.hour >= 6 else -12
+    return at.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(hours=hour)
+
+
 def ticket_replay(f):
-    """Run the ticket job on every request date in order."""
-    payloads = load(f, "report_payloads")
+    """Run the ticket job at every time at which requests were made, in order."""
+    payloads = [r for r in load(f, "report_payloads") if r["report_id"] == 97]
     table = _tickets(f)
-    runs = sorted({r["requested_at"].date() for r in payloads})
     by_day = collections.defaultdict(list)
     for r in payloads:
-        if r["report_id"] == 97:
-            by_day[(r["account_id"], r["day"])].append(r)
-    for d in runs:
-        start = d - dt.timedelta(days=7)
+        by_day[(r["account_id"], r["day"])].append(r)
+    for run in sorted({run_of(r["requested_at"]) for r in payloads}):
         staged = []
         for (a, x), reqs in by_day.items():
-            if not start <= x <= d:
-                continue
-            seen = [q for q in reqs if q["requested_at"].date() <= d]
-            if not seen:
+            seen = [q for q in reqs if run_of(q["requested_at"]) <= run]
+            if not run.date() - dt.timedelta(days=7) <= x <= run.date() or not seen:
                 continue
             q = max(seen, key=lambda q: (q["requested_at"], q["request_id"]))
             o = outcome(q)
@@ -595,6 +596,23 @@ def ticket_replay(f):
     return table
 
 
+def ticket_run_ledger(f):
+    runs = collections.defaultdict(dict)
+    for r in sorted(load(f, "report_payloads"), key=lambda r: (r["requested_at"], r["request_id"])):
+        if r["report_id"] == 97:
+            runs[run_of(r["requested_at"])][r["account_id"], r["day"]] = r
+    table, out = [], []
+    for run in sorted(runs):
+        outcomes = [(r, outcome(r)) for r in runs[run].values()]
+        staged = [row[1:] for r, o in outcomes if o["status"] == "ok" for row in _ticket_recs(r, o)]
+        merged = merge(table, staged)
+        actions = collections.Counter(r[-1] for r in merged or [])
+        table = table if merged is None else [r[:-1] for r in merged]
+        out.append((run, len(outcomes), sum(o["status"] == "error" for _, o in outcomes), len(staged),
+                    actions["insert"], actions["update"], actions["unchanged"], merged is None, len(table)))
+    return out
+
+
 def event_stream_reload(f):
     return event_backfill(f)
 
