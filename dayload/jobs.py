@@ -570,9 +570,7 @@ def ticket_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     workspace = new_workspace(spark, "ticket_stream_upsert")
     tickets = _ticket_table(spark, tables_dir, workspace)
-    stream_ticket_upsert(
-        spark, tables_dir, tickets, f"{workspace}/applied", f"{workspace}/checkpoint", PAYLOAD_FILES
-    )
+    stream_ticket_upsert(spark, tables_dir, tickets, f"{workspace}/checkpoint", PAYLOAD_FILES)
     return tickets.read()
 
 

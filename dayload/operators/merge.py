@@ -18,7 +18,9 @@ number of distinct value sets and the lowest and highest value set with
 their counts. Those figures settle every case: with three or more distinct
 sets any target row has two differing matches, and with at most two the
 lowest and highest are all of them. Target rows then meet one row per key
-in a single join, so a key held by many rows never produces all pairs.
+in a single join, so a key held by many rows never produces all pairs. Rows
+without a whole key can't match; they stay out of the joins, where they would
+all meet in one task.
 """
 
 from __future__ import annotations
@@ -143,12 +145,13 @@ def merge_actions(
     e = _expressions(keys, values, types, compare)
     summary = source_summary(source, keys, values, types, compare)
     tgt = target.select(*names).withColumns(e["compare"])
-    decided = tgt.join(summary, [_k(k) for k in keys], "left").withColumns(e["decide"])
+    keyless = tgt.where(~e["matchable"]).select(*names, F.lit(RETAIN).alias("action"))
+    decided = tgt.where(e["matchable"]).join(summary, [_k(k) for k in keys], "left").withColumns(e["decide"])
     target_side = decided.select(*e["target_side"])
     matched_keys = decided.filter(F.col("n_src").isNotNull()).select(*[_k(k) for k in keys]).distinct()
     src = source.select(*names).withColumns(e["compare"])
-    inserts = src.join(matched_keys, [_k(k) for k in keys], "left_anti").select(*e["inserts"])
-    return target_side.unionByName(inserts)
+    inserts = src.where(e["matchable"]).join(matched_keys, [_k(k) for k in keys], "left_anti").select(*e["inserts"])
+    return target_side.unionByName(keyless).unionByName(inserts).unionByName(src.where(~e["matchable"]).select(*e["inserts"]))
 
 
 def merge_counts(merged: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Upsert tickets continuously from the response stream.
 
-Each micro-batch keeps, per account and requested day, its latest ticket
-response that is newer than any response already applied for that day,
-stages the typed records of the ok ones and merges them into the ticket
-table (see ``plans.upsert``). Both the merged table and the record of
-applied responses are snapshot tables whose commits carry the batch id, so
-a batch replayed after a stop is recognised and not applied twice.
+The table keeps, beside each row, the request and place that it came from. A
+ticket shows its record in the latest good response that has it, so neither the
+order in which responses arrive nor their split into micro-batches changes the
+table, and two differing records of a ticket never stop the stream.
 """
 
 from __future__ import annotations
@@ -16,64 +14,57 @@ from pyspark.sql import types as T
 
 from dayload.operators.classify import classify_tickets
 from dayload.operators.flatten import ticket_rows
-from dayload.operators.latest import latest_requests
 from dayload.operators.partitioning import spread
-from dayload.plans.upsert import merge_into
-from dayload.schemas import TICKET_REPORT
+from dayload.schemas import TICKET_KEYS, TICKET_NAMES, TICKET_REPORT
 from dayload.sinks.snapshots import SnapshotTable
 from dayload.streaming.ingest import read_payload_stream
 
-APPLIED_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("requested_at", T.TimestampNTZType()),
-        T.StructField("request_id", T.LongType()),
-    ]
+#: Where a row came from; null for rows that the table held before the stream.
+ORIGIN = T.StructType(
+    [T.StructField("requested_at", T.TimestampNTZType()), T.StructField("request_id", T.LongType()), T.StructField("pos", T.IntegerType())]
 )
 
 
-def newer_than_applied(batch: DataFrame, applied: DataFrame) -> DataFrame:
-    """Latest ticket response per account-day of ``batch`` that is later
-    than every response applied before for that account-day."""
-    latest = latest_requests(batch.filter(F.col("report_id") == TICKET_REPORT))
-    seen = applied.groupBy("account_id", "day").agg(
-        F.max(F.struct("requested_at", "request_id")).alias("seen")
-    )
-    joined = latest.join(seen, ["account_id", "day"], "left")
-    return joined.filter(
-        F.col("seen").isNull() | (F.struct("requested_at", "request_id") > F.col("seen"))
-    ).drop("seen")
+def upsert_newer(held: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The table ``held`` with the ``arriving`` rows, both with the columns of ``ORIGIN``.
+
+    A row replaces all rows of its ticket that are older. Rows without a whole
+    key match nothing and are added, but only once when a response comes again.
+    """
+    origin = F.struct(*ORIGIN.names)
+    columns = [*TICKET_NAMES, *ORIGIN.names]
+    keyed = F.col("protocolo").isNotNull() & F.col("fila").isNotNull()
+    newest = arriving.where(keyed).groupBy(*TICKET_KEYS).agg(F.max_by(F.struct(*columns), origin).alias("new"))
+    old = held.where(keyed)
+    came = F.struct(*(F.col(f"new.{c}").alias(c) for c in ORIGIN.names))
+    kept = old.join(newest.select(*TICKET_KEYS, came.alias("came")), TICKET_KEYS, "left")
+    kept = kept.where(F.col("came").isNull() | (origin >= F.col("came"))).select(*columns)
+    had = old.groupBy(*TICKET_KEYS).agg(F.max(origin).alias("had"))
+    fresh = newest.join(had, TICKET_KEYS, "left").where(F.col("had").isNull() | (came > F.col("had"))).select("new.*")
+    keyless = held.where(~keyed)
+    added = arriving.where(~keyed).dropDuplicates(["request_id", "pos"]).join(keyless.select("request_id", "pos"), ["request_id", "pos"], "left_anti")
+    return kept.unionByName(fresh).unionByName(keyless.select(*columns)).unionByName(added.select(*columns))
 
 
-def apply_batch(tickets: SnapshotTable, applied: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(tickets: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge the good ticket responses of a batch in one commit; a batch that is already in the table changes nothing."""
     run = f"stream_batch:{batch_id}"
-    fresh = newer_than_applied(batch, applied.read()).persist()
-    try:
-        if tickets.latest().run != run:
-            staged = ticket_rows(classify_tickets(spread(fresh)))
-            merge_into(tickets, staged, run=run)
-        current = applied.latest()
-        if current.run != run:
-            added = applied.write(fresh.select(*[f.name for f in APPLIED_SCHEMA.fields]))
-            applied.commit(list(current.parts) + added, run=run, base=current.id)
-    finally:
-        fresh.unpersist()
+    current = tickets.latest()
+    if current.run == run:
+        return
+    classified = classify_tickets(spread(batch.where(F.col("report_id") == TICKET_REPORT)))
+    arriving = ticket_rows(classified, "requested_at", "request_id")
+    merged = upsert_newer(tickets.read(current, extra=ORIGIN), arriving)
+    tickets.commit(tickets.write(merged, extra=ORIGIN.names), run=run, base=current.id)
 
 
 def stream_ticket_upsert(
-    spark: SparkSession,
-    source: str,
-    tickets: SnapshotTable,
-    applied_root: str,
-    checkpoint: str,
-    file_pattern: str | None = None,
+    spark: SparkSession, source: str, tickets: SnapshotTable, checkpoint: str, file_pattern: str | None = None
 ) -> None:
     """Run the stream until the available responses are merged."""
-    applied = SnapshotTable(spark, applied_root, APPLIED_SCHEMA)
     query = (
         read_payload_stream(spark, source, file_pattern)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(tickets, applied, df, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(tickets, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -613,6 +613,18 @@ def ticket_run_ledger(f):
     return out
 
 
+def ticket_stream_upsert(f):
+    """Each ticket as the latest good response that has it shows it; rows without a whole key are added."""
+    latest_of, keyless = {}, []
+    times = {r["request_id"]: r["requested_at"] for r in load(f, "report_payloads")}
+    for request, pos, *row in sorted(ticket_records(f), key=lambda r: (times[r[0]], r[0], r[1])):
+        if None in row[2:4]:
+            keyless.append(tuple(row))
+        else:
+            latest_of[tuple(row[2:4])] = tuple(row)
+    return [row for row in _tickets(f) if row[2:4] not in latest_of] + keyless + list(latest_of.values())
+
+
 def event_stream_reload(f):
     return event_backfill(f)
 

@@ -23,7 +23,7 @@ EXACT = [
     "event_replay", "ticket_replay", "event_stream_reload", "ticket_stream_stage",
     "event_field_order_drift", "ticket_history", "ticket_late_changes", "event_day_reconcile", "event_day_repair",
     "ticket_refetch_load", "event_refetch_load", "ticket_table_repair", "contact_erasure", "queue_service_load",
-    "ticket_run_ledger",
+    "ticket_run_ledger", "ticket_stream_upsert",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

@@ -1,12 +1,16 @@
 """The keyed merge on hand-made rows, and its laws on generated ones."""
 
 import collections
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 import expected
 from dayload.operators.merge import case_and_trailing_space_insensitive, change_set, merge_actions, merge_counts
+from dayload.plans.replay import replay_merges
+from dayload.schemas import TICKET_NAMES, TICKET_SCHEMA
 
 DDL = "protocolo string, fila string, nota int"
 
@@ -83,3 +87,24 @@ def test_merge_is_idempotent_for_unique_keys(spark, source):
     first = run(spark, [], source)
     again = run(spark, [tuple(r)[:3] for r in first.collect()], source)
     assert merge_counts(again).first().n_affected == 0
+
+
+def test_replayed_merges_with_many_conflicts(spark):
+    # Made-up tickets of few keys and values, so that several runs conflict somewhere.
+    draw = random.Random(6)
+    row = lambda: tuple({"protocolo": draw.choice(["p1", "p1", "p2", None]), "fila": "q", "nota": draw.randint(1, 3)}.get(c) for c in TICKET_NAMES)
+    target, runs = [row() for _ in range(3)], {run: [row() for _ in range(draw.choice([1, 1, 2, 4]))] for run in range(1, 15)}
+    staged = [(run, *r) for run, rows in runs.items() for r in rows]
+    schema = T.StructType([T.StructField("run", T.LongType()), *TICKET_SCHEMA.fields])
+    table, counts, failed = replay_merges(spark.createDataFrame(staged, schema), spark.createDataFrame(target, TICKET_SCHEMA))
+    want_failed, want_counts = set(), {}
+    for run, rows in runs.items():
+        merged = expected.merge(target, rows)
+        if merged is None:
+            want_failed.add(run)
+            continue
+        target = [r[:-1] for r in merged]
+        want_counts[run] = tuple(sum(r[-1] == action for r in merged) for action in ("insert", "update", "unchanged"))
+    assert 2 < len(want_failed) < 14 and failed == want_failed
+    assert {r[0]: tuple(r[1:]) for r in counts.collect()} == want_counts
+    assert collections.Counter(map(tuple, table.collect())) == collections.Counter(target)

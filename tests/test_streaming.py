@@ -10,8 +10,9 @@ import expected
 from dayload.schemas import TICKET_SCHEMA
 from dayload.session import new_workspace
 from dayload.sinks.snapshots import SnapshotTable
+from dayload.sources.payloads import read_payloads
 from dayload.streaming.ingest import current_events, ingest_payloads, stream_event_versions
-from dayload.streaming.upsert import stream_ticket_upsert
+from dayload.streaming.upsert import apply_batch
 
 
 def split_log(data_dir, folder, parts, hold_last=False):
@@ -51,12 +52,14 @@ def test_event_stream_equals_backfill(spark, data_dir):
     assert got == collections.Counter(expected.event_backfill(f"{data_dir}/sf0.001"))
 
 
-def test_stream_upsert_merges_latest_responses(spark, data_dir):
+def test_stream_upsert_does_not_depend_on_batches(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    ws = new_workspace(spark, "stream-test")
-    tickets = SnapshotTable(spark, f"{ws}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
-    stream_ticket_upsert(spark, tables, tickets, f"{ws}/applied", f"{ws}/checkpoint", "report_payloads*.parquet")
-    staged = [row[3:] for row in expected.ticket_latest_records(tables)]
-    merged = expected.merge(expected._tickets(tables), staged)
-    want = expected._tickets(tables) if merged is None else [r[:-1] for r in merged]
-    assert collections.Counter(tuple(r) for r in tickets.read().collect()) == collections.Counter(want)
+    want = collections.Counter(expected.ticket_stream_upsert(tables))
+    log = read_payloads(spark, f"{tables}/report_payloads.parquet")
+    # In order, out of order, and with the first part delivered again.
+    for order in ([0, 1, 2], [2, 0, 1, 0]):
+        tickets = SnapshotTable(spark, f"{new_workspace(spark, 'stream-test')}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
+        for batch_id, part in enumerate(order):
+            for _ in range(2):  # a batch is tried again after a stop
+                apply_batch(tickets, log.where(log["request_id"] % 3 == part), batch_id)
+        assert collections.Counter(tuple(r) for r in tickets.read().collect()) == want
