@@ -9,7 +9,7 @@ account, report and requested day) into typed tables and keeps them current:
   report fetcher built on the Python data source API.
 * ``operators``  DataFrame-to-DataFrame steps: latest request per day,
   payload classification, flattening, window delete, keyed merge, audits.
-* ``sinks``      Snapshot tables that commit atomically and positional append.
+* ``sinks``      Tables that switch versions in one step, and positional append.
 * ``plans``      The end-to-end jobs: ticket upsert, rolling and month event
   reloads, backfills and replays.
 * ``streaming``  Structured Streaming versions of ingest, stage and reload.

@@ -37,7 +37,7 @@ from dayload.schemas import (
 )
 from dayload.session import configure, new_workspace
 from dayload.sinks.positional import append_by_position
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 from dayload.sources.payloads import read_events, read_payloads, read_tickets, read_with_schema
 
 DEFAULT_AS_OF = dt.date(2025, 10, 30)
@@ -54,12 +54,12 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_payloads(spark, _path(tables_dir, "report_payloads"))
 
 
-def _event_table(spark: SparkSession, tables_dir: str, workspace: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{workspace}/person_events", EVENT_SCHEMA, seed=_path(tables_dir, "person_events"))
+def _event_table(spark: SparkSession, tables_dir: str, workspace: str) -> CatalogTable:
+    return CatalogTable(spark, f"{workspace}/person_events", EVENT_SCHEMA, seed=_path(tables_dir, "person_events"))
 
 
-def _ticket_table(spark: SparkSession, tables_dir: str, workspace: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{workspace}/tickets", TICKET_SCHEMA, seed=_path(tables_dir, "tickets"))
+def _ticket_table(spark: SparkSession, tables_dir: str, workspace: str) -> CatalogTable:
+    return CatalogTable(spark, f"{workspace}/tickets", TICKET_SCHEMA, seed=_path(tables_dir, "tickets"))
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -103,6 +103,19 @@ def request_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
     return R.request_plan(accounts(_payloads(spark, tables_dir)), as_of)
 
 
+def report_fetch(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The latest stored response of each request that a run makes; nulls where the log has none.
+
+    ``sources.report_api.fetch_to_log`` sends the requests of a plan to the service itself.
+    """
+    keys = ["account_id", "report_id", "day"]
+    payloads = _payloads(spark, tables_dir)
+    plan = R.request_plan(accounts(payloads), as_of).select(*keys)
+    start = min(python_window(name, as_of)[0] for name in ("trailing_8", "trailing_7"))
+    recent = latest_requests(payloads.where(F.col("day").between(F.lit(start), F.lit(as_of))))
+    return plan.join(recent, keys, "left").select(*payloads.columns)
+
+
 def refetch_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Report days of the current windows whose latest request failed or never happened."""
     payloads = _payloads(spark, tables_dir)
@@ -316,7 +329,7 @@ def event_day_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the account-days that lack events of their latest response; return the shared event table."""
     workspace = new_workspace(spark, "event_day_repair")
     seed = _path(tables_dir, "account_events")
-    table = SnapshotTable(spark, f"{workspace}/account_events", ACCOUNT_EVENT_SCHEMA, seed=seed)
+    table = CatalogTable(spark, f"{workspace}/account_events", ACCOUNT_EVENT_SCHEMA, seed=seed)
     repair.repair_days(_payloads(spark, tables_dir), table, f"{workspace}/report")
     return table.read()
 
@@ -429,7 +442,7 @@ def ticket_staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark, tables_dir, as_of, attempts=1):
     workspace = new_workspace(spark, "ticket_upsert")
     tickets = _ticket_table(spark, tables_dir, workspace)
-    staging = SnapshotTable(spark, f"{workspace}/ticket_staging", UP.STAGING_SCHEMA)
+    staging = CatalogTable(spark, f"{workspace}/ticket_staging", UP.STAGING_SCHEMA)
     payloads = _payloads(spark, tables_dir)
     result, last = None, None
     for _ in range(attempts):
@@ -446,7 +459,7 @@ def _upsert(spark, tables_dir, as_of, attempts=1):
 def ticket_staging_load(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the staging table with the window's typed records; return it."""
     workspace = new_workspace(spark, "ticket_staging_load")
-    staging = SnapshotTable(spark, f"{workspace}/ticket_staging", UP.STAGING_SCHEMA)
+    staging = CatalogTable(spark, f"{workspace}/ticket_staging", UP.STAGING_SCHEMA)
     UP.replace_staging(staging, UP.staging_rows(_payloads(spark, tables_dir), as_of))
     return staging.read()
 

@@ -18,8 +18,8 @@ The event table is split by event date, so a run rewrites only the window
 and the dates its fresh rows fall on; every other folder is reused as is.
 
 Retries are idempotent: a run records the window it replaced and the
-snapshot it started from. A later run of the same window starts from that
-same snapshot again, so a retry after a stop or a failed day yields the
+version it started from. A later run of the same window starts from that
+same version again, so a retry after a stop or a failed day yields the
 table one clean run would, and rows dated outside the window are never
 appended twice.
 """
@@ -41,7 +41,7 @@ from dayload.operators.latest import latest_requests
 from dayload.operators.partitioning import spread
 from dayload.operators.window import delete_window
 from dayload.schemas import EVENT_NAMES, EVENT_REPORT
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 
 
 @dataclasses.dataclass(frozen=True)
@@ -65,7 +65,7 @@ class LoadFailed(RuntimeError):
 
 @dataclasses.dataclass
 class ReloadResult:
-    snapshot_id: str
+    version_id: str
     audit_path: str | None
     n_old: int
     n_deleted: int
@@ -108,7 +108,7 @@ def fresh_rows(classified: DataFrame, rules: ReloadRules, *carry: str) -> DataFr
 def run_reload(
     spark: SparkSession,
     payloads: DataFrame,
-    table: SnapshotTable,
+    table: CatalogTable,
     as_of: dt.date,
     rules: ReloadRules = ROLLING,
     audit_path: str | None = None,
@@ -121,7 +121,7 @@ def run_reload(
     run = f"{rules.name}:{start.isoformat()}:{end.isoformat()}"
 
     current = table.latest()
-    base = table.snapshot(current.base) if current.run == run and current.base else current
+    base = table.version(current.base) if current.run == run and current.base else current
 
     classified = classified_window(payloads, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -144,7 +144,7 @@ def run_reload(
             kept = kept + rest
         fresh = table.write(fresh_rows(classified, rules), partition=event_date(F.col("data_hora")))
         n_loaded = size(fresh)
-        snapshot = table.commit(kept + fresh, run=run, base=base.id)
+        version = table.commit(kept + fresh, run=run, base=base.id)
 
         if audit_path:
             audit.write.parquet(audit_path)
@@ -153,7 +153,7 @@ def run_reload(
         failures = failed_days(audit).orderBy("account_id").collect()
         n_failed = sum(row["n_failed"] for row in failures)
         result = ReloadResult(
-            snapshot.id, audit_path, n_old, n_deleted, n_loaded, n_old - n_deleted + n_loaded, n_failed
+            version.id, audit_path, n_old, n_deleted, n_loaded, n_old - n_deleted + n_loaded, n_failed
         )
         if failures:
             raise LoadFailed(failure_message(failures), result)

@@ -11,10 +11,10 @@ from dayload.operators.latest import latest_requests
 from dayload.operators.reconcile import reconcile_days
 from dayload.operators.reports import event_status
 from dayload.schemas import EVENT_REPORT, TICKET_KEYS, TICKET_NAMES
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 
 
-def repair_days(payloads: DataFrame, table: SnapshotTable, report_path: str) -> None:
+def repair_days(payloads: DataFrame, table: CatalogTable, report_path: str) -> None:
     """Replace every account-day that lacks events of its latest response, in one commit.
 
     The comparison is written to ``report_path`` first; only the responses of

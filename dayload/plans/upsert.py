@@ -34,7 +34,7 @@ from dayload.operators.merge import CONFLICT, INSERT, RETAIN, UNCHANGED, UPDATE,
 from dayload.operators.partitioning import spread
 from dayload.plans.reload import window_requests
 from dayload.schemas import TICKET_COLUMNS, TICKET_KEYS, TICKET_NAMES, TICKET_REPORT, TICKET_VALUES
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 
 STAGING_SCHEMA = T.StructType(
     [T.StructField("account_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("pos", T.IntegerType())]
@@ -49,7 +49,7 @@ class MergeConflict(RuntimeError):
 
 @dataclasses.dataclass
 class UpsertResult:
-    snapshot_id: str
+    version_id: str
     n_staged: int
     n_insert: int
     n_update: int
@@ -78,7 +78,7 @@ def upsert_audit(payloads: DataFrame, as_of: dt.date, classified: DataFrame | No
     return day_audit(accounts(payloads), classified, F.lit(start), F.lit(end))
 
 
-def replace_staging(staging: SnapshotTable, rows: DataFrame) -> int:
+def replace_staging(staging: CatalogTable, rows: DataFrame) -> int:
     """Replace the staging table with ``rows``; returns the rows staged."""
     obs = Observation("staged")
     parts = staging.write(rows.observe(obs, F.count(F.lit(1)).alias("n")))
@@ -87,9 +87,9 @@ def replace_staging(staging: SnapshotTable, rows: DataFrame) -> int:
 
 
 def merge_into(
-    tickets: SnapshotTable, source: DataFrame, compare=exact, run: str | None = None
+    tickets: CatalogTable, source: DataFrame, compare=exact, run: str | None = None
 ) -> tuple[str, dict]:
-    """Merge ``source`` into ``tickets`` and commit; returns (snapshot id, counts).
+    """Merge ``source`` into ``tickets`` and commit; returns (version id, counts).
 
     The merged rows are written once, with each row's action stored beside
     the table's columns; the counts are observed during that write. A
@@ -110,19 +110,19 @@ def merge_into(
         raise MergeConflict(
             f"merge cardinality violation: {figures[CONFLICT]} target row(s) matched by two or more differing source rows"
         )
-    snapshot = tickets.commit(parts, run=run, base=base.id)
+    version = tickets.commit(parts, run=run, base=base.id)
     counts = {
         "n_insert": figures[INSERT], "n_update": figures[UPDATE], "n_unchanged": figures[UNCHANGED],
         "n_retain": figures[RETAIN], "n_affected": figures[INSERT] + figures[UPDATE], "n_final": figures["final"],
     }
-    return snapshot.id, counts
+    return version.id, counts
 
 
 def run_upsert(
     spark: SparkSession,
     payloads: DataFrame,
-    tickets: SnapshotTable,
-    staging: SnapshotTable,
+    tickets: CatalogTable,
+    staging: CatalogTable,
     as_of: dt.date,
     audit_path: str | None = None,
 ) -> UpsertResult:
@@ -136,5 +136,5 @@ def run_upsert(
     finally:
         classified.unpersist()
     run = f"ticket_upsert:{start.isoformat()}:{end.isoformat()}"
-    snapshot_id, counts = merge_into(tickets, staging.read(), run=run)
-    return UpsertResult(snapshot_id, n_staged, **counts)
+    version_id, counts = merge_into(tickets, staging.read(), run=run)
+    return UpsertResult(version_id, n_staged, **counts)

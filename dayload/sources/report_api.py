@@ -17,8 +17,6 @@ from __future__ import annotations
 import base64
 import dataclasses
 import datetime as dt
-import json
-import os
 import random
 import time
 import urllib.error
@@ -76,30 +74,6 @@ def basic_credentials(user: str, password: str) -> str:
     return base64.b64encode(f"{user}:{password}".encode()).decode()
 
 
-@dataclasses.dataclass(frozen=True)
-class FileTransport:
-    """Serve recorded responses from files instead of the network.
-
-    A response for report R, user U and day D is the file
-    ``<folder>/<R>/<U>/<yyyy-mm-dd>.json`` holding ``{"status": ..., "body":
-    ..., "error": ...}``; a missing file is a 404. For replaying recorded
-    traffic and for running without the service.
-    """
-
-    folder: str
-
-    def __call__(self, params: dict) -> tuple[int, str]:
-        day = dt.datetime.strptime(params["startDate"], "%d/%m/%Y").date()
-        path = os.path.join(self.folder, params["reportId"], params["userId"], f"{day.isoformat()}.json")
-        if not os.path.exists(path):
-            raise FetchError("HTTPError: 404 Not Found", 404, None)
-        with open(path, encoding="utf-8") as fh:
-            rec = json.load(fh)
-        if rec.get("error"):
-            raise FetchError(rec["error"], rec.get("status"), rec.get("body"))
-        return rec["status"], rec.get("body")
-
-
 def _request_id(now: float) -> int:
     # Milliseconds since the epoch in the high bits, random low bits.
     return (int(now * 1000) << 22) | random.getrandbits(22)

@@ -1,4 +1,4 @@
-"""The report API as a Spark data source: ``spark.read.format("report_api")``.
+"""The report API as a Spark data source: ``spark.read.format(source.name())``.
 
 One input partition per (account, report, day) of the requested range, each
 fetched by one task on the executors. Suits runs whose accounts can be
@@ -10,9 +10,8 @@ Options:
 * ``accounts``: comma-separated account (user) ids;
 * ``reports``: comma-separated report ids, default ``97,1``;
 * ``start``, ``end``: first and last requested day, ISO dates, inclusive;
-* ``url`` and ``credentials`` (base64 ``user:password``) for the live
-  service, with ``timeout`` in seconds (default 300); or ``recorded``, a
-  folder of recorded responses (see ``report_api.FileTransport``).
+* ``url`` and ``credentials`` (base64 ``user:password``) of the service, with
+  ``timeout`` in seconds (default 300).
 
 Reading again fetches again, so write the rows to the payload log before
 using them (``load_to_log``).
@@ -52,30 +51,32 @@ class ReportApiReader(DataSourceReader):
         days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         return [InputPartition((a, r, d.isoformat())) for a in accounts for r in reports for d in days]
 
-    def read(self, partition):
-        from dayload.sources.report_api import FileTransport, HttpTransport, _fetch_one
+    def transport(self):
+        """What sends a request: a function from its parameters to status and body."""
+        from dayload.sources.report_api import HttpTransport
 
         o = self.options
-        if o.get("recorded"):
-            transport = FileTransport(o["recorded"])
-        else:
-            transport = HttpTransport(o["url"], o["credentials"], float(o.get("timeout", 300)))
+        return HttpTransport(o["url"], o["credentials"], float(o.get("timeout", 300)))
+
+    def read(self, partition):
+        from dayload.sources.report_api import _fetch_one
+
         account_id, report_id, day = partition.value
-        yield _fetch_one(transport, account_id, report_id, dt.date.fromisoformat(day))
+        yield _fetch_one(self.transport(), account_id, report_id, dt.date.fromisoformat(day))
 
 
-def register(spark: SparkSession) -> None:
-    """Register the ``report_api`` format with the session."""
+def register(spark: SparkSession, source: type[DataSource] = ReportApiDataSource) -> None:
+    """Register the ``report_api`` format, or a variant of it, with the session."""
     from dayload.session import ship_package
 
     ship_package(spark)
-    spark.dataSource.register(ReportApiDataSource)
+    spark.dataSource.register(source)
 
 
-def load_to_log(spark: SparkSession, log_path: str, **options: str) -> DataFrame:
+def load_to_log(spark: SparkSession, log_path: str, source: type[DataSource] = ReportApiDataSource, **options: str) -> DataFrame:
     """Fetch with the ``report_api`` format and append the rows to the payload
     log at ``log_path`` as a new folder; returns the rows written."""
-    register(spark)
+    register(spark, source)
     folder = f"{log_path.rstrip('/')}/fetched_at={dt.datetime.now():%Y%m%dT%H%M%S%f}"
-    spark.read.format("report_api").options(**options).load().write.parquet(folder)
+    spark.read.format(source.name()).options(**options).load().write.parquet(folder)
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(folder)

@@ -16,7 +16,7 @@ from dayload.operators.classify import classify_tickets
 from dayload.operators.flatten import ticket_rows
 from dayload.operators.partitioning import spread
 from dayload.schemas import TICKET_KEYS, TICKET_NAMES, TICKET_REPORT
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 from dayload.streaming.ingest import read_payload_stream
 
 #: Where a row came from; null for rows that the table held before the stream.
@@ -46,7 +46,7 @@ def upsert_newer(held: DataFrame, arriving: DataFrame) -> DataFrame:
     return kept.unionByName(fresh).unionByName(keyless.select(*columns)).unionByName(added.select(*columns))
 
 
-def apply_batch(tickets: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(tickets: CatalogTable, batch: DataFrame, batch_id: int) -> None:
     """Merge the good ticket responses of a batch in one commit; a batch that is already in the table changes nothing."""
     run = f"stream_batch:{batch_id}"
     current = tickets.latest()
@@ -59,7 +59,7 @@ def apply_batch(tickets: SnapshotTable, batch: DataFrame, batch_id: int) -> None
 
 
 def stream_ticket_upsert(
-    spark: SparkSession, source: str, tickets: SnapshotTable, checkpoint: str, file_pattern: str | None = None
+    spark: SparkSession, source: str, tickets: CatalogTable, checkpoint: str, file_pattern: str | None = None
 ) -> None:
     """Run the stream until the available responses are merged."""
     query = (

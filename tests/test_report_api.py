@@ -3,13 +3,14 @@ responses, user and password below are made up for these tests."""
 
 import datetime as dt
 import io
-import json
-import os
 import urllib.error
 
 import pytest
 
+from dayload import jobs
+from dayload.session import new_workspace
 from dayload.sources import report_api as api
+from dayload.sources.report_source import ReportApiDataSource, ReportApiReader, load_to_log
 
 
 class FakeResponse(io.BytesIO):
@@ -59,22 +60,32 @@ def test_http_transport_ok_error_and_timeout(monkeypatch):
     assert err.value.status is None and "TimeoutError" in str(err.value)
 
 
-def test_fetch_to_log_records_every_outcome(spark, tmp_path):
-    folder = tmp_path / "recorded"
-    for report, user, day, rec in [
-        (97, 5, "2024-01-02", {"status": 200, "body": '{"data": [[]]}'}),
-        (1, 5, "2024-01-02", {"status": 504, "body": "<html>504</html>", "error": "HTTPError: 504"}),
-    ]:
-        path = folder / str(report) / str(user)
-        os.makedirs(path, exist_ok=True)
-        (path / f"{day}.json").write_text(json.dumps(rec))
+def recorded_transport(responses):
+    """A transport that answers from ``responses``: report, user and day to status, body and error."""
+
+    def transport(params):
+        from dayload.sources.report_api import FetchError
+
+        status, body, error = responses.get(
+            (params["reportId"], params["userId"], params["startDate"]), (404, None, "HTTPError: 404 Not Found")
+        )
+        if error:
+            raise FetchError(error, status, body)
+        return status, body
+
+    return transport
+
+
+def test_fetch_to_log_records_every_outcome(spark):
+    transport = recorded_transport({
+        ("97", "5", "02/01/2024"): (200, '{"data": [[]]}', None),
+        ("1", "5", "02/01/2024"): (504, "<html>504</html>", "HTTPError: 504"),
+    })
     plan = spark.createDataFrame(
         [(5, 97, dt.date(2024, 1, 2)), (5, 1, dt.date(2024, 1, 2)), (5, 1, dt.date(2024, 1, 3))],
         "account_id bigint, report_id int, day date",
     )
-    from dayload.session import new_workspace
-
-    rows = api.fetch_to_log(spark, plan, api.FileTransport(str(folder)), new_workspace(spark, "fetch-test")).collect()
+    rows = api.fetch_to_log(spark, plan, transport, new_workspace(spark, "fetch-test")).collect()
     got = {(r.report_id, r.day.isoformat()): (r.http_status, r.body, r.error) for r in rows}
     assert got == {
         (97, "2024-01-02"): (200, '{"data": [[]]}', None),
@@ -84,17 +95,34 @@ def test_fetch_to_log_records_every_outcome(spark, tmp_path):
     assert len({r.request_id for r in rows}) == 3
 
 
-def test_report_api_format_reads_one_partition_per_request(spark, tmp_path):
-    from dayload.session import new_workspace
-    from dayload.sources.report_source import load_to_log
+def test_report_api_format_reads_one_partition_per_request(spark):
+    transport = recorded_transport({("97", "9", "02/01/2024"): (200, '{"data": []}', None)})
+
+    class RecordedReader(ReportApiReader):
+        def transport(self):
+            return transport
+
+    class RecordedSource(ReportApiDataSource):
+        def reader(self, schema):
+            return RecordedReader(dict(self.options))
 
-    folder = tmp_path / "recorded"
-    path = folder / "97" / "9"
-    os.makedirs(path)
-    (path / "2024-01-02.json").write_text(json.dumps({"status": 200, "body": '{"data": []}'}))
     rows = load_to_log(
-        spark, new_workspace(spark, "source-test"),
-        accounts="9", reports="97,1", start="2024-01-01", end="2024-01-02", recorded=str(folder),
+        spark, new_workspace(spark, "source-test"), RecordedSource,
+        accounts="9", reports="97,1", start="2024-01-01", end="2024-01-02",
     ).collect()
     got = sorted((r.report_id, r.day.isoformat(), r.http_status) for r in rows)
     assert got == [(1, "2024-01-01", 404), (1, "2024-01-02", 404), (97, "2024-01-01", 404), (97, "2024-01-02", 200)]
+
+
+def test_stored_response_of_every_planned_request(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    got = jobs.report_fetch(spark, tables).collect()
+    plan = jobs.request_plan(spark, tables).collect()
+    stored = {(r.account_id, r.report_id, r.day): r for r in jobs.payload_latest(spark, tables).collect()}
+    keys = [(r.account_id, r.report_id, r.day) for r in got]
+    assert sorted(keys) == sorted((r.account_id, r.report_id, r.day) for r in plan)
+    for key, row in zip(keys, got):
+        if key in stored:
+            assert row == stored[key]
+        else:
+            assert row.request_id is row.http_status is row.body is None

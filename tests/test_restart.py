@@ -1,5 +1,5 @@
 """Jobs stopped part-way and started again leave the tables one clean run
-would. A stop is simulated by failing the commit of a snapshot."""
+would. A stop is simulated by failing the commit of a version."""
 
 import collections
 import datetime as dt
@@ -14,7 +14,7 @@ from dayload.plans import reload as RL
 from dayload.plans import upsert as UP
 from dayload.schemas import EVENT_SCHEMA, TICKET_SCHEMA
 from dayload.session import new_workspace
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 from dayload.sources.payloads import read_payloads
 
 AS_OF = dt.date(2025, 10, 30)
@@ -35,19 +35,19 @@ def tables(data_dir):
 
 def test_reload_stopped_then_retried(spark, tables, monkeypatch):
     workspace = new_workspace(spark, "restart-test")
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
 
-    real_commit = SnapshotTable.commit
+    real_commit = CatalogTable.commit
 
     def stopping_commit(self, *args, **kwargs):
         raise Stop()
 
-    monkeypatch.setattr(SnapshotTable, "commit", stopping_commit)
+    monkeypatch.setattr(CatalogTable, "commit", stopping_commit)
     with pytest.raises(Stop):
         RL.run_reload(spark, payloads, table, AS_OF, RL.ROLLING)
     assert table.latest().id == "seed"
-    monkeypatch.setattr(SnapshotTable, "commit", real_commit)
+    monkeypatch.setattr(CatalogTable, "commit", real_commit)
 
     for _ in range(3):
         try:
@@ -59,7 +59,7 @@ def test_reload_stopped_then_retried(spark, tables, monkeypatch):
 
 def test_later_window_builds_on_earlier_run(spark, tables):
     workspace = new_workspace(spark, "restart-test")
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
     for as_of in (AS_OF, AS_OF + dt.timedelta(days=1)):
         try:
@@ -67,15 +67,15 @@ def test_later_window_builds_on_earlier_run(spark, tables):
         except RL.LoadFailed:
             pass
     snap = table.latest()
-    first = table.snapshot(snap.base)
+    first = table.version(snap.base)
     assert first.run.startswith("rolling_reload:2025-10-24")
     assert snap.run.startswith("rolling_reload:2025-10-25")
 
 
 def test_upsert_stopped_before_merge_commit(spark, tables, monkeypatch):
     workspace = new_workspace(spark, "restart-test")
-    tickets = SnapshotTable(spark, f"{workspace}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
-    staging = SnapshotTable(spark, f"{workspace}/staging", UP.STAGING_SCHEMA)
+    tickets = CatalogTable(spark, f"{workspace}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
+    staging = CatalogTable(spark, f"{workspace}/staging", UP.STAGING_SCHEMA)
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
 
     real_merge = UP.merge_into
@@ -98,7 +98,7 @@ def test_compaction_keeps_rows(spark, tables):
     from pyspark.sql import functions as F
 
     workspace = new_workspace(spark, "compact-test")
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
     for as_of in (AS_OF - dt.timedelta(days=3), AS_OF):
         try:
@@ -117,10 +117,10 @@ def test_compaction_keeps_rows(spark, tables):
 
 def test_month_reload_stopped_then_retried(spark, tables, monkeypatch):
     workspace = new_workspace(spark, "restart-test")
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
 
-    real_write = SnapshotTable.write
+    real_write = CatalogTable.write
     calls = []
 
     def stop_after_first_write(self, *args, **kwargs):
@@ -129,11 +129,11 @@ def test_month_reload_stopped_then_retried(spark, tables, monkeypatch):
         calls.append(1)
         return real_write(self, *args, **kwargs)
 
-    monkeypatch.setattr(SnapshotTable, "write", stop_after_first_write)
+    monkeypatch.setattr(CatalogTable, "write", stop_after_first_write)
     with pytest.raises(Stop):
         RL.run_reload(spark, payloads, table, AS_OF, RL.MONTH)
     assert table.latest().id == "seed"
-    monkeypatch.setattr(SnapshotTable, "write", real_write)
+    monkeypatch.setattr(CatalogTable, "write", real_write)
     for _ in range(2):
         try:
             RL.run_reload(spark, payloads, table, AS_OF, RL.MONTH)
@@ -148,7 +148,7 @@ def test_month_reload_stopped_then_retried(spark, tables, monkeypatch):
 def test_reload_without_good_days(spark, tables, rules, seeded, case):
     workspace = new_workspace(spark, "restart-test")
     seed = f"{tables}/person_events.parquet" if seeded else None
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=seed)
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=seed)
     before = table.read().count()
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
     if case == "all failed":
@@ -160,7 +160,7 @@ def test_reload_without_good_days(spark, tables, rules, seeded, case):
     with pytest.raises(RL.LoadFailed) as failed:
         RL.run_reload(spark, payloads, table, AS_OF, rules, audit_path=f"{workspace}/audit")
     result = failed.value.result
-    assert table.latest().id == result.snapshot_id
+    assert table.latest().id == result.version_id
     assert (result.n_old, result.n_loaded, result.n_final) == (before, 0, table.read().count())
     assert spark.read.parquet(result.audit_path).where("status = 'error'").count() == result.n_failed > 0
     if case == "all failed":
@@ -169,10 +169,25 @@ def test_reload_without_good_days(spark, tables, rules, seeded, case):
 
 def test_retry_after_compaction(spark, tables):
     workspace = new_workspace(spark, "restart-test")
-    table = SnapshotTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    table = CatalogTable(spark, f"{workspace}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
     payloads = read_payloads(spark, f"{tables}/report_payloads.parquet")
     for _ in range(2):
         with pytest.raises(RL.LoadFailed):
             RL.run_reload(spark, payloads, table, AS_OF, RL.ROLLING)
         table.compact(event_date(F.col("data_hora")))
     assert bag(table.read().collect()) == bag(expected.rolling_reload(tables))
+
+
+def test_view_shows_the_current_version(spark, tables):
+    table = CatalogTable(spark, f"{new_workspace(spark, 'view-test')}/events", EVENT_SCHEMA, seed=f"{tables}/person_events.parquet")
+    events = table.read()
+    added = table.write(events.limit(3))
+    first = table.commit([*table.latest().parts, *added], run="it's a run")
+    assert bag(spark.table(table.name).collect()) == bag(table.read().collect())
+    assert table.latest() == first
+    dated = table.write(table.read(), partition=event_date(F.col("data_hora")))
+    table.commit(dated, base=first.id)
+    assert bag(spark.table(table.name).collect()) == bag(table.read(first).collect())
+    assert events.where("data_hora is null").count() == 0 or any(p.day is None for p in table.latest().parts)
+    table.commit([])
+    assert spark.table(table.name).count() == table.read().count() == 0

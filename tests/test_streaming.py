@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import expected
 from dayload.schemas import TICKET_SCHEMA
 from dayload.session import new_workspace
-from dayload.sinks.snapshots import SnapshotTable
+from dayload.sinks.catalog_table import CatalogTable
 from dayload.sources.payloads import read_payloads
 from dayload.streaming.ingest import current_events, ingest_payloads, stream_event_versions
 from dayload.streaming.upsert import apply_batch
@@ -58,7 +58,7 @@ def test_stream_upsert_does_not_depend_on_batches(spark, data_dir):
     log = read_payloads(spark, f"{tables}/report_payloads.parquet")
     # In order, out of order, and with the first part delivered again.
     for order in ([0, 1, 2], [2, 0, 1, 0]):
-        tickets = SnapshotTable(spark, f"{new_workspace(spark, 'stream-test')}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
+        tickets = CatalogTable(spark, f"{new_workspace(spark, 'stream-test')}/tickets", TICKET_SCHEMA, seed=f"{tables}/tickets.parquet")
         for batch_id, part in enumerate(order):
             for _ in range(2):  # a batch is tried again after a stop
                 apply_batch(tickets, log.where(log["request_id"] % 3 == part), batch_id)
