@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +34,11 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NAMES = ("password", "passwd", "pwd", "pass", "secret", "token", "apikey", "api_key", "api-key", "key", "access_key",
          "secret_key", "private_key", "auth", "authorization", "bearer", "credential", "credentials")
 
+#: What can stand before a secret that no pattern knows. Examples are shown to the model after these, too.
+OPENINGS = ("pwd=", "pass: ", "key = ", "credential: ", 'private_key="', "auth=", "Bearer ", "")
+#: Least and greatest length of secrets shown in other characters. A corpus may hold secrets of few lengths.
+LENGTHS = (16, 64)
+
 _TOKENS = tb.byte_flags(outside=bytes(c for c in range(128) if not (chr(c).isalnum() or chr(c) in "+/_-")))
 _HEX = ~tb.byte_flags(outside=b"0123456789abcdef")
 _ASSIGNS = ~tb.byte_flags(outside=b"=:")
@@ -183,22 +190,55 @@ def _marginals(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple
     return both / both.sum(axis=2, keepdims=True), pairs.sum(axis=(0, 1))
 
 
+def _values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Start of the match, and start and end of the secret itself, for every match that no earlier one covers."""
+    found, last = [], 0
+    for start, kind, end in spans:
+        if start >= last:
+            value = ASSIGN.match(text, start).start(2) if kind == 0 else start
+            found.append((start, value, end))
+            last = end
+    return found
+
+
+def disguised(text: str, spans: list[tuple[int, int, int]], seed: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """A copy of the text whose secrets have other openings and other characters, so that no pattern shows them.
+
+    ``spans`` and those returned are as ``_values`` gives them.
+    """
+    draw = random.Random(seed)
+    parts, moved, size, last = [], [], 0, 0
+    for start, value, end in spans:
+        between = text[last:start]
+        name = draw.choice(OPENINGS)
+        secret = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(*LENGTHS)))
+        parts += [between, name, secret]
+        begin = size + len(between)
+        size = begin + len(name) + len(secret)
+        moved.append((begin, begin + len(name), size))
+        last = end
+    return "".join([*parts, text[last:]]), moved
+
+
 def train(texts: list[str], steps: int = 150, width: int = 48, rate: float = 0.15) -> Field | None:
     """Fit the field on texts whose pattern matches serve as examples; None if they hold no match.
 
-    Lines are cut into runs of ``width`` tokens. All runs with a secret are
-    used, and four times as many without one.
+    Each text with a match is used twice, as it is and disguised, so that the
+    field learns more than the patterns. Lines are cut into runs of ``width``
+    tokens. All runs with a secret are used, and four times as many without
+    one: half of them those with the longest tokens, which are the easiest to
+    mistake for a secret.
     """
+    examples = [(text, _values(text, spans)) for text, spans in zip(texts, scan(texts, None))]
+    examples += [disguised(text, spans, k) for k, (text, spans) in enumerate(examples) if spans]
     runs, tags = [], []
-    for block in tb.blocks(pa.array(texts, pa.string())):
+    for block in tb.blocks(pa.array([text for text, _ in examples], pa.string())):
         found, chars = tokens(block), _characters(block.data)
         own = np.zeros(len(found.starts), np.int8)
         at = chars[found.starts]
-        for spans, base in zip(_pattern_spans(block, texts[block.first : block.last], chars), chars[block.offsets]):
-            for start, kind, end in spans:
+        for (_, spans), base in zip(examples[block.first : block.last], chars[block.offsets]):
+            for _, start, end in spans:
                 inside = np.flatnonzero((at >= base + start) & (at < base + end))
-                if kind == 0:  # the name is not part of the secret
-                    inside = inside[1:]
                 if len(inside):
                     own[inside] = INSIDE
                     own[inside[0]] = BEGIN
@@ -210,7 +250,9 @@ def train(texts: list[str], steps: int = 150, width: int = 48, rate: float = 0.1
     if not with_secret:
         return None
     others = [i for i, t in enumerate(tags) if not t.any()]
-    chosen = with_secret + others[:: max(1, len(others) // (4 * len(with_secret)))]
+    half = 2 * len(with_secret)
+    others.sort(key=lambda i: -int(runs[i][0].max()))
+    chosen = with_secret + others[:half] + others[half :: max(1, (len(others) - half) // half)]
     features = np.zeros((len(_SIZES), len(chosen), width), np.int64)
     truth, real = np.zeros((len(chosen), width), np.int64), np.zeros((len(chosen), width), bool)
     for k, i in enumerate(chosen):
@@ -247,17 +289,27 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fiel
     def first_match(texts: pa.Array) -> pa.Array:
         return pa.array([own[0][0] if own else None for own in scan(texts.to_pylist(), None)], pa.int32())
 
-    order = [F.xxhash64(id_col, F.lit("secrets")), F.xxhash64(text_col)]
-    texts = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"), F.struct(*order).alias("rank"))
-    start = F.greatest(F.lit(1), F.col("at") - SAMPLE_CHARS // 2)
-    part = F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("part")
-    found = texts.withColumn("at", first_match("text")).where("at is not null").select("rank", part)
-    matched = found.orderBy("rank").limit(SAMPLE_MATCHED).collect()
+    rank = F.struct(F.xxhash64(id_col, F.lit("secrets")).alias("a"), F.xxhash64(text_col).alias("b"))
+    texts = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"), rank.alias("rank"))
+
+    def lowest(rows: DataFrame, n: int) -> list:
+        # Ranks and places alone are sorted; the chosen texts are fetched afterwards.
+        return [(tuple(row["rank"]), row["at"]) for row in rows.select("rank", "at").orderBy("rank").limit(n).collect()]
+
+    matched = dict(lowest(texts.withColumn("at", first_match("text")).where("at is not null"), SAMPLE_MATCHED))
     if not matched:
         return None
-    others = texts.select("rank", F.substring("text", 1, SAMPLE_CHARS).alias("part")).orderBy("rank").limit(SAMPLE_OTHERS)
-    others = others.where(first_match("part").isNull()).collect()
-    return train([row["part"] for row in matched + others])
+    others = dict(lowest(texts.withColumn("at", F.lit(0)), SAMPLE_OTHERS))
+    wanted = docs.sparkSession.createDataFrame(
+        [(key, at, key in matched) for key, at in (others | matched).items()],
+        "rank struct<a: bigint, b: bigint>, at int, matched boolean",
+    )
+    start = F.greatest(F.lit(1), F.col("at") - SAMPLE_CHARS // 2)
+    part = F.substring("text", start, F.lit(SAMPLE_CHARS))
+    # At most SAMPLE_MATCHED + SAMPLE_OTHERS short rows are broadcast. Repeated rows come once.
+    found = texts.join(F.broadcast(wanted), "rank").groupBy("rank", "matched").agg(F.first(part).alias("part"))
+    found = found.where(F.col("matched") | first_match("part").isNull())
+    return train([row["part"] for row in found.orderBy("rank").collect()])
 
 
 def _tagged_spans(field: Field, block: tb.Block, chars: np.ndarray) -> Iterator[tuple[int, int, int]]:

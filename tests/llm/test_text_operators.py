@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import os
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -73,6 +75,35 @@ def test_random_field_finds_secrets_without_a_pattern():
     assert [(text[start:end]) for start, kind, end in spans if kind == 3] == [hidden]
 
 
+def test_disguised_secrets_keep_their_places():
+    # Credentials made up for this test.
+    text = 'é "token" : "q8Zr5Tn2Lw9Xc4Vb" and 0123456789abcdef0123, password=secret=abcdefghijklmnop.'
+    spans = secrets._values(text, secrets.scan([text], None)[0])
+    hidden, moved = secrets.disguised(text, spans, 1)
+    assert secrets.scan([hidden], None) == [[]]
+    assert len(moved) == len(spans) == 3 and hidden.startswith("é ") and hidden.count(" and ") == 1
+    for _, new_start, new_end in moved:
+        assert hidden[new_start:new_end].isalnum() and 16 <= new_end - new_start <= 64
+
+
+def test_random_field_finds_planted_secrets(spark, data_dir):
+    # Credentials made up for this test, planted in real texts; no pattern fits them.
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    field = secrets.fit(docs)
+    clean = [text for _, text in texts_of(docs) if text and len(text) > 200 and not secrets.scan([text], None)[0]][:200]
+    assert sum(bool(spans) for spans in secrets.scan(clean, field)) <= len(clean) // 100
+    draw, found = random.Random(5), 0
+    for k, text in enumerate(clean):
+        value = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(20, 44)))
+        name = ("pwd=", "credential: ", 'private_key = "', "Authorization: Bearer ")[k % 4]
+        at = text.index(" ", len(text) // 2) if " " in text[len(text) // 2 :] else len(text)
+        planted = f"{text[:at]} {name}{value} {text[at:]}"
+        assert not secrets.scan([planted], None)[0]
+        start = planted.index(value)
+        found += (start, 3, start + len(value)) in secrets.scan([planted], field)[0]
+    assert found >= 0.9 * len(clean)
+
+
 def test_random_field_learns_from_rare_matches(spark, monkeypatch):
     # Credentials made up for this test: one long text of many has them.
     monkeypatch.setattr(secrets, "SAMPLE_OTHERS", 20)
