@@ -32,14 +32,15 @@ VERSION_KEY = ["account_id", "day"]
 def read_payload_stream(
     spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The payload files arriving in ``folder`` (optionally only names
-    matching ``file_pattern``), oldest first, as a stream."""
+    """The payload files arriving in ``folder``, oldest first, as a stream.
+
+    With ``file_pattern``, only entries of the folder with a matching name: a
+    file, or a table folder with all its part files.
+    """
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}" if file_pattern else folder)
 
 
 def _run(df: DataFrame, output: str, checkpoint: str, mode: str = "append") -> None:

@@ -5,8 +5,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import expected
+from dayload import jobs
 from dayload.schemas import TICKET_SCHEMA
 from dayload.session import new_workspace
 from dayload.sinks.catalog_table import CatalogTable
@@ -63,3 +65,25 @@ def test_stream_upsert_does_not_depend_on_batches(spark, data_dir):
             for _ in range(2):  # a batch is tried again after a stop
                 apply_batch(tickets, log.where(log["request_id"] % 3 == part), batch_id)
         assert collections.Counter(tuple(r) for r in tickets.read().collect()) == want
+
+
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, data_dir):
+    """The small tables, with the payload log as a folder of part files."""
+    tables = new_workspace(spark, "stream-test")
+    log = pq.read_table(f"{data_dir}/sf0.001/report_payloads.parquet")
+    os.makedirs(f"{tables}/report_payloads.parquet")
+    half = log.num_rows // 2
+    for i, part in enumerate([log.slice(0, half), log.slice(half)]):
+        pq.write_table(part, f"{tables}/report_payloads.parquet/part-{i}.parquet")
+    os.symlink(f"{data_dir}/sf0.001/tickets.parquet", f"{tables}/tickets.parquet")
+    return tables
+
+
+def same_as_model(job, spark, tables, data_dir):
+    want = getattr(expected, job.__name__)(f"{data_dir}/sf0.001")
+    return collections.Counter(tuple(r) for r in job(spark, tables).collect()) == collections.Counter(want)
+
+
+def test_event_stream_reads_a_log_in_part_files(spark, tables_in_folders, data_dir):
+    assert same_as_model(jobs.event_stream_reload, spark, tables_in_folders, data_dir)
