@@ -87,3 +87,8 @@ def same_as_model(job, spark, tables, data_dir):
 
 def test_event_stream_reads_a_log_in_part_files(spark, tables_in_folders, data_dir):
     assert same_as_model(jobs.event_stream_reload, spark, tables_in_folders, data_dir)
+
+
+def test_payload_stream_reads_a_log_in_part_files(spark, tables_in_folders, data_dir):
+    log = read_payloads(spark, f"{data_dir}/sf0.001/report_payloads.parquet").collect()
+    assert collections.Counter(jobs.payload_stream_ingest(spark, tables_in_folders).collect()) == collections.Counter(log)
