@@ -92,3 +92,8 @@ def test_event_stream_reads_a_log_in_part_files(spark, tables_in_folders, data_d
 def test_payload_stream_reads_a_log_in_part_files(spark, tables_in_folders, data_dir):
     log = read_payloads(spark, f"{data_dir}/sf0.001/report_payloads.parquet").collect()
     assert collections.Counter(jobs.payload_stream_ingest(spark, tables_in_folders).collect()) == collections.Counter(log)
+
+
+@pytest.mark.parametrize("job", [jobs.ticket_stream_stage, jobs.ticket_stream_upsert])
+def test_ticket_streams_read_a_log_in_part_files(spark, tables_in_folders, data_dir, job):
+    assert same_as_model(job, spark, tables_in_folders, data_dir)
