@@ -18,25 +18,29 @@ row is checked against at most seven runs.
 run stages the latest ok ticket responses of its eight-day window and merges
 them. ``run_ledger`` accounts for the runs as they were made. Both rest on
 ``replay_merges``: a key's rows evolve independently of other keys, except
-that a run whose merge meets a conflict anywhere changes nothing. Each key's
-history is folded in one task (``applyInPandas``) over its distinct staged rows
-with copy counts, and reports every run in which it meets a conflict. The fold
-is repeated without these runs until no run changes sides, which takes two or
-three rounds however many runs fail.
+that a run whose merge meets a conflict anywhere changes nothing. The differing
+rows of a key are numbered first, so that its history is a list of small numbers.
+Each task folds the histories of all its keys one after the other and reports
+every run in which it meets a conflict. The fold is repeated without these runs
+until no run changes sides, which takes two or three rounds however many runs fail.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dayload.functions.windows import event_date
 from dayload.operators.classify import ERROR, classify_events, classify_tickets
 from dayload.operators.flatten import event_rows, ticket_rows
 from dayload.operators.latest import request_order
 from dayload.operators.partitioning import spread
-from dayload.schemas import EVENT_NAMES, EVENT_REPORT, TICKET_NAMES, TICKET_REPORT, TICKET_SCHEMA
+from dayload.schemas import EVENT_NAMES, EVENT_REPORT, TICKET_KEYS, TICKET_NAMES, TICKET_REPORT, TICKET_VALUES
+from dayload.session import new_workspace, ship_package
 
 EVENT_WINDOW = 7
 
@@ -124,7 +128,7 @@ def run_time(number: Column) -> Column:
 
 
 def ticket_activity(payloads: DataFrame) -> DataFrame:
-    """Per ticket request, the numbers of the runs that use it (``run``).
+    """Per ticket request that any run uses, the numbers of these runs (``runs``).
 
     A run uses, for each account-day of the eight days ending on its date, the
     latest request made before the next run.
@@ -138,13 +142,15 @@ def ticket_activity(payloads: DataFrame) -> DataFrame:
     first = F.greatest("made", opens.cast("bigint"))
     last = F.least(F.coalesce(F.lead("made").over(order) - 1, opens + 15), opens + 15).cast("bigint")
     spans = requests.select("request_id", first.alias("first"), last.alias("last")).where("first <= last")
-    return spans.select("request_id", F.explode(F.sequence("first", "last")).alias("run")).join(runs, "run", "left_semi")
+    used = spans.select("request_id", F.explode(F.sequence("first", "last")).alias("run")).join(runs, "run", "left_semi")
+    return used.groupBy("request_id").agg(F.collect_list("run").alias("runs"))
 
 
 COUNTS = ["n_insert", "n_update", "n_unchanged"]
-FOLD_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType()), *(T.StructField(c, T.LongType()) for c in ("run", "n", *COUNTS))] + list(TICKET_SCHEMA.fields)
-)
+#: What a fold returns: ``row`` (a row of the final table and its copies ``n``), ``run`` (rows that a run changed) or ``conflict``.
+FOLD_SCHEMA = f"kind string, protocolo string, fila string, variant int, n bigint, run bigint, {', '.join(f'{c} bigint' for c in COUNTS)}"
+#: Rows that a fold returns at once.
+FOLD_ROWS = 10_000
 
 
 def _merged(state: dict, staged: dict) -> tuple[dict, list[int]] | None:
@@ -163,56 +169,79 @@ def _merged(state: dict, staged: dict) -> tuple[dict, list[int]] | None:
     return new, [0, updated, sum(new.values()) - updated]
 
 
-def _fold_key(failed: frozenset):
-    """Per-key fold of the merges over distinct rows with copy counts; runs in ``failed`` change nothing."""
-    import pandas as pd
-
-    def fold(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        state: dict = {}
-        staged: dict = {}
-        for rec in pdf.itertuples(index=False):
-            row = tuple(None if pd.isna(v) else v for v in (getattr(rec, c) for c in TICKET_NAMES))
-            own = state if rec.kind == "target" else staged.setdefault(int(rec.run), {})
-            own[row] = own.get(row, 0) + int(rec.n)
-        out, nothing = [], (None,) * len(TICKET_NAMES)
-        for run in sorted(staged):
-            merged = _merged(state, staged[run])
-            if merged is None:
-                out.append(("conflict", run, 0, 0, 0, 0, *nothing))
-            elif run not in failed:
-                state, counts = merged
-                out.append(("run", run, 0, *counts, *nothing))
-        out += [("row", None, copies, 0, 0, 0, *row) for row, copies in state.items()]
-        return pd.DataFrame(out, columns=FOLD_SCHEMA.names)
+def _fold(failed: frozenset):
+    """Fold the merges of each key over numbered rows, which come sorted by key; runs in ``failed`` change nothing."""
+    fields = [("kind", pa.string()), ("protocolo", pa.string()), ("fila", pa.string()), ("variant", pa.int32())]
+    schema = pa.schema(fields + [(c, pa.int64()) for c in ("n", "run", *COUNTS)])
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = itertools.chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches)
+        out, totals, conflicts = [], {}, set()
+        for key, own in itertools.groupby(rows, lambda row: row[:2]):
+            state: dict = {}
+            staged: dict = {}
+            for _, _, variant, runs in own:
+                for copies in [state] if runs is None else [staged.setdefault(run, {}) for run in runs]:
+                    copies[variant] = copies.get(variant, 0) + 1
+            for run in sorted(staged):
+                merged = _merged(state, staged[run])
+                if merged is None:
+                    conflicts.add(run)
+                elif run not in failed:
+                    state, counts = merged
+                    totals[run] = [a + b for a, b in zip(totals.get(run, (0, 0, 0)), counts)]
+            out += [("row", *key, variant, copies, None, 0, 0, 0) for variant, copies in state.items()]
+            if len(out) >= FOLD_ROWS:
+                yield batch(out)
+                out = []
+        out += [("run", None, None, None, None, run, *counts) for run, counts in totals.items()]
+        out += [("conflict", None, None, None, None, run, 0, 0, 0) for run in conflicts]
+        if out:
+            yield batch(out)
 
     return fold
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replay_merges(staged: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame, frozenset]:
-    """Merge the staged rows of each ``run`` into ``tickets``, in order of their numbers.
+    """Merge staged rows into ``tickets``, run by run in order of their numbers.
 
-    Returns the final table, the rows that each run inserted, updated and left
-    unchanged, and the numbers of the runs whose merge failed.
+    A staged row takes part in its ``run``, or in each of its ``runs`` if there
+    is such a column. Returns the final table, the rows that each run inserted,
+    updated and left unchanged, and the numbers of the runs whose merge failed.
     """
+    spark = staged.sparkSession
+    ship_package(spark)
+    workspace = new_workspace(spark, "ticket_merges")
+    if "runs" not in staged.columns:
+        staged = staged.withColumn("runs", F.array("run"))
     null_key = F.col("protocolo").isNull() | F.col("fila").isNull()
-
-    def counted(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.where(~null_key).groupBy("run", *TICKET_NAMES).agg(F.count("*").alias("n")).withColumn("kind", F.lit(kind))
-
-    both = counted(tickets.withColumn("run", F.lit(None).cast("bigint")), "target").unionByName(counted(staged, "staged")).persist()
+    held = tickets.select(*TICKET_NAMES, F.lit(None).cast("array<bigint>").alias("runs"))
+    # Equal rows of a key have the same number, and the first of them stands for all.
+    by_values = Window.partitionBy(*TICKET_KEYS).orderBy(*TICKET_VALUES)
+    numbered = held.unionByName(staged.select(*TICKET_NAMES, "runs")).where(~null_key).select(
+        "*", F.rank().over(by_values).alias("variant"), (F.row_number().over(by_values) == F.rank().over(by_values)).alias("is_first")
+    )
+    numbered = _stored(numbered, f"{workspace}/numbered")
+    histories = numbered.select(*TICKET_KEYS, "variant", "runs").repartition(*TICKET_KEYS).sortWithinPartitions(*TICKET_KEYS)
     failed: frozenset = frozenset()
-    while True:
-        folded = both.groupBy("protocolo", "fila").applyInPandas(_fold_key(failed), FOLD_SCHEMA).persist()
+    for attempt in itertools.count():
+        folded = _stored(histories.mapInArrow(_fold(failed), FOLD_SCHEMA), f"{workspace}/folded-{attempt}")
         found = frozenset(row.run for row in folded.where("kind = 'conflict'").select("run").distinct().collect())
         if found == failed:
             break
-        folded.unpersist()
         failed = found
-    both.unpersist()
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
-    keyed = folded.where("kind = 'row'").select(*TICKET_NAMES, copies).drop("_copy")
+    final = folded.where("kind = 'row'").select(*TICKET_KEYS, "variant", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))))
+    keyed = numbered.where("is_first").join(final, [*TICKET_KEYS, "variant"]).select(*TICKET_NAMES)
     merged_runs = ~F.col("run").isin(sorted(failed)) if failed else F.lit(True)
-    keyless = staged.where(null_key & merged_runs)
+    keyless = staged.where(null_key).select(*TICKET_NAMES, F.explode("runs").alias("run")).where(merged_runs)
     table = keyed.unionByName(tickets.where(null_key).select(*TICKET_NAMES)).unionByName(keyless.select(*TICKET_NAMES))
     counts = folded.where("kind = 'run'").select("run", *COUNTS).unionByName(
         keyless.select("run", F.lit(1).cast("bigint").alias("n_insert"), *(F.lit(0).cast("bigint").alias(c) for c in COUNTS[1:]))
@@ -223,8 +252,9 @@ def replay_merges(staged: DataFrame, tickets: DataFrame) -> tuple[DataFrame, Dat
 def replay_upserts(payloads: DataFrame, tickets: DataFrame) -> DataFrame:
     """The ticket table after the runs of every past date."""
     classified = classify_tickets(spread(payloads.where(F.col("report_id") == TICKET_REPORT)))
-    staged = ticket_rows(classified, "request_id").join(ticket_activity(payloads), "request_id").select("run", *TICKET_NAMES)
-    return replay_merges(staged, tickets)[0]
+    staged = ticket_rows(classified, "request_id").join(ticket_activity(payloads), "request_id").select("runs", *TICKET_NAMES)
+    path = new_workspace(payloads.sparkSession, "ticket_replay") + "/staged"
+    return replay_merges(_stored(staged, path), tickets)[0]
 
 
 def run_ledger(payloads: DataFrame, table_path: str) -> DataFrame:

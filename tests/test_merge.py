@@ -108,3 +108,14 @@ def test_replayed_merges_with_many_conflicts(spark):
     assert 2 < len(want_failed) < 14 and failed == want_failed
     assert {r[0]: tuple(r[1:]) for r in counts.collect()} == want_counts
     assert collections.Counter(map(tuple, table.collect())) == collections.Counter(target)
+
+
+def test_replayed_rows_may_name_all_their_runs(spark):
+    # Made-up tickets; each row is staged in several runs, and two differing rows meet in runs 5 and 6.
+    row = lambda protocol, grade: tuple({"protocolo": protocol, "fila": "q", "nota": grade}.get(c) for c in TICKET_NAMES)
+    staged = [([1, 2, 3], row("p1", 1)), ([4, 5, 6], row("p1", 2)), ([5, 6], row("p1", 3)), ([5, 6], row("p1", 3)), ([2, 6], row(None, 1)), ([6, 7], row("p2", 1))]
+    schema = T.StructType([T.StructField("runs", T.ArrayType(T.LongType())), *TICKET_SCHEMA.fields])
+    table, counts, failed = replay_merges(spark.createDataFrame([(runs, *r) for runs, r in staged], schema), spark.createDataFrame([row("p1", 0)] * 2, TICKET_SCHEMA))
+    assert failed == {5, 6}
+    assert {r[0]: tuple(r[1:]) for r in counts.collect()} == {1: (0, 2, 0), 2: (1, 0, 2), 3: (0, 0, 2), 4: (0, 2, 0), 7: (1, 0, 0)}
+    assert collections.Counter(map(tuple, table.collect())) == collections.Counter([row("p1", 2)] * 2 + [row(None, 1), row("p2", 1)])
