@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayload.functions.windows import event_date
-from dayload.operators.classify import ERROR, classify_events, classify_tickets
+from dayload.operators.classify import ERROR, OK, classify_events, classify_tickets, ticket_values
 from dayload.operators.flatten import event_rows, ticket_rows
 from dayload.operators.latest import request_order
 from dayload.operators.partitioning import spread
@@ -268,13 +268,15 @@ def run_ledger(payloads: DataFrame, table_path: str) -> DataFrame:
     latest = requests.groupBy("run", "account_id", "day").agg(F.max_by("request_id", request_order()).alias("request_id"))
     used = requests.drop("run").join(latest.select("request_id", "run"), "request_id")
     classified = classify_tickets(spread(used))
-    path = f"{table_path}-staged"
-    ticket_rows(classified, "run").select("run", *TICKET_NAMES).write.parquet(path)
-    staged = payloads.sparkSession.read.parquet(path)
+    # A response without records keeps one row, so that the responses are read once for their records and for their number.
+    records = F.posexplode_outer(F.when(F.col("status") == OK, F.col("records"))).alias("pos", "r")
+    rows = classified.select("run", "status", records).select("run", "status", "pos", *ticket_values(F.col("r")))
+    rows = _stored(rows, f"{table_path}-staged")
+    staged = rows.where("pos is not null").select("run", *TICKET_NAMES)
     table, counts, failed = replay_merges(staged, staged.drop("run").limit(0))
     table.write.parquet(table_path)
-    runs = classified.groupBy("run").agg(
-        F.count("*").alias("n_days"), F.count_if(F.col("status") == ERROR).alias("n_error"), F.sum("n_rows").alias("n_staged")
+    runs = rows.groupBy("run").agg(
+        F.count_if(F.expr("pos is null or pos = 0")).alias("n_days"), F.count_if(F.col("status") == ERROR).alias("n_error"), F.count("pos").alias("n_staged")
     )
     so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # There are two runs a day, so one ordered window over them is cheap.
