@@ -153,16 +153,19 @@ class Aligner:
         }
 
 
-def aligned_blocks(docs: DataFrame, files: Files) -> DataFrame:
-    """Blocks of aligned documents from the columns ``id`` and ``text``.
-
-    Each row has a name, ``docs`` with a struct for every document, the linked
-    ``pairs`` of ids that occur in the block (the first id times 2**32, plus
-    the second) and how many documents are ``holders`` of each. A document's
-    ``places`` number its pairs and ``times`` counts the links of each.
+def aligned_documents(docs: DataFrame, files: Files) -> DataFrame:
+    """Aligned documents from the columns ``id`` and ``text``, in blocks that number their pairs of linked ids.
+
+    Each row has a document and its ``block``. Its ``places`` are the numbers of
+    its pairs in the block, and ``times`` counts the links of each. The block's
+    ``pairs`` (the first id times 2**32, plus the second), with the number of
+    documents that are ``holders`` of each, are dealt out over its rows, so that
+    no row grows with the block: a row has those from number ``start`` on.
     """
-    id_type = docs.schema["id"].dataType
-    doc = ",".join([f"id:{id_type.simpleString()}", *(f"{c}:bigint" for c in COUNTS), "groups:string,places:array<int>,times:array<int>"])
+    doc = ", ".join([f"id {docs.schema['id'].dataType.simpleString()}", *(f"{c} bigint" for c in COUNTS), "groups string, places array<int>, times array<int>"])
+
+    def lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(files)
@@ -171,20 +174,22 @@ def aligned_blocks(docs: DataFrame, files: Files) -> DataFrame:
             ends = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
             edges = np.flatnonzero(np.diff(ends, prepend=-1, append=-1)).tolist()
             for start, end in zip(edges, edges[1:]):
-                found = aligner.align(texts[start:end])
-                lists = [pa.ListArray.from_arrays(pa.array(found["first"], pa.int32()), pa.array(found[c], pa.int32())) for c in ("places", "times")]
-                columns = [batch.column(0).slice(start, end - start), *(pa.array(found[c], pa.int64()) for c in COUNTS), found["groups"].cast(pa.string()), *lists]
-                rows = pa.StructArray.from_arrays(columns, ["id", *COUNTS, "groups", "places", "times"])
-                whole = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (rows, pa.array(found["pairs"]), pa.array(found["holders"], pa.int64()))]
-                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *whole], ["block", "docs", "pairs", "holders"])
-
-    schema = f"block string, docs array<struct<{doc}>>, pairs array<bigint>, holders array<bigint>"
-    return docs.select("id", "text").mapInArrow(blocks, schema)
-
-
-def _with_sums(doc: Column, rates: Column) -> Column:
-    """A document with the number of its links that have a positive rate, and the sum of all their rates without signs."""
-    links = F.arrays_zip(doc["places"].alias("place"), doc["times"].alias("times"))
+                found, n = aligner.align(texts[start:end]), end - start
+                shares = np.arange(n + 1) * len(found["pairs"]) // n
+                columns = {
+                    "block": pa.array([uuid.uuid4().hex] * n), "id": batch.column(0).slice(start, n),
+                    **{c: pa.array(found[c], pa.int64()) for c in COUNTS}, "groups": found["groups"].cast(pa.string()),
+                    **{c: lists(found["first"], found[c], pa.int32()) for c in ("places", "times")},
+                    "start": pa.array(shares[:-1], pa.int32()), **{c: lists(shares, found[c], pa.int64()) for c in ("pairs", "holders")},
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.select("id", "text").mapInArrow(blocks, f"block string, {doc}, start int, pairs array<bigint>, holders array<bigint>")
+
+
+def _sums(rates: Column) -> Column:
+    """The number of a document's links that have a positive rate, and the sum of all their rates without signs."""
+    links = F.arrays_zip(F.col("places").alias("place"), F.col("times").alias("times"))
     none = F.struct(F.lit(0).cast("bigint").alias("best"), F.lit(0).cast("bigint").alias("sum"))
 
     def add(total: Column, link: Column) -> Column:
@@ -194,8 +199,7 @@ def _with_sums(doc: Column, rates: Column) -> Column:
             (total["sum"] + F.abs(rate) * link["times"]).alias("sum"),
         )
 
-    total = lambda t: F.struct(doc["id"].alias("id"), *(doc[c].alias(c) for c in COUNTS), doc["groups"].alias("groups"), t["best"].alias("n_best"), t["sum"].alias("count_sum"))
-    return F.aggregate(links, none, add, total)
+    return F.aggregate(links, none, add)
 
 
 def align_tokens(
@@ -215,12 +219,10 @@ def align_tokens(
     Pairs are counted within blocks of documents first. Each block then gets
     the counts of its own pairs, so none is held as a whole anywhere.
     """
-    blocks = aligned_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), files)
-    blocks = written(
-        blocks.withColumn("docs", F.transform("docs", lambda d: d.withField("groups", F.when(d["n_a"] > 0, describe(d["groups"])).otherwise("")))),
-        "aligned-blocks",
-    )
-    places = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "p")).select("block", "place", "p.*")
+    aligned = aligned_documents(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), files)
+    aligned = written(aligned.withColumn("groups", F.when(F.col("n_a") > 0, describe(F.col("groups"))).otherwise("")), "aligned-documents")
+    places = aligned.select("block", "start", F.posexplode(F.arrays_zip("pairs", "holders")).alias("nth", "p"))
+    places = places.select("block", (F.col("start") + F.col("nth")).alias("place"), "p.*")
     counts = places.groupBy(F.col("pairs").alias("pair")).agg(F.sum("holders").alias("n"))
     counts = written(counts.withColumn("a", F.shiftright("pair", 32)), "pair-counts")
     best = counts.groupBy("a").agg(F.max("n").alias("most"))
@@ -228,6 +230,7 @@ def align_tokens(
     # The rate is the count, and negative if another pair of the same first id is more common.
     rates = places.join(rated, places["pairs"] == rated["pair"]).groupBy("block")
     rates = rates.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "rate"))), lambda r: r["rate"]).alias("rates"))
-    rated_blocks = blocks.drop("pairs", "holders").join(rates, "block", "left")
-    each = rated_blocks.select(F.explode(F.transform("docs", lambda d: _with_sums(d, F.col("rates")))).alias("d")).select("d.*")
-    return each.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+    rated_docs = aligned.drop("start", "pairs", "holders").join(rates, "block", "left").withColumn("sums", _sums(F.col("rates")))
+    return rated_docs.select(
+        F.col("id").alias(id_col), *COUNTS, F.col("sums.best").alias("n_best"), F.col("sums.sum").alias("count_sum"), "groups"
+    )

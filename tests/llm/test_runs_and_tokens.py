@@ -136,3 +136,14 @@ def test_token_alignment(table, tokenizer, monkeypatch, block_chars):
     files = token_alignment.Files(queries.tokenizer_file("byte_bpe_50k.json"), queries.tokenizer_file("piece_bpe_32k.model"))
     found = token_alignment.align_tokens(table, files, describe=queries._digest)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_aligned_rows_do_not_grow_with_their_block(documents):
+    files = token_alignment.Files(queries.tokenizer_file("byte_bpe_50k.json"), queries.tokenizer_file("piece_bpe_32k.model"))
+    rows = token_alignment.aligned_documents(documents.withColumnRenamed("doc_id", "id"), files).collect()
+    assert sorted(r.id for r in rows) == sorted(r.doc_id for r in documents.collect())
+    for block in {r.block for r in rows}:
+        own = sorted((r for r in rows if r.block == block), key=lambda r: r.start)
+        pairs = [pair for r in own for pair in r.pairs]
+        assert len(set(pairs)) == len(pairs) == 1 + max(place for r in own for place in r.places)
+        assert max(len(r.pairs) for r in own) <= len(pairs) / len(own) + 1
