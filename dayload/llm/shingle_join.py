@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayload.llm import textbytes as tb
@@ -25,7 +25,9 @@ SKETCH = 8
 #: Documents of more shingles also have a wide sketch, of at least a bit for each.
 WIDE_FROM = 512
 #: Rows whose shingles are held at once.
-ROWS = 1 << 11
+ROWS = 1 << 8
+#: Bits of the map that picks the rows of wanted texts before they are shuffled; it takes 4 MB at most.
+MAP_BITS = 1 << 25
 
 
 class Rule(NamedTuple):
@@ -152,6 +154,25 @@ def _possible(rule: Rule, a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= rule.percent * F.greatest(n, m)) & (F.least(n - i, m - j) >= _needed(rule, n, m))
 
 
+def _index(sets: DataFrame, rule: Rule) -> DataFrame:
+    """Each document's first shingles that another document may share within the length and positional filters.
+
+    Among the documents with a shingle, in order of size, the neighbours of a
+    document are the nearest in size. If the smaller one is too small and the
+    larger one too large for the place of the shingle, so are all others.
+    ``own`` is the number of first shingles left out: the original of a group
+    of edited copies has the fewest.
+    """
+    n = F.col("n")
+    index = sets.select("doc", "n", F.size("prefix").alias("size"), F.posexplode("prefix").alias("place", "token"))
+    by_size = Window.partitionBy("token").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    met = (100 * smaller >= rule.percent * n) | (rule.percent * (n + larger) <= (100 + rule.percent) * (n - F.col("place")))
+    index = index.withColumn("met", met).where("met").drop("met")
+    own = F.col("size") - F.count("*").over(Window.partitionBy("doc", "n"))
+    return index.select("doc", "n", "place", "token", own.alias("own"))
+
+
 def _close(rule: Rule, a: str, b: str) -> Column:
     """Suffix filter for two rows with ``n`` and ``sketch``; ``a`` and ``b`` are patterns of their column names.
 
@@ -172,6 +193,16 @@ def _close_in_wide(rule: Rule) -> Column:
     return F.coalesce(differing <= F.col("n_a") + F.col("n_b") - 2 * _needed(rule, F.col("n_a"), F.col("n_b")), F.lit(True))
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a ``text_hash`` in ``wanted``, and a few others whose hash falls on the same bit."""
+    bit = F.pmod("text_hash", F.lit(MAP_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("part")) & is_set, "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     """The linked ones of distinct pairs (``a``, ``b``): the suffix filter first, then both texts compared once."""
     for side in ("a", "b"):
@@ -181,7 +212,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) ->
     pairs = written(pairs.distinct(), "pairs")
     ends = F.array(*(F.struct(F.col(f"doc_{s}").alias("doc"), F.col(f"text_hash_{s}").alias("text_hash")) for s in ("a", "b")))
     wanted = pairs.select(F.explode(ends).alias("end")).select("end.*").distinct()
-    texts = docs.join(wanted, ["doc", "text_hash"], "left_semi").dropDuplicates(["doc", "text_hash"])
+    texts = _likely(docs, wanted).join(wanted, ["doc", "text_hash"], "left_semi").dropDuplicates(["doc", "text_hash"])
     texts = written(texts.select("doc", "text_hash", "text"), "texts")
     for side in ("a", "b"):
         own = texts.select(*(F.col(c).alias(f"{c}_{side}") for c in ("doc", "text_hash", "text")))
@@ -204,14 +235,11 @@ def _groups(docs: DataFrame, rule: Rule) -> DataFrame:
     same = written(usable.select("doc", "key").join(leaders, "key").select("doc", "leader"), "equal-sets")
     sets = usable.join(same.where("doc = leader").select("doc").distinct(), "doc", "left_semi")
 
-    index = sets.select("doc", "n", F.size("prefix").alias("size"), F.posexplode("prefix").alias("place", "token"))
-    common = index.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1").select("token")
-    index = index.join(common, "token", "left_semi")
-    # The original of a group of edited copies has the fewest shingles of its own.
-    own = index.groupBy("doc", "size").agg(F.count("*").alias("shared")).select("doc", (F.col("size") - F.col("shared")).alias("own"))
-    index = written(index.drop("size").join(own, "doc"), "prefix-index")
-    pivots = index.groupBy("token").agg(F.min(F.struct("own", "doc", "place", "n")).alias("p")).select("token", "p.*")
-    met = index.alias("x").join(pivots.alias("y"), "token").where((F.col("x.doc") != F.col("y.doc")) & _possible(rule, "x.{}", "y.{}"))
+    index = written(_index(sets, rule), "prefix-index")
+    by_token = Window.partitionBy("token")
+    pivoted = index.select("doc", "n", "place", F.min(F.struct("own", "doc", "place", "n")).over(by_token).alias("p"))
+    met = pivoted.select(F.struct("doc", "n", "place").alias("x"), F.col("p").alias("y"))
+    met = met.where((F.col("x.doc") != F.col("y.doc")) & _possible(rule, "x.{}", "y.{}"))
     met = written(met.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct(), "first-pairs")
     grouped = written(components(_verified(met, sets, docs, rule)), "groups")
 

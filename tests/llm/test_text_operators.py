@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayload.llm import decontaminate, language, line_templates, pieces, repeats, repetition, secrets, shingle_join, url_filter, warc
 from dayload.llm.components import components
@@ -314,3 +315,19 @@ def test_encoded_responses_give_their_text():
     ]:
         _, text = warc.derive("<urn:uuid:1>", None, None, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
         assert text["block"] == "One\ntwo" and text["source_digest"] == warc.digest(body)
+
+
+def test_only_shingles_shared_by_documents_of_like_size_are_indexed(spark):
+    rule = shingle_join.Rule(size=3, percent=90)
+    sets = spark.createDataFrame(
+        [(1, 100, [7, 8, 9]), (2, 95, [5, 8]), (3, 50, [7, 5]), (4, 40, [9])], "doc long, n long, prefix array<long>"
+    )
+    found = shingle_join._index(sets, rule).select("doc", "token", "place", "own").collect()
+    assert sorted(map(tuple, found)) == [(1, 8, 1, 2), (2, 8, 1, 1)]
+
+
+def test_wanted_texts_are_picked_before_they_move(spark):
+    hashes = [0, 1, 7, 8, 32767, 32768, 32769, -1, -(1 << 63), (1 << 63) - 3]
+    docs = spark.createDataFrame([(h,) for h in hashes + [2, 9, 32770, 65536]], "text_hash long")
+    found = shingle_join._likely(docs, docs.where(F.col("text_hash").isin(hashes)))
+    assert sorted(r.text_hash for r in found.collect()) == sorted(hashes)
