@@ -101,17 +101,19 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", id_col
     def vector(texts: pa.Array) -> pa.Array:
         return pa.array((v.astype(np.float16).tobytes() for part in _parts(texts) for v in _counts(part)), pa.binary())
 
-    rows = labelled.where(drawn).select(F.col(label_col), vector(F.col(text_col))).collect()
-    rows.sort(key=lambda row: (row[0], bytes(row[1])))
-    counts = np.array([np.frombuffer(row[1], np.float16) for row in rows], np.float32).reshape(-1, BUCKETS)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(counts * weights)
-    labels = np.array([row[0] for row in rows])
+    rows = labelled.where(drawn).select(F.col(label_col).alias("label"), vector(F.col(text_col)).alias("vector")).toArrow()
+    seen = np.zeros(BUCKETS, np.int64)
+    for row in rows["vector"]:
+        seen += np.frombuffer(row.as_py(), np.float16) > 0
+    weights = (np.log((1 + len(rows)) / (1 + seen)) + 1).astype(np.float32)
     languages, centres = [], []
-    for language in sorted(set(labels.tolist())):
-        own = _cluster(vectors[labels == language], CENTROIDS_PER_LANGUAGE)
-        languages += [language] * len(own)
-        centres.append(own)
+    # One language at a time: the vectors of all would take the driver's memory several times over.
+    for language in sorted(set(rows["label"].to_pylist())):
+        own = sorted(rows.filter(pc.equal(rows["label"], language))["vector"].to_pylist())
+        own = np.array([np.frombuffer(v, np.float16) for v in own], np.float32)
+        found = _cluster(_unit(own * weights), CENTROIDS_PER_LANGUAGE)
+        languages += [language] * len(found)
+        centres.append(found)
     return Centroids(languages, np.concatenate(centres).astype(np.float32), weights, reject_below)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayload.llm.tables import temporary_tables, written
+from dayload.llm.tables import likely, temporary_tables, written
 
 #: A template or a short line recurs if so many documents have it.
 MIN_DOCS = 3
@@ -72,15 +72,17 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
     it, however many documents have one of them.
     """
     crowded = seen.groupBy("leaf").agg(F.sum("n_docs").alias("n"), F.count("*").alias("n_lines"))
-    crowded = crowded.where((F.col("n") >= MIN_DOCS) & (F.col("n_lines") > 1)).select("leaf")
-    texts = lines.join(crowded, "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line"))
-    spots = seen.join(texts, ["leaf", "line_hash"]).select(
-        "leaf", "line_hash", "n_docs", "first_doc", F.posexplode(F.split("line", " ")).alias("spot", "token")
+    crowded = written(crowded.where((F.col("n") >= MIN_DOCS) & (F.col("n_lines") > 1)).select("leaf"), "crowded-leaves")
+    # Lines of other leaves that get through do no harm: alone in their leaf, they are their own template.
+    texts = likely(lines, crowded, "leaf").groupBy("leaf", "line_hash").agg(F.first("line").alias("line"))
+    tokens = F.split("line", " ")
+    spots = likely(seen, crowded, "leaf").join(texts, ["leaf", "line_hash"]).select(
+        "leaf", "line_hash", "n_docs", "first_doc", F.size(tokens).alias("size"), F.posexplode(tokens).alias("spot", "token")
     )
-    spots = written(spots, "line-tokens")
-    support = spots.groupBy("leaf", "spot", "token").agg(F.sum("n_docs").alias("support"))
-    support = support.withColumn("support", F.when(F.col("token") != FIELD, F.col("support")).otherwise(0))
-    usual = F.get("tokens", F.ceil(SIMILARITY * F.size("tokens")).cast("int") - 1)["support"]
+    spots = written(spots.where(F.col("token") != FIELD), "line-tokens")
+    # A constant token is in ``MIN_DOCS`` documents at least, so the others need not meet their lines again.
+    support = spots.groupBy("leaf", "spot", "token").agg(F.sum("n_docs").alias("support")).where(F.col("support") >= MIN_DOCS)
+    usual = F.get("tokens", F.ceil(SIMILARITY * F.col("size")).cast("int") - 1)["support"]
     constant = F.transform(
         F.filter("tokens", lambda t: t["support"] >= F.col("usual")), lambda t: F.struct(t["spot"], t["token"])
     )
@@ -90,12 +92,13 @@ def _generalised(lines: DataFrame, seen: DataFrame) -> DataFrame:
         .agg(
             F.any_value("n_docs").alias("n_docs"),
             F.any_value("first_doc").alias("first_doc"),
+            F.any_value("size").alias("size"),
             F.sort_array(F.collect_list(F.struct("support", "spot", "token")), asc=False).alias("tokens"),
         )
         .withColumn("usual", usual)
-        .where(F.col("usual") >= MIN_DOCS)
+        .where(F.col("usual").isNotNull())
         .withColumn("constant", constant)
-        .where(_constant_enough(F.size("constant"), F.size("tokens")))
+        .where(_constant_enough(F.size("constant"), F.col("size")))
         .select("leaf", "line_hash", "n_docs", "first_doc", F.xxhash64("constant").alias("template"))
     )
     template = written(template, "line-templates")

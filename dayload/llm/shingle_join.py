@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dayload.llm import textbytes as tb
 from dayload.llm.components import components
-from dayload.llm.tables import temporary_tables, written
+from dayload.llm.tables import likely, temporary_tables, written
 
 #: Shingles are counted in so many hash buckets, which tell the frequent ones from the rare.
 FREQUENCY_BUCKETS = 1 << 18
@@ -26,8 +26,6 @@ SKETCH = 8
 WIDE_FROM = 512
 #: Rows whose shingles are held at once.
 ROWS = 1 << 8
-#: Bits of the map that picks the rows of wanted texts before they are shuffled; it takes 4 MB at most.
-MAP_BITS = 1 << 25
 
 
 class Rule(NamedTuple):
@@ -80,9 +78,9 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
 
     rows = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = rows.toArrow()  # a Python object for each bucket would take many times the memory
     found = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    for bucket, n in rows.collect():
-        found[bucket] = n
+    found[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return found
 
 
@@ -194,13 +192,8 @@ def _close_in_wide(rule: Rule) -> Column:
 
 
 def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a ``text_hash`` in ``wanted``, and a few others whose hash falls on the same bit."""
-    bit = F.pmod("text_hash", F.lit(MAP_BITS))
-    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
-    return docs.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("part")) & is_set, "left_semi")
+    """The rows of ``docs`` with a ``text_hash`` in ``wanted``, and a few others."""
+    return likely(docs, wanted, "text_hash")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:

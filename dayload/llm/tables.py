@@ -6,11 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayload.session import new_workspace, ship_package
 
 #: Texts go to Python workers in batches of so many bytes. Documents differ in length a thousandfold, so a number of rows is no bound.
 BATCH_BYTES = 8 << 20
+#: Bits of the map that picks wanted rows before they are shuffled; it takes 4 MB at most.
+MAP_BITS = 1 << 25
 
 
 def prepare(spark: SparkSession) -> None:
@@ -46,3 +49,13 @@ def written(table: DataFrame, name: str, keep: bool = False) -> DataFrame:
         _scopes[-1].append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose hash ``key`` is in ``wanted``, and a few others whose hash falls on the same bit. Nothing but a map of bits is moved."""
+    bit = F.pmod(key, F.lit(MAP_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("part")) & is_set, "left_semi")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -331,3 +332,41 @@ def test_wanted_texts_are_picked_before_they_move(spark):
     docs = spark.createDataFrame([(h,) for h in hashes + [2, 9, 32770, 65536]], "text_hash long")
     found = shingle_join._likely(docs, docs.where(F.col("text_hash").isin(hashes)))
     assert sorted(r.text_hash for r in found.collect()) == sorted(hashes)
+
+
+def test_fit_holds_the_vectors_of_one_language_at_a_time(spark):
+    # Made-up languages, each of words of its own.
+    texts = [(i, " ".join(f"{chr(97 + i % 12) * k}x{i}" for k in range(1, 9)), f"l{i % 12}") for i in range(480)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language.fit(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(model.languages) == {f"l{k}" for k in range(12)}
+    assert peak < len(texts) * language.BUCKETS * 4
+
+
+def test_lines_without_a_like_are_not_shuffled(spark):
+    # Made-up lines of random letters, each with first words of its own.
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    texts = [(i, f"{word(9)} {word(9)} {word(500)}\nthis line is the same in every {'odd' if i % 2 else 'even'} document of the table") for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        named = {file.getName(): file.length() for file in map(files.apply, range(files.size()))}
+        return {name: n for name, n in named.items() if name.startswith("shuffle_")}
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = shuffled()
+        found = line_templates.drop_recurring_lines(docs)
+        size = sum(n for name, n in shuffled().items() if name not in before)
+        assert found.where("n_dropped_lines = 1").count() == len(texts) - 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert size < 500_000
